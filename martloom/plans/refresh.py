@@ -159,7 +159,7 @@ def refresh_report(
     new_wm = next_watermark(state, watermark)
     version = store.write_version(new_mart)
     log_id = store.record(version, new_wm) if record else None
-    return RefreshResult(LOAD_SUCCESS, new_wm, watermark, log_id, store.read() if record else new_mart, touched)
+    return RefreshResult(LOAD_SUCCESS, new_wm, watermark, log_id, store.version(version), touched)
 
 
 def refresh_status(spark) -> DataFrame:

@@ -124,6 +124,8 @@ class WarehouseStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._latest: WarehouseCommit | None = None
+        self._known = False
 
     @property
     def commits_path(self) -> str:
@@ -136,13 +138,18 @@ class WarehouseStore:
         return uuid.uuid4().hex
 
     def latest(self) -> WarehouseCommit | None:
+        """The latest commit; a store object remembers its own commits (one writer)."""
+        if self._known:
+            return self._latest
         row = (
             read_or_empty(self.spark, self.commits_path, WAREHOUSE_COMMITS)
             .orderBy(F.col("seq").desc(), F.col("committed_at").desc())
             .select("seq", "run", "load_dttm")
             .first()
         )
-        return WarehouseCommit(row.seq, row.run, row.load_dttm) if row else None
+        self._latest = WarehouseCommit(row.seq, row.run, row.load_dttm) if row else None
+        self._known = True
+        return self._latest
 
     def read_run(self, run: str) -> WarehouseState:
         def table(name: str, schema: T.StructType) -> DataFrame:
@@ -177,7 +184,8 @@ class WarehouseStore:
         latest = self.latest()
         seq = latest.seq + 1 if latest else 1
         _append_row(self.spark, self.commits_path, WAREHOUSE_COMMITS, (seq, run, load_ts, _now()))
-        return WarehouseCommit(seq, run, load_ts)
+        self._latest, self._known = WarehouseCommit(seq, run, load_ts), True
+        return self._latest
 
 
 class MartStore:
@@ -186,18 +194,25 @@ class MartStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._generation: str | None = None
+        self._log: list[tuple[int, dt.datetime]] | None = None
+        self._current: str | None = None
 
     @property
     def generations_path(self) -> str:
         return _join(self.root, "generations")
 
     def generation(self) -> str | None:
+        """The current generation; a store object remembers its own resets (one writer)."""
+        if self._generation is not None:
+            return self._generation
         row = (
             read_or_empty(self.spark, self.generations_path, GENERATIONS)
             .orderBy(F.col("created_at").desc(), F.col("generation").desc())
             .first()
         )
-        return row.generation if row else None
+        self._generation = row.generation if row else None
+        return self._generation
 
     def _gen_path(self, *parts: str) -> str:
         gen = self.generation()
@@ -209,6 +224,7 @@ class MartStore:
         """Empty the mart and its load log together, in one append."""
         gen = "gen-" + uuid.uuid4().hex
         _append_row(self.spark, self.generations_path, GENERATIONS, (gen, _now()))
+        self._generation, self._log, self._current = gen, [], None
         return gen
 
     def load_log(self) -> DataFrame:
@@ -217,14 +233,19 @@ class MartStore:
             return self.spark.createDataFrame([], LOAD_LOG)
         return read_or_empty(self.spark, _join(self.root, gen, "load_log"), LOAD_LOG)
 
+    def _log_rows(self) -> list[tuple[int, dt.datetime]]:
+        if self._log is None:
+            self._log = [(int(r.id), r.load_dttm) for r in self.load_log().orderBy("id").collect()]
+        return self._log
+
     def latest_log(self) -> tuple[int, dt.datetime] | None:
-        row = self.load_log().orderBy(F.col("id").desc()).first()
-        return (int(row.id), row.load_dttm) if row else None
+        rows = self._log_rows()
+        return rows[-1] if rows else None
 
     def watermark(self) -> dt.datetime:
         """The greatest recorded load time, or the floor before the first refresh."""
-        value = self.load_log().agg(F.max("load_dttm")).first()[0]
-        return value if value is not None else FLOOR_TS
+        times = [t for _, t in self._log_rows() if t is not None]
+        return max(times) if times else FLOOR_TS
 
     def read(self) -> DataFrame:
         """The mart as of the latest recorded refresh, or an empty mart."""
@@ -232,15 +253,20 @@ class MartStore:
         if latest is None:
             return self.spark.createDataFrame([], MART)
         gen = self.generation()
-        commits = read_or_empty(self.spark, _join(self.root, gen, "commits"), MART_COMMITS)
-        row = (
-            commits.where(F.col("log_id") == latest[0])
-            .orderBy(F.col("committed_at").desc(), F.col("version").desc())
-            .first()
-        )
-        if row is None:
-            raise RuntimeError(f"load log id {latest[0]} has no committed mart version")
-        return self.spark.read.schema(MART).parquet(_join(self.root, gen, "versions", row.version))
+        if self._current is None:
+            commits = read_or_empty(self.spark, _join(self.root, gen, "commits"), MART_COMMITS)
+            row = (
+                commits.where(F.col("log_id") == latest[0])
+                .orderBy(F.col("committed_at").desc(), F.col("version").desc())
+                .first()
+            )
+            if row is None:
+                raise RuntimeError(f"load log id {latest[0]} has no committed mart version")
+            self._current = row.version
+        return self.version(self._current)
+
+    def version(self, version: str) -> DataFrame:
+        return self.spark.read.schema(MART).parquet(self._gen_path("versions", version))
 
     def write_version(self, mart: DataFrame) -> str:
         """Write a mart version; it stays invisible until ``record`` commits it."""
@@ -256,4 +282,6 @@ class MartStore:
         log_id = latest[0] + 1 if latest else 1
         _append_row(self.spark, self._gen_path("commits"), MART_COMMITS, (log_id, version, _now()))
         _append_row(self.spark, self._gen_path("load_log"), LOAD_LOG, (log_id, watermark))
+        self._log = self._log_rows() + [(log_id, watermark)]
+        self._current = version
         return log_id
