@@ -328,3 +328,48 @@ def duplicate_person_candidates(spark: SparkSession, feed_dir: str) -> DataFrame
 def load_status(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.lit(LOAD_SUCCESS).alias("load_status"))
 
+
+
+# Streaming -------------------------------------------------------------------------
+
+
+def streaming_feed_dedup(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The distinct staged records, produced by the streaming stage with dedup state."""
+    from martloom.streaming.feeds import stage_stream
+
+    return stage_stream(spark, feed_dir, scratch_root(spark, "stream-staging"))
+
+
+def _streamed_warehouse(spark: SparkSession, feed_dir: str):
+    from martloom.streaming.feeds import maintain_warehouse
+
+    return maintain_warehouse(spark, feed_dir, scratch_root(spark, "stream-warehouse"))
+
+
+def streaming_fact_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The fact maintained micro-batch by micro-batch, with its natural keys."""
+    from martloom.plans.warehouse import fact_with_natural_keys
+
+    run = _streamed_warehouse(spark, feed_dir)
+    return fact_with_natural_keys(run.warehouse.read()).drop("load_dttm")
+
+
+def streaming_report_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The mart kept current by refreshing touched customers after each micro-batch."""
+    run = _streamed_warehouse(spark, feed_dir)
+    return run.mart.read().drop("id")
+
+
+def streaming_monthly_status_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per customer and month status counts, as the streamed mart maintains them."""
+    run = _streamed_warehouse(spark, feed_dir)
+    return run.mart.read().select(
+        "customer_name",
+        "customer_email",
+        "report_period",
+        "count_order_created",
+        "count_order_in_progress",
+        "count_order_delivery",
+        "count_order_done",
+        "count_order_not_done",
+    )

@@ -182,13 +182,16 @@ def load_warehouse(
     touch: str = TOUCH_ALWAYS,
     staged: DataFrame | None = None,
     publish: bool = True,
+    merge: str = MERGE_REPLACE,
 ) -> LoadResult:
     """Load one batch of feeds onto the latest published warehouse state.
 
     Every table is written to a new run folder; the run is published only after all
     four tables (and the rejects) are written. With publish=False the run is left
     unpublished, as a stopped load would leave it. load_ts must be later than the load
-    time of the latest published state.
+    time of the latest published state. merge="greatest" keeps, per key, the greatest
+    tuple seen over all loads instead of the latest batch's (for streamed batches that
+    may arrive in any order).
     """
     previous = store.latest()
     if previous is not None and load_ts <= previous.load_dttm:
@@ -201,7 +204,7 @@ def load_warehouse(
 
     dims = {}
     for spec in DIMENSIONS:
-        new_dim = upsert_dimension(state.dimension(spec.table), staged, spec, load_ts, touch)
+        new_dim = upsert_dimension(state.dimension(spec.table), staged, spec, load_ts, touch, merge)
         dims[spec.table] = store.write_table(run, spec.table, new_dim, spec.schema)
 
     keyed = key_orders(staged, dims["d_craftsman"], dims["d_product"], dims["d_customer"])
@@ -211,7 +214,7 @@ def load_warehouse(
         for r in staged.select(report_period("order_created_date")).distinct().collect()
         if r[0] is not None
     ]
-    fact = store.write_table(run, "f_order", upsert_fact(state.f_order, source, load_ts, months), F_ORDER)
+    fact = store.write_table(run, "f_order", upsert_fact(state.f_order, source, load_ts, months, merge), F_ORDER)
     rejects = null_key_rejects(staged).unionByName(fact_conflict_rejects(staged, keyed, source))
     rejects = store.write_table(run, "rejects", rejects, None)
 

@@ -60,3 +60,8 @@ def diff(df, con, sql: str, limit: int = 5) -> str:
         f"missing={len(list((expected - got).elements()))} extra={len(list((got - expected).elements()))}\n"
         f"  missing e.g. {missing}\n  extra e.g. {extra}"
     )
+
+
+def same_rows(left, right) -> bool:
+    """True when two DataFrames hold the same rows, as multisets."""
+    return spark_rows(left) == spark_rows(right)

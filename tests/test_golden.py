@@ -9,6 +9,7 @@ from martloom.plans.refresh import refresh_report
 from martloom.plans.report import SCOPE_MONTH, build_report
 from martloom.plans.warehouse import load_warehouse
 from martloom.sources.tables import MartStore, WarehouseStore
+from tests.compare import same_rows, spark_rows
 from tests.feeds_builder import BATCH1, BATCH2, feeds_from
 
 L1 = dt.datetime(2024, 1, 1)
@@ -73,7 +74,7 @@ def test_second_batch_updates_inserts_and_keeps_ids(two_batches):
 def test_incremental_equals_rebuild(two_batches):
     _, r2, s2, _ = two_batches
     rebuild = build_report(s2)
-    assert sorted(map(tuple, r2.mart.drop("id").collect())) == sorted(map(tuple, rebuild.collect()))
+    assert same_rows(r2.mart.drop("id"), rebuild)
 
 
 def test_monthly_category_scope(spark, scratch):
@@ -89,9 +90,9 @@ def test_refresh_without_changes_keeps_mart_and_repeats_watermark(spark, scratch
     wh = WarehouseStore(spark, f"{scratch}/wh")
     mart = MartStore(spark, f"{scratch}/mart")
     state = load_warehouse(wh, feeds_from(spark, BATCH1), L1).state
-    before = sorted(map(tuple, refresh_report(state, mart).mart.collect()))
+    before = spark_rows(refresh_report(state, mart).mart)
     again = refresh_report(state, mart)
-    assert sorted(map(tuple, again.mart.collect())) == before
+    assert spark_rows(again.mart) == before
     assert again.touched.count() == 0
     assert [r.load_dttm for r in mart.load_log().orderBy("id").collect()] == [L1, L1]
 
@@ -107,7 +108,7 @@ def test_restart_after_stop_before_log_append(spark, scratch):
     assert mart.read().count() == 3
     rerun = refresh_report(s2, mart)
     assert rerun.mart.count() == 4
-    assert sorted(map(tuple, rerun.mart.drop("id").collect())) == sorted(map(tuple, build_report(s2).collect()))
+    assert same_rows(rerun.mart.drop("id"), build_report(s2))
     assert [r.load_dttm for r in mart.load_log().orderBy("id").collect()] == [L1, L2]
 
 
@@ -115,9 +116,9 @@ def test_reset_rebuilds_everything(spark, scratch):
     wh = WarehouseStore(spark, f"{scratch}/wh")
     mart = MartStore(spark, f"{scratch}/mart")
     state = load_warehouse(wh, feeds_from(spark, BATCH1), L1).state
-    first = sorted(map(tuple, refresh_report(state, mart).mart.drop("id").collect()))
+    first = refresh_report(state, mart).mart.drop("id")
     mart.reset()
     assert mart.read().count() == 0 and mart.load_log().count() == 0
     rebuilt = refresh_report(state, mart)
-    assert sorted(map(tuple, rebuilt.mart.drop("id").collect())) == first
+    assert same_rows(rebuilt.mart.drop("id"), first)
     assert mart.load_log().count() == 1
