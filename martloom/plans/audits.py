@@ -192,3 +192,42 @@ def duplicate_person_candidates(d_customer: DataFrame, d_craftsman: DataFrame) -
             .select(F.lit(entity).alias("entity"), "norm_name", "norm_email", "n_variants")
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+# Source systems of the feeds: feeds 1 and 2 share one id space.
+FEED_SYSTEMS = {"wide": "market", "two_table": "market", "three_table": "regional", "external": "external"}
+
+
+def customer_identity_clusters(feeds: Feeds) -> DataFrame:
+    """Customer records of all feeds linked into people by normalised e-mail.
+
+    Nodes are (system, source customer_id); two nodes are one person when their
+    records share a trimmed, lower-cased e-mail, transitively. cluster_email is the
+    least normalised e-mail of the cluster (NULL for a node without any), and
+    cluster_size counts its nodes.
+    """
+    from martloom.operators.components import min_label_components
+
+    conformed = conformed_feeds(feeds)
+    records = reduce(
+        DataFrame.unionByName,
+        [
+            conformed[name].select(
+                F.lit(system).alias("system"), "customer_id", normalised_email("customer_email").alias("email")
+            )
+            for name, system in FEED_SYSTEMS.items()
+        ],
+    )
+    nodes = records.select("system", "customer_id").distinct()
+    components = min_label_components(records.where(F.col("email").isNotNull()), ["system", "customer_id"], "email")
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return (
+        nodes.join(components, ["system", "customer_id"], "left")
+        .join(sizes, "component", "left")
+        .select(
+            "system",
+            "customer_id",
+            F.col("component").alias("cluster_email"),
+            F.coalesce(F.col("cluster_size"), F.lit(1)).cast("bigint").alias("cluster_size"),
+        )
+    )

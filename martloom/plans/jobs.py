@@ -373,3 +373,41 @@ def streaming_monthly_status_counts(spark: SparkSession, feed_dir: str) -> DataF
         "count_order_done",
         "count_order_not_done",
     )
+
+
+# Sketches, identity and the completion model ---------------------------------------
+
+
+def approx_monthly_median_days(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from martloom.operators.sketches import approx_monthly_median_days as approx
+
+    return approx(_detail(spark, feed_dir))
+
+
+def approx_distinct_customers_per_month(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from martloom.operators.sketches import approx_distinct_customers_per_month as approx
+
+    return approx(_detail(spark, feed_dir))
+
+
+def approx_top_categories(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from martloom.operators.sketches import approx_top_categories as approx
+
+    return approx(_detail(spark, feed_dir))
+
+
+def approx_customer_spend_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from martloom.operators.sketches import approx_customer_spend_quantiles as approx
+
+    return approx(analytics.monthly_spend(_detail(spark, feed_dir)))
+
+
+def customer_identity_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return audits.customer_identity_clusters(feed_sources.read_feeds(spark, feed_dir))
+
+
+def completion_time_model(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Open orders with their predicted days to completion, from a model of completed ones."""
+    from martloom.plans.model import backlog_forecast
+
+    return backlog_forecast(_detail(spark, feed_dir))
