@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from martloom.functions import DEFAULT_FEE_RATE, FLOOR_TS, ts_literal
 from martloom.operators.constraints import require_valid
 from martloom.operators.ids import assign_ids, max_id, shared_dir
+from martloom.plans.concurrent import run_all
 from martloom.plans.report import SCOPE_CUSTOMER, build_report, star
 from martloom.schemas import MART_COLUMNS, MART_KEY, MART_NOT_NULL, REPORT_COLUMNS
 from martloom.sources.tables import MartStore, WarehouseState
@@ -155,8 +156,10 @@ def refresh_report(
     watermark = store.watermark()
     mart = store.read()
     new_mart, recomputed, touched = plan_refresh(state, mart, watermark, category_scope, fee_rate)
-    require_valid(recomputed, MART_NOT_NULL, [("id",), MART_KEY], "customer report mart")
-    new_wm = next_watermark(state, watermark)
+    _, new_wm = run_all(
+        lambda: require_valid(recomputed, MART_NOT_NULL, [("id",), MART_KEY], "customer report mart"),
+        lambda: next_watermark(state, watermark),
+    )
     version = store.write_version(new_mart)
     log_id = store.record(version, new_wm) if record else None
     return RefreshResult(LOAD_SUCCESS, new_wm, watermark, log_id, store.version(version), touched)

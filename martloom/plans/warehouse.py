@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martloom.functions import report_period
+from martloom.plans.concurrent import run_all
 from martloom.operators.upsert import (
     MERGE_REPLACE,
     TOUCH_ALWAYS,
@@ -129,9 +130,11 @@ def fact_conflict_rejects(staged: DataFrame, keyed: DataFrame, source: DataFrame
     same = reduce(lambda a, b: a & b, [F.col(a).eqNullSafe(F.col(f"_kept_{a}")) for a in FACT_ATTRS])
     losers = keyed.join(kept, list(FACT_KEY), "inner").where(~same)
     natural = [c for c in KEYED_COLUMNS if c not in ("product_id", "craftsman_id", "customer_id")]
-    return (
-        staged.join(losers.select(*natural).distinct(), natural, "left_semi")
-        .select(*ORDER19_COLUMNS, F.lit(REJECT_FACT_CONFLICT).alias("reject_reason"))
+    lost = losers.select(*[F.col(c).alias(f"_l_{c}") for c in natural]).distinct()
+    # completion date and status may be NULL, so the match is NULL-safe
+    match = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_l_{c}")) for c in natural])
+    return staged.join(lost, match, "left_semi").select(
+        *ORDER19_COLUMNS, F.lit(REJECT_FACT_CONFLICT).alias("reject_reason")
     )
 
 
@@ -202,21 +205,25 @@ def load_warehouse(
         staged = stage_orders(feeds)
     staged = store.write_table(run, "staged", staged.select(*ORDER19_COLUMNS), ORDER19)
 
-    dims = {}
-    for spec in DIMENSIONS:
+    def write_dimension(spec: DimensionSpec) -> DataFrame:
         new_dim = upsert_dimension(state.dimension(spec.table), staged, spec, load_ts, touch, merge)
-        dims[spec.table] = store.write_table(run, spec.table, new_dim, spec.schema)
+        return store.write_table(run, spec.table, new_dim, spec.schema)
+
+    def batch_months() -> list[str]:
+        months = staged.select(report_period("order_created_date")).distinct().collect()
+        return [r[0] for r in months if r[0] is not None]
+
+    *written, months = run_all(*[partial(write_dimension, spec) for spec in DIMENSIONS], batch_months)
+    dims = {spec.table: df for spec, df in zip(DIMENSIONS, written)}
 
     keyed = key_orders(staged, dims["d_craftsman"], dims["d_product"], dims["d_customer"])
     source = fact_source(keyed)
-    months = [
-        r[0]
-        for r in staged.select(report_period("order_created_date")).distinct().collect()
-        if r[0] is not None
-    ]
-    fact = store.write_table(run, "f_order", upsert_fact(state.f_order, source, load_ts, months, merge), F_ORDER)
-    rejects = null_key_rejects(staged).unionByName(fact_conflict_rejects(staged, keyed, source))
-    rejects = store.write_table(run, "rejects", rejects, None)
+    new_fact = upsert_fact(state.f_order, source, load_ts, months, merge)
+    all_rejects = null_key_rejects(staged).unionByName(fact_conflict_rejects(staged, keyed, source))
+    fact, rejects = run_all(
+        lambda: store.write_table(run, "f_order", new_fact, F_ORDER),
+        lambda: store.write_table(run, "rejects", all_rejects, None),
+    )
 
     new_state = WarehouseState(dims["d_craftsman"], dims["d_product"], dims["d_customer"], fact)
     commit = store.publish(run, load_ts) if publish else None
