@@ -36,6 +36,7 @@ from martloom.schemas import (
     F_ORDER,
     FACT_ATTRS,
     FACT_KEY,
+    FACT_NATURAL_KEY,
     FACT_PARTITION,
     ORDER19,
     ORDER19_COLUMNS,
@@ -122,22 +123,36 @@ def fact_source(keyed: DataFrame) -> DataFrame:
     return winners(keyed, FACT_KEY, FACT_ATTRS)
 
 
-def fact_conflict_rejects(staged: DataFrame, keyed: DataFrame, source: DataFrame) -> DataFrame:
-    """Staged records that lost to another record with the same fact key."""
-    kept = source.select(
-        *FACT_KEY, *[F.col(a).alias(f"_kept_{a}") for a in FACT_ATTRS]
+def fact_conflict_rejects(staged: DataFrame) -> DataFrame:
+    """Staged records that lost to another record with the same fact key.
+
+    A complete natural key maps to exactly one warehouse id, so conflicts are found
+    on the natural fact key of the staged records, without the dimension lookups.
+    """
+    complete = staged.where(reduce(lambda a, b: a & b, [complete_keys(s.key_cols) for s in DIMENSIONS]))
+    kept = winners(complete, FACT_NATURAL_KEY, FACT_ATTRS).select(
+        *FACT_NATURAL_KEY, *[F.col(a).alias(f"_kept_{a}") for a in FACT_ATTRS]
     )
     same = reduce(lambda a, b: a & b, [F.col(a).eqNullSafe(F.col(f"_kept_{a}")) for a in FACT_ATTRS])
-    losers = keyed.join(kept, list(FACT_KEY), "inner").where(~same)
-    natural = [c for c in KEYED_COLUMNS if c not in ("product_id", "craftsman_id", "customer_id")]
-    lost = losers.select(*[F.col(c).alias(f"_l_{c}") for c in natural]).distinct()
-    # completion date and status may be NULL, so the match is NULL-safe
-    match = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_l_{c}")) for c in natural])
-    return staged.join(lost, match, "left_semi").select(
-        *ORDER19_COLUMNS, F.lit(REJECT_FACT_CONFLICT).alias("reject_reason")
+    return (
+        complete.join(kept, list(FACT_NATURAL_KEY), "inner")
+        .where(~same)
+        .select(*ORDER19_COLUMNS, F.lit(REJECT_FACT_CONFLICT).alias("reject_reason"))
     )
 
 
+def fact_rows(staged: DataFrame, d_craftsman: DataFrame, d_product: DataFrame, d_customer: DataFrame) -> DataFrame:
+    """One row per fact key with the winning (completion date, status), keyed by warehouse ids.
+
+    The winner is picked on the natural fact key first, so the id lookups join one
+    row per fact key instead of every staged record.
+    """
+    best = winners(staged, FACT_NATURAL_KEY, FACT_ATTRS)
+    for dim, spec in ((d_craftsman, CRAFTSMAN), (d_product, PRODUCT), (d_customer, CUSTOMER)):
+        best = best.join(dim.select(spec.id_col, *spec.key_cols), list(spec.key_cols), "inner")
+    return best.select(*FACT_KEY, *FACT_ATTRS)
+
+
 def upsert_fact(
     f_order: DataFrame,
     source: DataFrame,
@@ -217,9 +232,9 @@ def load_warehouse(
     dims = {spec.table: df for spec, df in zip(DIMENSIONS, written)}
 
     keyed = key_orders(staged, dims["d_craftsman"], dims["d_product"], dims["d_customer"])
-    source = fact_source(keyed)
+    source = fact_rows(staged, dims["d_craftsman"], dims["d_product"], dims["d_customer"])
     new_fact = upsert_fact(state.f_order, source, load_ts, months, merge)
-    all_rejects = null_key_rejects(staged).unionByName(fact_conflict_rejects(staged, keyed, source))
+    all_rejects = null_key_rejects(staged).unionByName(fact_conflict_rejects(staged))
     fact, rejects = run_all(
         lambda: store.write_table(run, "f_order", new_fact, F_ORDER),
         lambda: store.write_table(run, "rejects", all_rejects, None),

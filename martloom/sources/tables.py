@@ -173,6 +173,10 @@ class WarehouseStore:
         Reading back cuts the lineage: later steps start from the written files.
         """
         path = self.run_path(run, name)
+        if name == "f_order":
+            # AQE coalesces small months into one task and splits large ones, so each
+            # month is written as a few files of the advisory size, not one per task
+            df = df.hint("rebalance", FACT_PARTITION)
         writer = df.write.mode("errorifexists")
         if name == "f_order":
             writer = writer.partitionBy(FACT_PARTITION)
