@@ -19,18 +19,19 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.functions import DEFAULT_FEE_RATE
+from martloom.functions import DEFAULT_FEE_RATE, FLOOR_TS
+from martloom.operators import sketches
 from martloom.operators.constraints import constraint_violations as check_constraints
 from martloom.operators.ids import shared_dir
 from martloom.plans import analytics, audits
-from martloom.plans.refresh import LOAD_SUCCESS, RefreshResult, refresh_report
+from martloom.plans.model import backlog_forecast
+from martloom.plans.refresh import LOAD_SUCCESS, RefreshResult, plan_refresh, refresh_report
 from martloom.plans.report import SCOPE_CUSTOMER, SCOPE_MONTH, build_report, order_detail as star_detail, star
-from martloom.plans.warehouse import LoadResult, key_orders, load_warehouse
-from martloom.functions import FLOOR_TS
-from martloom.plans.refresh import plan_refresh
+from martloom.plans.warehouse import LoadResult, fact_with_natural_keys, key_orders, load_warehouse
 from martloom.schemas import FEED_TABLES, MART, MART_KEY, MART_NOT_NULL
 from martloom.sources import feeds as feed_sources
 from martloom.sources.tables import MartStore, WarehouseStore
+from martloom.streaming.feeds import maintain_warehouse, stage_stream
 
 
 def scratch_root(spark: SparkSession, name: str) -> str:
@@ -121,7 +122,8 @@ def loaded_warehouse(spark: SparkSession, feed_dir: str) -> LoadResult:
     return result
 
 
-def _detail(spark: SparkSession, feed_dir: str) -> DataFrame:
+def star_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every fact row of the loaded warehouse, star-joined, with price, days and month."""
     return star(loaded_warehouse(spark, feed_dir).state)
 
 
@@ -196,27 +198,27 @@ def customer_report_monthly_category(spark: SparkSession, feed_dir: str) -> Data
 
 
 def monthly_spend(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.monthly_spend(_detail(spark, feed_dir))
+    return analytics.monthly_spend(star_rows(spark, feed_dir))
 
 
 def monthly_median_days(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.monthly_median_days(_detail(spark, feed_dir))
+    return analytics.monthly_median_days(star_rows(spark, feed_dir))
 
 
 def monthly_status_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.monthly_status_counts(_detail(spark, feed_dir))
+    return analytics.monthly_status_counts(star_rows(spark, feed_dir))
 
 
 def top_category(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.top_category(_detail(spark, feed_dir))
+    return analytics.top_category(star_rows(spark, feed_dir))
 
 
 def top_category_monthly(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.top_category_monthly(_detail(spark, feed_dir))
+    return analytics.top_category_monthly(star_rows(spark, feed_dir))
 
 
 def top_craftsman(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.top_craftsman(_detail(spark, feed_dir))
+    return analytics.top_craftsman(star_rows(spark, feed_dir))
 
 
 def mart_first_load(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -230,7 +232,7 @@ def constraint_violations(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The mart's NOT NULL and key rules with their violation counts, before any write."""
     load = loaded_warehouse(spark, feed_dir)
     empty = spark.createDataFrame([], MART)
-    new_mart, _, _ = plan_refresh(load.state, empty, FLOOR_TS)
+    new_mart, _, _ = plan_refresh(load.state, empty, FLOOR_TS, mart_is_empty=True)
     return check_constraints(new_mart, MART_NOT_NULL, [("id",), MART_KEY])
 
 
@@ -246,51 +248,51 @@ def report_totals_reconciliation(spark: SparkSession, feed_dir: str) -> DataFram
 
 
 def craftsman_monthly_report(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.craftsman_monthly_report(_detail(spark, feed_dir))
+    return analytics.craftsman_monthly_report(star_rows(spark, feed_dir))
 
 
 def category_monthly_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.category_monthly_revenue(_detail(spark, feed_dir))
+    return analytics.category_monthly_revenue(star_rows(spark, feed_dir))
 
 
 def platform_monthly_totals(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.platform_monthly_totals(_detail(spark, feed_dir))
+    return analytics.platform_monthly_totals(star_rows(spark, feed_dir))
 
 
 def customer_lifetime_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.customer_lifetime_summary(_detail(spark, feed_dir))
+    return analytics.customer_lifetime_summary(star_rows(spark, feed_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.customer_cohort_retention(_detail(spark, feed_dir))
+    return analytics.customer_cohort_retention(star_rows(spark, feed_dir))
 
 
 def monthly_new_vs_returning(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.monthly_new_vs_returning(_detail(spark, feed_dir))
+    return analytics.monthly_new_vs_returning(star_rows(spark, feed_dir))
 
 
 def top_customers_per_month(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.top_customers_per_month(analytics.monthly_spend(_detail(spark, feed_dir)))
+    return analytics.top_customers_per_month(analytics.monthly_spend(star_rows(spark, feed_dir)))
 
 
 def craftsman_top_ten_monthly(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.craftsman_top_ten_monthly(analytics.craftsman_monthly_report(_detail(spark, feed_dir)))
+    return analytics.craftsman_top_ten_monthly(analytics.craftsman_monthly_report(star_rows(spark, feed_dir)))
 
 
 def open_orders_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.open_orders_by_month(_detail(spark, feed_dir))
+    return analytics.open_orders_by_month(star_rows(spark, feed_dir))
 
 
 def monthly_spend_change(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.monthly_spend_change(analytics.monthly_spend(_detail(spark, feed_dir)))
+    return analytics.monthly_spend_change(analytics.monthly_spend(star_rows(spark, feed_dir)))
 
 
 def completion_days_by_category(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.completion_days_by_category(_detail(spark, feed_dir))
+    return analytics.completion_days_by_category(star_rows(spark, feed_dir))
 
 
 def craftsman_repeat_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.craftsman_repeat_customers(_detail(spark, feed_dir))
+    return analytics.craftsman_repeat_customers(star_rows(spark, feed_dir))
 
 
 # Feed and warehouse audits ---------------------------------------------------------
@@ -335,21 +337,15 @@ def load_status(spark: SparkSession) -> DataFrame:
 
 def streaming_feed_dedup(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The distinct staged records, produced by the streaming stage with dedup state."""
-    from martloom.streaming.feeds import stage_stream
-
     return stage_stream(spark, feed_dir, scratch_root(spark, "stream-staging"))
 
 
 def _streamed_warehouse(spark: SparkSession, feed_dir: str):
-    from martloom.streaming.feeds import maintain_warehouse
-
     return maintain_warehouse(spark, feed_dir, scratch_root(spark, "stream-warehouse"))
 
 
 def streaming_fact_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The fact maintained micro-batch by micro-batch, with its natural keys."""
-    from martloom.plans.warehouse import fact_with_natural_keys
-
     run = _streamed_warehouse(spark, feed_dir)
     return fact_with_natural_keys(run.warehouse.read()).drop("load_dttm")
 
@@ -379,27 +375,19 @@ def streaming_monthly_status_counts(spark: SparkSession, feed_dir: str) -> DataF
 
 
 def approx_monthly_median_days(spark: SparkSession, feed_dir: str) -> DataFrame:
-    from martloom.operators.sketches import approx_monthly_median_days as approx
-
-    return approx(_detail(spark, feed_dir))
+    return sketches.approx_monthly_median_days(star_rows(spark, feed_dir))
 
 
 def approx_distinct_customers_per_month(spark: SparkSession, feed_dir: str) -> DataFrame:
-    from martloom.operators.sketches import approx_distinct_customers_per_month as approx
-
-    return approx(_detail(spark, feed_dir))
+    return sketches.approx_distinct_customers_per_month(star_rows(spark, feed_dir))
 
 
 def approx_top_categories(spark: SparkSession, feed_dir: str) -> DataFrame:
-    from martloom.operators.sketches import approx_top_categories as approx
-
-    return approx(_detail(spark, feed_dir))
+    return sketches.approx_top_categories(star_rows(spark, feed_dir))
 
 
 def approx_customer_spend_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
-    from martloom.operators.sketches import approx_customer_spend_quantiles as approx
-
-    return approx(analytics.monthly_spend(_detail(spark, feed_dir)))
+    return sketches.approx_customer_spend_quantiles(analytics.monthly_spend(star_rows(spark, feed_dir)))
 
 
 def customer_identity_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -408,6 +396,4 @@ def customer_identity_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def completion_time_model(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Open orders with their predicted days to completion, from a model of completed ones."""
-    from martloom.plans.model import backlog_forecast
-
-    return backlog_forecast(_detail(spark, feed_dir))
+    return backlog_forecast(star_rows(spark, feed_dir))

@@ -97,12 +97,18 @@ def next_watermark(state: WarehouseState, watermark: dt.datetime) -> dt.datetime
     return value if value is not None else watermark
 
 
-def upsert_mart(mart: DataFrame, report: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+def upsert_mart(
+    mart: DataFrame, report: DataFrame, touched: DataFrame, mart_is_empty: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """(new mart, recomputed rows with ids): the touched customers' rows replaced.
 
     A recomputed (customer, month) that the mart already holds keeps its id; a new one
-    gets an id above every id in the mart.
+    gets an id above every id in the mart. For an empty mart every row is new, and the
+    rows go straight to id assignment.
     """
+    if mart_is_empty:
+        fresh = assign_ids(report, list(MART_KEY), "id", 0).select(*MART_COLUMNS)
+        return fresh, fresh
     kept = mart.join(touched, "customer_id", "left_anti")
     old_ids = mart.join(touched, "customer_id", "left_semi").select("id", *MART_KEY)
     recomputed = report.join(old_ids, list(MART_KEY), "left").select(*MART_COLUMNS)
@@ -129,12 +135,13 @@ def plan_refresh(
     watermark: dt.datetime,
     category_scope: str = SCOPE_CUSTOMER,
     fee_rate: Decimal = DEFAULT_FEE_RATE,
+    mart_is_empty: bool = False,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(new mart, recomputed rows, touched customers) for a refresh from watermark."""
     touched = touched_customers(state, watermark).checkpoint(eager=True)
     history = state.f_order.join(touched, "customer_id", "left_semi")
     report = build_report(state, history, category_scope, fee_rate).select(*REPORT_COLUMNS)
-    new_mart, recomputed = upsert_mart(mart, report, touched)
+    new_mart, recomputed = upsert_mart(mart, report, touched, mart_is_empty)
     return new_mart, recomputed, touched
 
 
@@ -155,7 +162,8 @@ def refresh_report(
     shared_dir(state.f_order.sparkSession)
     watermark = store.watermark()
     mart = store.read()
-    new_mart, recomputed, touched = plan_refresh(state, mart, watermark, category_scope, fee_rate)
+    empty = store.latest_log() is None
+    new_mart, recomputed, touched = plan_refresh(state, mart, watermark, category_scope, fee_rate, empty)
     _, new_wm = run_all(
         lambda: require_valid(recomputed, MART_NOT_NULL, [("id",), MART_KEY], "customer report mart"),
         lambda: next_watermark(state, watermark),

@@ -49,6 +49,14 @@ from martloom.sources.tables import WarehouseCommit, WarehouseState, WarehouseSt
 REJECT_NULL_KEY = "null natural key"
 REJECT_FACT_CONFLICT = "fact key conflict"
 
+# What a load does with records that collide on a natural or fact key.
+ON_CONFLICT_KEEP_ONE = "keep_one"  # keep the greatest tuple, return the others as rejects
+ON_CONFLICT_ERROR = "error"  # fail before anything is written
+
+
+class KeyConflict(RuntimeError):
+    """A batch holds records that collide on a natural or fact key; nothing was written."""
+
 # Columns of a staged record after its natural keys are replaced by warehouse ids.
 KEYED_COLUMNS = [
     "product_name",
@@ -118,11 +126,6 @@ def key_orders(staged: DataFrame, d_craftsman: DataFrame, d_product: DataFrame,
     return records.select(*KEYED_COLUMNS)
 
 
-def fact_source(keyed: DataFrame) -> DataFrame:
-    """One row per fact key: the record with the greatest (completion date, status)."""
-    return winners(keyed, FACT_KEY, FACT_ATTRS)
-
-
 def fact_conflict_rejects(staged: DataFrame) -> DataFrame:
     """Staged records that lost to another record with the same fact key.
 
@@ -153,6 +156,20 @@ def fact_rows(staged: DataFrame, d_craftsman: DataFrame, d_product: DataFrame, d
     return best.select(*FACT_KEY, *FACT_ATTRS)
 
 
+def require_no_conflicts(staged: DataFrame) -> None:
+    """Raise KeyConflict if any natural or fact key arrives with two value sets."""
+    counts = []
+    for spec in DIMENSIONS:
+        variants = staged.where(complete_keys(spec.key_cols)).groupBy(*spec.key_cols).agg(
+            F.count_distinct(F.struct(*[F.col(a) for a in spec.attr_cols])).alias("n")
+        )
+        counts.append(variants.where(F.col("n") > 1).select(F.lit(spec.entity).alias("what")))
+    counts.append(fact_conflict_rejects(staged).select(F.lit("fact").alias("what")))
+    found = reduce(DataFrame.unionByName, counts).groupBy("what").count().collect()
+    if found:
+        raise KeyConflict("key conflicts: " + ", ".join(f"{r.what}={r['count']}" for r in found))
+
+
 def upsert_fact(
     f_order: DataFrame,
     source: DataFrame,
@@ -201,6 +218,7 @@ def load_warehouse(
     staged: DataFrame | None = None,
     publish: bool = True,
     merge: str = MERGE_REPLACE,
+    on_conflict: str = ON_CONFLICT_KEEP_ONE,
 ) -> LoadResult:
     """Load one batch of feeds onto the latest published warehouse state.
 
@@ -209,7 +227,9 @@ def load_warehouse(
     unpublished, as a stopped load would leave it. load_ts must be later than the load
     time of the latest published state. merge="greatest" keeps, per key, the greatest
     tuple seen over all loads instead of the latest batch's (for streamed batches that
-    may arrive in any order).
+    may arrive in any order). on_conflict="error" fails before any table is written
+    when two staged records share a natural key with different attributes, or a fact
+    key with a different completion date or status.
     """
     previous = store.latest()
     if previous is not None and load_ts <= previous.load_dttm:
@@ -219,6 +239,10 @@ def load_warehouse(
     if staged is None:
         staged = stage_orders(feeds)
     staged = store.write_table(run, "staged", staged.select(*ORDER19_COLUMNS), ORDER19)
+    if on_conflict == ON_CONFLICT_ERROR:
+        require_no_conflicts(staged)
+    elif on_conflict != ON_CONFLICT_KEEP_ONE:
+        raise ValueError(f"unknown on_conflict {on_conflict!r}")
 
     def write_dimension(spec: DimensionSpec) -> DataFrame:
         new_dim = upsert_dimension(state.dimension(spec.table), staged, spec, load_ts, touch, merge)

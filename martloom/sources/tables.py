@@ -101,6 +101,11 @@ class WarehouseState:
     def dimension(self, table: str) -> DataFrame:
         return getattr(self, table)
 
+    def register_views(self, prefix: str = "") -> None:
+        """Expose the four tables to ``spark.sql`` as temp views, such as d_customer."""
+        for name in ("d_craftsman", "d_product", "d_customer", "f_order"):
+            getattr(self, name).createOrReplaceTempView(f"{prefix}{name}")
+
 
 def empty_warehouse(spark: SparkSession) -> WarehouseState:
     return WarehouseState(

@@ -217,3 +217,16 @@ def test_ids_do_not_depend_on_partitioning(spark, data_dir, scratch):
     one, many = ids(1), ids(13)
     assert one == many
     assert sorted(one.values()) == list(range(1, len(one) + 1))
+
+
+def test_conflicts_fail_the_load_on_request(spark, scratch):
+    from martloom.plans.warehouse import KeyConflict
+
+    rows = [
+        wide_row(1, "C1", "K1", "P1", D(2024, 1, 5), None, "created", customer_address="A street"),
+        wide_row(2, "C1", "K1", "P1", D(2024, 1, 5), D(2024, 1, 9), "done", customer_address="B street"),
+    ]
+    store = WarehouseStore(spark, f"{scratch}/wh")
+    with pytest.raises(KeyConflict, match="customer=1"):
+        load_warehouse(store, feeds_from(spark, rows), L1, on_conflict="error")
+    assert store.latest() is None

@@ -51,7 +51,7 @@ def test_identity_clusters_match_union_find(spark, data_dir):
 
 
 def test_completion_model_beats_constant_on_held_out_rows(spark, data_dir):
-    detail = jobs._detail(spark, f"{data_dir}/sf0.01")
+    detail = jobs.star_rows(spark, f"{data_dir}/sf0.01")
     train, test = training_rows(detail).randomSplit([0.8, 0.2], seed=3)
     model = train_completion_model(train)
     baseline = test.agg(F.avg(F.abs(F.col("diff_order_date") - F.lit(model.overall_mean)))).first()[0]

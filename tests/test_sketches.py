@@ -12,7 +12,7 @@ from martloom.operators import sketches
 
 @pytest.fixture(scope="module")
 def detail(spark, data_dir):
-    return jobs._detail(spark, f"{data_dir}/sf0.01")
+    return jobs.star_rows(spark, f"{data_dir}/sf0.01")
 
 
 def test_approx_median_within_rank_error(detail):
