@@ -137,9 +137,17 @@ def plan_refresh(
     fee_rate: Decimal = DEFAULT_FEE_RATE,
     mart_is_empty: bool = False,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(new mart, recomputed rows, touched customers) for a refresh from watermark."""
-    touched = touched_customers(state, watermark).checkpoint(eager=True)
-    history = state.f_order.join(touched, "customer_id", "left_semi")
+    """(new mart, recomputed rows, touched customers) for a refresh from watermark.
+
+    Rebuilding an empty mart from the floor watermark touches every customer with a
+    fact row (every row was loaded after the floor), so the history is the whole fact.
+    """
+    touched = touched_customers(state, watermark)
+    if mart_is_empty and watermark <= FLOOR_TS:
+        history = state.f_order
+    else:
+        touched = touched.checkpoint(eager=True)
+        history = state.f_order.join(touched, "customer_id", "left_semi")
     report = build_report(state, history, category_scope, fee_rate).select(*REPORT_COLUMNS)
     new_mart, recomputed = upsert_mart(mart, report, touched, mart_is_empty)
     return new_mart, recomputed, touched
