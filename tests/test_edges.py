@@ -230,3 +230,18 @@ def test_conflicts_fail_the_load_on_request(spark, scratch):
     with pytest.raises(KeyConflict, match="customer=1"):
         load_warehouse(store, feeds_from(spark, rows), L1, on_conflict="error")
     assert store.latest() is None
+
+
+def test_stopped_load_leaves_previous_state_and_rerun_matches_clean_load(spark, scratch):
+    first_rows = [wide_row(1, "C1", "K1", "P1", D(2024, 1, 5), None, "created")]
+    second_rows = [wide_row(2, "C2", "K2", "P2", D(2024, 1, 6), None, "created")]
+    store = WarehouseStore(spark, f"{scratch}/wh")
+    load_warehouse(store, feeds_from(spark, first_rows), L1)
+    load_warehouse(store, feeds_from(spark, second_rows), L2, publish=False)
+    reader = WarehouseStore(spark, f"{scratch}/wh")
+    assert reader.latest().load_dttm == L1
+    assert reader.read().f_order.count() == 1
+    rerun = load_warehouse(store, feeds_from(spark, second_rows), L2 + dt.timedelta(hours=1)).state
+    assert rerun.f_order.count() == 2
+    ids = [r.customer_id for r in rerun.d_customer.collect()]
+    assert sorted(ids) == [1, 2]
