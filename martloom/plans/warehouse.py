@@ -170,32 +170,47 @@ def require_no_conflicts(staged: DataFrame) -> None:
         raise KeyConflict("key conflicts: " + ", ".join(f"{r.what}={r['count']}" for r in found))
 
 
-def upsert_fact(
+def upsert_fact_months(
     f_order: DataFrame,
     source: DataFrame,
     load_ts: dt.datetime,
-    months: list[str] | None = None,
+    months: list[str],
     merge: str = MERGE_REPLACE,
 ) -> DataFrame:
-    """The fact after upserting source (one row per fact key) into it.
+    """The fact rows of the given months after upserting source into them.
 
-    The created date is part of the fact key, so a row never changes month. Given the
-    months present in the batch, only those partitions of the fact take part in the
-    join; the others are carried over without a shuffle.
+    The created date is part of the fact key, so a row never changes month: only the
+    months present in the batch take part in the join (the filter prunes the fact's
+    month partitions), and every other month is unchanged.
     """
-    target = f_order
-    untouched = None
-    if months is not None:
-        in_batch = F.col(FACT_PARTITION).isin(list(months))
-        target = f_order.where(in_batch)
-        untouched = f_order.where(~in_batch)
+    target = f_order.where(F.col(FACT_PARTITION).isin(list(months)))
     merged = upsert(target, source, FACT_KEY, FACT_ATTRS, load_ts, merge=merge).withColumn(
         FACT_PARTITION, report_period("order_created_date")
     )
-    result = merged.select(*F_ORDER.fieldNames())
-    if untouched is not None:
-        result = untouched.select(*F_ORDER.fieldNames()).unionByName(result)
-    return result
+    return merged.select(*F_ORDER.fieldNames())
+
+
+def upsert_fact(
+    f_order: DataFrame,
+    source: DataFrame,
+    load_ts: dt.datetime,
+    months: list[str] | None = None,
+    merge: str = MERGE_REPLACE,
+) -> DataFrame:
+    """The whole fact after upserting source (one row per fact key) into it.
+
+    Given the months present in the batch, only those take part in the join; the
+    others are carried over without a shuffle.
+    """
+    if months is None:
+        merged = upsert(f_order, source, FACT_KEY, FACT_ATTRS, load_ts, merge=merge).withColumn(
+            FACT_PARTITION, report_period("order_created_date")
+        )
+        return merged.select(*F_ORDER.fieldNames())
+    untouched = f_order.where(~F.col(FACT_PARTITION).isin(list(months)))
+    return untouched.select(*F_ORDER.fieldNames()).unionByName(
+        upsert_fact_months(f_order, source, load_ts, months, merge)
+    )
 
 
 @dataclass
@@ -257,12 +272,13 @@ def load_warehouse(
 
     keyed = key_orders(staged, dims["d_craftsman"], dims["d_product"], dims["d_customer"])
     source = fact_rows(staged, dims["d_craftsman"], dims["d_product"], dims["d_customer"])
-    new_fact = upsert_fact(state.f_order, source, load_ts, months, merge)
+    new_months = upsert_fact_months(state.f_order, source, load_ts, months, merge)
     all_rejects = null_key_rejects(staged).unionByName(fact_conflict_rejects(staged))
-    fact, rejects = run_all(
-        lambda: store.write_table(run, "f_order", new_fact, F_ORDER),
+    _, rejects = run_all(
+        lambda: store.write_fact(run, new_months, months),
         lambda: store.write_table(run, "rejects", all_rejects, None),
     )
+    fact = store.read_fact(run)
 
     new_state = WarehouseState(dims["d_craftsman"], dims["d_product"], dims["d_customer"], fact)
     commit = store.publish(run, load_ts) if publish else None

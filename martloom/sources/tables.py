@@ -12,7 +12,9 @@ Layout under a warehouse root::
     commits/                 (seq, run, load_dttm, committed_at), appended on publish
     runs/<run>/staged        the staged order records of that load
     runs/<run>/d_craftsman, d_product, d_customer
-    runs/<run>/f_order       partitioned by order_month
+    runs/<run>/f_order       the months this load touched, partitioned by order_month
+    runs/<run>/fact_months   (order_month, run): which run folder holds each month of the
+                             fact as of this load, so a load writes only its own months
     runs/<run>/rejects       records kept out of the warehouse, with a reason
 
 Layout under a mart root::
@@ -31,6 +33,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +58,9 @@ MART_COMMITS = T.StructType(
         T.StructField("committed_at", T.TimestampNTZType()),
     ]
 )
+FACT_MONTHS = T.StructType(
+    [T.StructField("order_month", T.StringType()), T.StructField("run", T.StringType())]
+)
 GENERATIONS = T.StructType(
     [T.StructField("generation", T.StringType()), T.StructField("created_at", T.TimestampNTZType())]
 )
@@ -164,7 +170,45 @@ class WarehouseStore:
             d_craftsman=table(CRAFTSMAN.table, CRAFTSMAN.schema),
             d_product=table(PRODUCT.table, PRODUCT.schema),
             d_customer=table(CUSTOMER.table, CUSTOMER.schema),
-            f_order=table("f_order", F_ORDER),
+            f_order=self.read_fact(run),
+        )
+
+    def fact_months(self, run: str | None) -> dict[str, str]:
+        """Month -> run folder holding that month of the fact as of run (bounded by the calendar)."""
+        if run is None:
+            return {}
+        rows = read_or_empty(self.spark, self.run_path(run, "fact_months"), FACT_MONTHS).collect()
+        return {r.order_month: r.run for r in rows}
+
+    def read_fact(self, run: str) -> DataFrame:
+        """The fact as of run: each month read from the run folder that last wrote it."""
+        by_run: dict[str, list[str]] = {}
+        for month, holder in sorted(self.fact_months(run).items()):
+            by_run.setdefault(holder, []).append(month)
+        if not by_run:
+            return self.spark.createDataFrame([], F_ORDER)
+        parts = [
+            self.spark.read.schema(F_ORDER)
+            .parquet(self.run_path(holder, "f_order"))
+            .where(F.col(FACT_PARTITION).isin(months))
+            for holder, months in sorted(by_run.items())
+        ]
+        return reduce(DataFrame.unionByName, parts)
+
+    def write_fact(self, run: str, months_df: DataFrame, months: list[str]) -> None:
+        """Write the touched months of the fact and the month map of this run.
+
+        Months of the batch point to this run; every other month keeps pointing at the
+        run that last wrote it, so its files are neither copied nor rewritten.
+        """
+        previous = self.latest()
+        mapping = self.fact_months(previous.run if previous else None)
+        if months:
+            self.write_table(run, "f_order", months_df, None, read_back=False)
+            mapping.update({m: run for m in months})
+        rows = sorted(mapping.items())
+        self.spark.createDataFrame(rows, FACT_MONTHS).coalesce(1).write.mode("errorifexists").parquet(
+            self.run_path(run, "fact_months")
         )
 
     def read(self) -> WarehouseState:
@@ -172,7 +216,9 @@ class WarehouseStore:
         commit = self.latest()
         return self.read_run(commit.run) if commit else empty_warehouse(self.spark)
 
-    def write_table(self, run: str, name: str, df: DataFrame, schema: T.StructType | None) -> DataFrame:
+    def write_table(
+        self, run: str, name: str, df: DataFrame, schema: T.StructType | None, read_back: bool = True
+    ) -> DataFrame | None:
         """Write one table of an unpublished run and return it read back from storage.
 
         Reading back cuts the lineage: later steps start from the written files.
@@ -186,6 +232,8 @@ class WarehouseStore:
         if name == "f_order":
             writer = writer.partitionBy(FACT_PARTITION)
         writer.parquet(path)
+        if not read_back:
+            return None
         reader = self.spark.read
         return (reader.schema(schema) if schema is not None else reader).parquet(path)
 

@@ -245,3 +245,21 @@ def test_stopped_load_leaves_previous_state_and_rerun_matches_clean_load(spark,
     assert rerun.f_order.count() == 2
     ids = [r.customer_id for r in rerun.d_customer.collect()]
     assert sorted(ids) == [1, 2]
+
+
+def test_a_load_writes_only_the_months_of_its_batch(spark, scratch):
+    import os
+
+    first_rows = [
+        wide_row(1, "C1", "K1", "P1", D(2024, 1, 5), None, "created"),
+        wide_row(2, "C1", "K1", "P1", D(2024, 2, 5), None, "created"),
+    ]
+    second_rows = [wide_row(3, "C2", "K2", "P2", D(2024, 3, 6), None, "created")]
+    store = WarehouseStore(spark, f"{scratch}/wh")
+    load_warehouse(store, feeds_from(spark, first_rows), L1)
+    second = load_warehouse(store, feeds_from(spark, second_rows), L2)
+    written = sorted(d for d in os.listdir(f"{scratch}/wh/runs/{second.run}/f_order") if d.startswith("order_month="))
+    assert written == ["order_month=2024-03"]
+    months = sorted(r.order_month for r in store.read().f_order.select("order_month").distinct().collect())
+    assert months == ["2024-01", "2024-02", "2024-03"]
+    assert store.read().f_order.count() == 3
