@@ -55,7 +55,7 @@ ON_CONFLICT_ERROR = "error"  # fail before anything is written
 
 
 class KeyConflict(RuntimeError):
-    """A batch holds records that collide on a natural or fact key; nothing was written."""
+    """A batch holds records that collide on a natural or fact key; nothing was published."""
 
 # Columns of a staged record after its natural keys are replaced by warehouse ids.
 KEYED_COLUMNS = [
@@ -237,13 +237,14 @@ def load_warehouse(
 ) -> LoadResult:
     """Load one batch of feeds onto the latest published warehouse state.
 
-    Every table is written to a new run folder; the run is published only after all
-    four tables (and the rejects) are written. With publish=False the run is left
+    The staged records, the three dimensions, the batch's fact months and the rejects
+    are written to a new run folder; the run is published only after all of them are
+    written. With publish=False the run is left
     unpublished, as a stopped load would leave it. load_ts must be later than the load
     time of the latest published state. merge="greatest" keeps, per key, the greatest
     tuple seen over all loads instead of the latest batch's (for streamed batches that
-    may arrive in any order). on_conflict="error" fails before any table is written
-    when two staged records share a natural key with different attributes, or a fact
+    may arrive in any order). on_conflict="error" fails before any warehouse table is
+    written (and publishes nothing) when two staged records share a natural key with different attributes, or a fact
     key with a different completion date or status.
     """
     previous = store.latest()
