@@ -1,7 +1,7 @@
 """Declared schemas of every table the library reads or writes.
 
 Feeds are read with these schemas and nothing is inferred. The warehouse and mart
-schemas are the contract between the load, the report and their readers.
+schemas are what the load, the report and their readers agree on.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reading feeds with declared schemas."""
+"""Reading feeds with declared schemas. The customers below are made up for the tests."""
 
 import datetime as dt
 
