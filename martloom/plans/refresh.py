@@ -69,10 +69,12 @@ def touched_customers(state: WarehouseState, watermark: dt.datetime) -> DataFram
     by_craftsman = f.join(
         state.d_craftsman.where(F.col("load_dttm") > w).select("craftsman_id"), "craftsman_id", "left_semi"
     ).select("customer_id")
+    # the fact side is reduced to distinct ids map-side, so a hot customer never
+    # reaches one task of this semi join
     by_customer = (
         state.d_customer.where(F.col("load_dttm") > w)
         .select("customer_id")
-        .join(f.select("customer_id"), "customer_id", "left_semi")
+        .join(f.select("customer_id").distinct(), "customer_id", "left_semi")
     )
     return reduce(DataFrame.unionByName, [by_fact, by_product, by_craftsman, by_customer]).distinct()
 
@@ -90,7 +92,7 @@ def next_watermark(state: WarehouseState, watermark: dt.datetime) -> dt.datetime
         parts.append(
             dim.where(F.col("load_dttm") > w)
             .select(id_col, "load_dttm")
-            .join(f.select(id_col), id_col, "left_semi")
+            .join(f.select(id_col).distinct(), id_col, "left_semi")
             .select("load_dttm")
         )
     value = reduce(DataFrame.unionByName, parts).agg(F.max("load_dttm")).first()[0]

@@ -81,17 +81,18 @@ def order_detail(state: WarehouseState, fact: DataFrame | None = None) -> DataFr
 
 
 def report_input(state: WarehouseState, fact: DataFrame | None = None) -> DataFrame:
-    """Fact rows with product price and type, kept only where all three dimensions exist.
+    """Fact rows with product price and type, kept only where product and craftsman exist.
 
-    The customer's attributes are joined after aggregation, on one row per customer
-    and month instead of one per order.
+    The customer is joined after aggregation, on one row per customer and month
+    instead of one per order: every measure is keyed by customer, so the inner join
+    there drops exactly the rows a join here would, without shuffling the fact on the
+    (possibly very skewed) customer key.
     """
     f = fact if fact is not None else state.f_order
     return (
         f.select("product_id", "craftsman_id", "customer_id", "order_created_date", "order_completion_date", "order_status")
         .join(state.d_product.select("product_id", "product_price", "product_type"), "product_id", "inner")
         .join(state.d_craftsman.select("craftsman_id"), "craftsman_id", "left_semi")
-        .join(state.d_customer.select("customer_id"), "customer_id", "left_semi")
         .withColumn("diff_order_date", days_to_complete())
         .withColumn("report_period", report_period())
     )
