@@ -1,14 +1,20 @@
 """The corpus operators applied to the tables of a folder, with their production settings.
 
 Each function takes (spark, data_dir), reads its whole table as
-``<data_dir>/<table>.parquet`` and returns its whole result.
+``<data_dir>/<table>.parquet`` and returns its whole result. Tokenizer files come from the
+folder that the environment variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martloom.llm.exact_dedup import exact_duplicates
+from martloom.llm.packing import pack_documents
+from martloom.llm.prefix_counts import prefix_token_counts
 from martloom.llm.simhash import near_duplicates
 from martloom.llm.tables import read_table
 
@@ -21,3 +27,18 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document: 3-word shingles, at most 2 of 64 bits apart."""
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle=3, max_bits=2)
+
+
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it exceeds a context of 2,048 tokens."""
+    counts = prefix_token_counts(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of at most 1,024 tokens."""
+    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
