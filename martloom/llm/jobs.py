@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.llm.exact_dedup import exact_duplicates
+from martloom.llm.language_id import identify_language, train_language_model
 from martloom.llm.packing import pack_documents
 from martloom.llm.prefix_counts import prefix_token_counts
+from martloom.llm.quality import score_quality, train_quality_model
 from martloom.llm.simhash import near_duplicates
 from martloom.llm.tables import read_table
 
@@ -42,3 +44,25 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of at most 1,024 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def held_out(id_col: str, folds: int, fold: int) -> Column:
+    """Whether a row belongs to the fold that no model learns from."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == fold
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that learns from three of four folds."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = train_language_model(docs.where(~held_out("doc_id", 4, 2)))
+    found = identify_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, by a model that learns from two of three folds."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out("doc_id", 3, 1)))
+    return score_quality(docs, model).select(
+        "doc_id", held_out("doc_id", 3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

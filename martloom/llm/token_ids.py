@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 #: Characters that Python takes for white space and tokenizers don't.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-WHITE = r"\t-\r \x85\xa0  -     　"
+WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A word with the white-space character before it, or the rest of a run of white space.
 SPACED = re.compile(r"\s+(?!\S)|\s?\S+")
 SPACED_EXACT = re.compile(f"[{WHITE}]+(?![^{WHITE}])|[{WHITE}]?[^{WHITE}]+")

@@ -13,7 +13,7 @@ FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
 
 def test_ids_word_by_word_are_those_of_the_whole_text():
-    texts = ["a   b \n\n c\n d\t\te  ", "\x1c .\x1cb\x1c", " <|endoftext|> a<|endoftext|>", "", "  ", "　x　 y\xa0\xa0z  'll it's 's", "one " * 99]
+    texts = ["a   b \n\n c\n d\t\te  ", "\x1c .\x1cb\x1c", " <|endoftext|> a<|endoftext|>", "", "  ", "\u3000x\u3000 y\xa0\xa0z  'll it's 's", "one " * 99]
     vocabulary = open(FILE, encoding="utf-8").read()
     assert text_encoder(vocabulary).encode(texts) == encoded(load_tokenizer(vocabulary), texts)
     assert ["".join(spaced_words(t)) for t in texts] == texts

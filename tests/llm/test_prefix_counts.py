@@ -11,7 +11,7 @@ from martloom.llm.token_ids import load_tokenizer
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 TEXTS = [
     None, "", " \n", "They're HERE, aren't they?!", "internationalisation 12345 naïve café Œuvre", "x'd' 're !!<|endoftext|>'s a",
-    "tabs\tand\x0bbreaks wide", "a\x1cb", "日本語テキスト 👍🏽 é", "z" * 300, "the " * 400,
+    "tabs\tand\x0bbreaks\u2003wide", "a\x1cb", "日本語テキスト 👍🏽 e\u0301", "z" * 300, "the " * 400,
 ]
 
 
