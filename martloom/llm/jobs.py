@@ -8,10 +8,12 @@ folder that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martloom.llm.bpe import decode, encode
 from martloom.llm.exact_dedup import exact_duplicates
 from martloom.llm.language_id import identify_language, train_language_model
 from martloom.llm.packing import pack_documents
@@ -19,6 +21,9 @@ from martloom.llm.prefix_counts import prefix_token_counts
 from martloom.llm.quality import score_quality, train_quality_model
 from martloom.llm.simhash import near_duplicates
 from martloom.llm.tables import read_table
+from martloom.llm.vector_search import search
+from martloom.llm.warc import read_archives, record_key, write_archives
+from martloom.operators.ids import shared_dir
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +71,29 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, model).select(
         "doc_id", held_out("doc_id", 3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to WARC archives, read them back, and list the records found."""
+    folder = f"{shared_dir(spark)}/warc-{uuid.uuid4().hex}"
+    chunks = read_archives(write_archives(read_table(spark, data_dir, "pages"), folder, "page_id", "url", "html"))
+    return chunks.where("last").select(
+        record_key("record_id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        record_key("refers_to").cast("bigint").alias("refers_to"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return search(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document; the number of its tokens and digests of ids and decoded text."""
+    vocabulary = tokenizer_file("word_bpe_49k.json")
+    tokens = decode(encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    return tokens.select(
+        "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
