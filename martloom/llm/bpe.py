@@ -9,6 +9,7 @@ compressed, and never the texts. Decoding looks every id up in the vocabulary.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from pathlib import Path
 from zlib import crc32
@@ -28,41 +29,45 @@ from martloom.llm.token_ids import encoded, load_tokenizer, words
 
 #: The bucket of the row that holds a block's documents; word lists have theirs from 0.
 DOCUMENTS = -1
-BLOCK_CHARACTERS = 24_000_000
+BLOCK_CHARACTERS = 32_000_000
 BLOCK_DOCUMENTS = 50_000
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 300_000
 
 
-def _packed(data: bytes) -> bytes:
-    return zstandard.compress(data, 3)
+def _packed(numbers: np.ndarray) -> bytes:
+    """Unsigned 32-bit numbers, compressed with their low bytes first: like bytes together pack better."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
 
 
-def _numbers(data: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), dtype=kind)
+def _numbers(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
 def _split(docs: DataFrame, id_type: T.DataType, buckets: int) -> DataFrame:
-    """(block, bucket, ids, sizes, data): word lists by bucket, and the documents as places in them."""
+    """(block, bucket, ids, sizes, buckets, data): word lists by bucket, and a row for the documents.
+
+    That row has the documents' ids and numbers of words, the bucket of each distinct word in
+    order of appearance, and for every word 0 if it is new, else 1 more than its place there.
+    """
 
     def rows(block: str, ids: list, sizes: list[int], places: np.ndarray, known: dict[str, int]) -> pa.RecordBatch:
         listed = list(known)
         bucket = np.fromiter((crc32(w.encode("utf-8", "surrogatepass")) % buckets for w in listed), dtype=np.int64, count=len(listed))
         order = np.argsort(bucket, kind="stable")
-        place = np.empty(len(listed), dtype="<u4")
-        place[order] = np.arange(len(listed), dtype="<u4")
-        ends = np.searchsorted(bucket[order], np.arange(buckets), side="right")
-        found, start = [], 0
-        for b, end in enumerate(ends.tolist()):
-            if end > start:
-                found.append((b, _packed(" ".join([listed[i] for i in order[start:end]]).encode("utf-8", "surrogatepass"))))
-            start = end
-        bytes_ = place[places].view(np.uint8).reshape(-1, 4).T.tobytes()  # like bytes together pack better
+        found = [
+            (int(bucket[part[0]]), zstandard.compress(" ".join([listed[i] for i in part]).encode("utf-8", "surrogatepass"), 3))
+            for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(part)
+        ]
+        new = np.zeros(len(places), dtype=bool)
+        new[np.unique(places, return_index=True)[1]] = True
+        documents = [ids], [_packed(np.array(sizes))], [_packed(bucket)], [_packed(np.where(new, 0, places + 1))]
         columns = [
             pa.array([block] * (len(found) + 1)), pa.array([b for b, _ in found] + [DOCUMENTS], pa.int32()),
-            pa.array([None] * len(found) + [ids], pa.list_(ids_type)), pa.array([None] * len(found) + [_packed(np.array(sizes, dtype="<u4").tobytes())], pa.binary()),
-            pa.array([x for _, x in found] + [_packed(bytes_)], pa.binary()),
+            *(pa.array([None] * len(found) + x, kind) for x, kind in zip(documents[:3], (pa.list_(ids_type), pa.binary(), pa.binary()), strict=True)),
+            pa.array([x for _, x in found] + documents[3], pa.binary()),
         ]
-        return pa.RecordBatch.from_arrays(columns, ["block", "bucket", "ids", "sizes", "data"])
+        return pa.RecordBatch.from_arrays(columns, ["block", "bucket", "ids", "sizes", "buckets", "data"])
 
     ids_type = to_arrow_type(id_type)
 
@@ -86,7 +91,7 @@ def _split(docs: DataFrame, id_type: T.DataType, buckets: int) -> DataFrame:
         if ids:
             yield rows(f"{task}-{block}", ids, sizes, np.concatenate(places), known)
 
-    return docs.mapInArrow(run, f"block string, bucket int, ids array<{id_type.simpleString()}>, sizes binary, data binary")
+    return docs.mapInArrow(run, f"block string, bucket int, ids array<{id_type.simpleString()}>, sizes binary, buckets binary, data binary")
 
 
 def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", buckets: int = 64) -> DataFrame:
@@ -113,7 +118,7 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
                     known.update(zip(new[i : i + 5000], encoded(tokenizer, new[i : i + 5000]), strict=True))
                 ids = [known[w] for w in listed]
                 lengths = np.fromiter(map(len, ids), dtype="<u4", count=len(ids)) // 4
-                results.append((_packed(lengths.astype("<u4").tobytes()), _packed(b"".join(ids))))
+                results.append((_packed(lengths), _packed(np.frombuffer(b"".join(ids), dtype="<u4"))))
             columns = [pa.array([r[i] for r in results], pa.binary()) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], ["block", "bucket", "sizes", "data"])
 
@@ -123,16 +128,19 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
     def put_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths, tokens = [], []
         for batch in batches:
-            for _, bucket, ids, sizes, data in zip(*batch.columns, strict=True):
+            for _, bucket, ids, sizes, buckets_, data in zip(*batch.columns, strict=True):
                 if bucket.as_py() != DOCUMENTS:
-                    lengths.append(_numbers(sizes.as_py(), "<u4"))
-                    tokens.append(_numbers(data.as_py(), "<u4"))
+                    lengths.append(_numbers(sizes.as_py()))
+                    tokens.append(_numbers(data.as_py()))
                     continue
-                counts = np.concatenate([*lengths, np.zeros(0, "<u4")]).astype(np.int64)
+                order = np.argsort(_numbers(buckets_.as_py()), kind="stable")  # of the words in the lists
+                counts, starts = np.zeros((2, len(order)), dtype=np.int64)
+                counts[order] = np.concatenate([*lengths, np.zeros(0, "<u4")])
+                starts[order] = np.cumsum(counts[order]) - counts[order]
                 table = np.concatenate([*tokens, np.zeros(0, "<u4")]).astype(np.int32)
-                places = np.ascontiguousarray(_numbers(data.as_py(), "u1").reshape(4, -1).T).view("<u4").ravel()
-                ends = np.cumsum(_numbers(sizes.as_py(), "<u4"), dtype=np.int64)
-                starts = np.cumsum(counts) - counts
+                places = _numbers(data.as_py()).astype(np.int64) - 1
+                places[places < 0] = np.arange(len(order))
+                ends = np.cumsum(_numbers(sizes.as_py()), dtype=np.int64)
                 for first in range(0, len(ends), 500):
                     own_ends = ends[first : first + 500]
                     begin = ends[first - 1] if first else 0
@@ -149,28 +157,28 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
     documents = blocks.where(F.col("bucket") == DOCUMENTS)
     together = documents.unionByName(found, allowMissingColumns=True).repartition("block")
     ordered = together.sortWithinPartitions("block", F.when(F.col("bucket") == DOCUMENTS, 2**31 - 1).otherwise(F.col("bucket")))
-    return ordered.select("block", "bucket", "ids", "sizes", "data").mapInArrow(
+    return ordered.select("block", "bucket", "ids", "sizes", "buckets", "data").mapInArrow(
         put_back, f"`{id_col}` {id_type.simpleString()}, token_ids array<int>"
     )
 
 
-def decoder(tokenizer_json: str):
-    """A function from ids to text, special tokens included, that looks ids up in the vocabulary."""
-    tokenizer = load_tokenizer(tokenizer_json)
-    if tokenizer.decoder is not None:
-        return lambda ids: tokenizer.decode(ids, skip_special_tokens=False)
-    pieces = {id_: piece for piece, id_ in tokenizer.get_vocab(with_added_tokens=True).items()}
-    return lambda ids: " ".join([pieces[i] for i in ids])
-
-
 def decode(tokens: DataFrame, tokenizer_file: str, ids_col: str = "token_ids", name: str = "decoded") -> DataFrame:
-    """tokens with the text of its ids in a column of that name; NULL ids give NULL."""
+    """tokens with the text of its ids in a column of that name; NULL ids give NULL.
+
+    Every id is looked up in the vocabulary, special tokens included. A tokenizer with a
+    decoder of its own puts the pieces together itself.
+    """
     tokenizer_json = Path(tokenizer_file).read_text(encoding="utf-8")
+    tokenizer = load_tokenizer(tokenizer_json)
+    if tokenizer.decoder is None:
+        pieces = [tokenizer.id_to_token(i) for i in range(max(tokenizer.get_vocab(with_added_tokens=True).values()) + 1)]
+        vocabulary = F.from_json(F.lit(json.dumps(pieces)), "array<string>")  # folded to a constant table
+        return tokens.withColumn(name, F.array_join(F.transform(ids_col, lambda i: F.get(vocabulary, i)), " "))
 
     @F.pandas_udf("string")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        text = decoder(tokenizer_json)
+        own = load_tokenizer(tokenizer_json)
         for ids in batches:
-            yield ids.map(lambda x: None if x is None else text(x.tolist()))
+            yield ids.map(lambda x: None if x is None else own.decode(x.tolist(), skip_special_tokens=False))
 
     return tokens.withColumn(name, run(ids_col))
