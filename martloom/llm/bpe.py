@@ -32,11 +32,13 @@ DOCUMENTS = -1
 BLOCK_CHARACTERS = 32_000_000
 BLOCK_DOCUMENTS = 50_000
 WORDS_KEPT = 300_000
+#: The compression level of what is written and shuffled.
+LEVEL = 9
 
 
 def _packed(numbers: np.ndarray) -> bytes:
     """Unsigned 32-bit numbers, compressed with their low bytes first: like bytes together pack better."""
-    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), LEVEL)
 
 
 def _numbers(data: bytes) -> np.ndarray:
@@ -56,7 +58,7 @@ def _split(docs: DataFrame, id_type: T.DataType, buckets: int) -> DataFrame:
         bucket = np.fromiter((crc32(w.encode("utf-8", "surrogatepass")) % buckets for w in listed), dtype=np.int64, count=len(listed))
         order = np.argsort(bucket, kind="stable")
         found = [
-            (int(bucket[part[0]]), zstandard.compress(" ".join([listed[i] for i in part]).encode("utf-8", "surrogatepass"), 3))
+            (int(bucket[part[0]]), zstandard.compress(" ".join([listed[i] for i in part]).encode("utf-8", "surrogatepass"), LEVEL))
             for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(part)
         ]
         new = np.zeros(len(places), dtype=bool)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from martloom.llm.bpe import decode, encode
 from martloom.llm.exact_dedup import exact_duplicates
 from martloom.llm.language_id import identify_language, train_language_model
+from martloom.llm.licences import find_licences
 from martloom.llm.packing import pack_documents
 from martloom.llm.prefix_counts import prefix_token_counts
 from martloom.llm.quality import score_quality, train_quality_model
@@ -97,3 +98,8 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its family and place."""
+    return find_licences(read_table(spark, data_dir, "documents"))
