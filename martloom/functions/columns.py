@@ -58,12 +58,13 @@ def fee(total: str | Column, rate: Decimal = DEFAULT_FEE_RATE) -> Column:
 def half_up_mean(total: str | Column, count: str | Column) -> Column:
     """total / count rounded half away from zero to 2 places, as DECIMAL(10,2).
 
-    Integer arithmetic on cents avoids the double rounding of a decimal division
-    followed by a cast, which goes wrong for groups of more than ten thousand rows.
+    The remainder is taken off before the division, which is then exact: a decimal
+    quotient is itself rounded, and would tip large groups over to the next cent.
     """
     s = _col(total).cast(T.DecimalType(38, 0))
     n = _col(count).cast(T.DecimalType(38, 0))
-    magnitude = F.floor((F.abs(s) * 200 + n) / (n * 2))
+    halves, parts = F.abs(s) * 200 + n, n * 2
+    magnitude = F.floor((halves - halves % parts) / parts)
     cents = F.when(s < 0, -magnitude).otherwise(magnitude)
     return F.when(n > 0, (cents.cast(T.DecimalType(38, 0)) * F.lit(Decimal("0.01"))).cast(T.DecimalType(10, 2)))
 

@@ -4,7 +4,7 @@ import decimal
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import types as T
 
@@ -20,7 +20,8 @@ decimal.getcontext().prec = 60
 
 
 @SETTINGS
-@given(st.lists(st.tuples(st.integers(-10**15, 10**15), st.integers(1, 10**6)), min_size=1, max_size=40))
+@given(st.lists(st.tuples(st.integers(-10**15, 10**15), st.integers(1, 10**10)), min_size=1, max_size=40))
+@example([(5_335_016, 1_000_003), (-5_335_016, 1_000_003), (5_334_999_999, 10**9), (0, 7)])
 def test_half_up_mean_matches_decimal_rounding(spark, pairs):
     pairs = [(s, n) for s, n in pairs if abs(Decimal(s) / n) < Decimal("99999999.995")]
     if not pairs:
