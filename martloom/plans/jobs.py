@@ -132,25 +132,25 @@ def star_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def source_wide(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The wide feed conformed to the 19 canonical columns, repeats kept."""
-    return feed_sources.conform_wide(feed_sources.read_feeds(spark, feed_dir).wide)
+    return feed_sources.conform_wide(feed_sources.read_feed_table(spark, feed_dir, "craft_market_wide"))
 
 
 def source_two_table(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Feed 2: its orders joined to its craftsman-product catalogue."""
-    feeds = feed_sources.read_feeds(spark, feed_dir)
-    return feed_sources.conform_two_table(feeds.masters_products, feeds.orders_customers)
+    tables = ("craft_market_masters_products", "craft_market_orders_customers")
+    return feed_sources.conform_two_table(*(feed_sources.read_feed_table(spark, feed_dir, t) for t in tables))
 
 
 def source_three_table(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Feed 3: its orders joined to its craftsman and customer tables."""
-    feeds = feed_sources.read_feeds(spark, feed_dir)
-    return feed_sources.conform_three_table(feeds.orders, feeds.craftsmans, feeds.customers)
+    tables = ("craft_market_orders", "craft_market_craftsmans", "craft_market_customers")
+    return feed_sources.conform_three_table(*(feed_sources.read_feed_table(spark, feed_dir, t) for t in tables))
 
 
 def source_external(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The external feed: its orders joined to its customer table."""
-    feeds = feed_sources.read_feeds(spark, feed_dir)
-    return feed_sources.conform_external(feeds.products_orders, feeds.external_customers)
+    tables = ("craft_products_orders", "external_customers")
+    return feed_sources.conform_external(*(feed_sources.read_feed_table(spark, feed_dir, t) for t in tables))
 
 
 def sources_union(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -77,10 +77,15 @@ class Feeds:
         }
 
 
+def read_feed_table(spark: SparkSession, feed_dir: str, table: str) -> DataFrame:
+    """Read the one feed table stored as ``<feed_dir>/<table>.parquet``."""
+    return read_table(spark, f"{feed_dir.rstrip('/')}/{table}.parquet", table)
+
+
 def read_feeds(spark: SparkSession, feed_dir: str) -> Feeds:
     """Read the eight feed tables stored as ``<feed_dir>/<table>.parquet``."""
     def load(table: str) -> DataFrame:
-        return read_table(spark, f"{feed_dir.rstrip('/')}/{table}.parquet", table)
+        return read_feed_table(spark, feed_dir, table)
 
     return Feeds(
         wide=load("craft_market_wide"),
