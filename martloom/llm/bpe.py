@@ -3,8 +3,9 @@
 Texts are split into words block by block: a block of documents becomes a list of its
 distinct words and, for every word of every document, that word's place in the list. The
 lists are dealt out by word, so each distinct word of the corpus is encoded once, and the
-ids return to their places in each block. Only word lists and places are shuffled, both
-compressed, and never the texts. Decoding looks every id up in the vocabulary.
+ids return to their places in each block. Only word lists and their ids are shuffled, both
+compressed; places are written once, dealt by block, and texts never. Decoding looks every
+id up in the vocabulary.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from martloom.llm.tables import saved
+from martloom.llm.tables import saved_by
 from martloom.llm.token_ids import encoded, load_tokenizer, words
 
 #: The bucket of the row that holds a block's documents; word lists have theirs from 0.
@@ -105,7 +106,7 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
     """
     tokenizer_json = Path(tokenizer_file).read_text(encoding="utf-8")
     id_type = docs.schema[id_col].dataType
-    blocks = saved(_split(docs.select(id_col, text_col), id_type, buckets), "word-blocks")
+    blocks = saved_by(_split(docs.select(id_col, text_col), id_type, buckets), "block", "word_blocks")
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, known = load_tokenizer(tokenizer_json), {}
@@ -127,39 +128,35 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
     lists = blocks.where(F.col("bucket") != DOCUMENTS).select("block", "bucket", "data")
     found = lists.repartition("bucket").mapInArrow(look_up, "block string, bucket int, sizes binary, data binary")
 
-    def put_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lengths, tokens = [], []
-        for batch in batches:
-            for _, bucket, ids, sizes, buckets_, data in zip(*batch.columns, strict=True):
-                if bucket.as_py() != DOCUMENTS:
-                    lengths.append(_numbers(sizes.as_py()))
-                    tokens.append(_numbers(data.as_py()))
-                    continue
-                order = np.argsort(_numbers(buckets_.as_py()), kind="stable")  # of the words in the lists
-                counts, starts = np.zeros((2, len(order)), dtype=np.int64)
-                counts[order] = np.concatenate([*lengths, np.zeros(0, "<u4")])
-                starts[order] = np.cumsum(counts[order]) - counts[order]
-                table = np.concatenate([*tokens, np.zeros(0, "<u4")]).astype(np.int32)
-                places = _numbers(data.as_py()).astype(np.int64) - 1
-                places[places < 0] = np.arange(len(order))
-                ends = np.cumsum(_numbers(sizes.as_py()), dtype=np.int64)
-                for first in range(0, len(ends), 500):
-                    own_ends = ends[first : first + 500]
-                    begin = ends[first - 1] if first else 0
-                    own = places[begin : own_ends[-1]]
-                    n = counts[own]
-                    after = np.concatenate([[0], np.cumsum(n)])
-                    at = np.repeat(starts[own] - after[:-1], n) + np.arange(after[-1])
-                    offsets = np.concatenate([[0], after[own_ends - begin]]).astype(np.int32)
-                    yield pa.RecordBatch.from_arrays(
-                        [ids.values.slice(first, len(own_ends)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(table[at]))], [id_col, "token_ids"]
-                    )
-                lengths, tokens = [], []
+    def put_back(block: pa.Table, found: pa.Table) -> pa.Table:
+        ids, sizes, bucket, data = (block.column(name)[0] for name in ("ids", "sizes", "buckets", "data"))
+        found = found.sort_by("bucket")
+        lengths = [_numbers(x.as_py()) for x in found.column("sizes")]
+        tokens = [_numbers(x.as_py()) for x in found.column("data")]
+        order = np.argsort(_numbers(bucket.as_py()), kind="stable")  # of the words in the lists
+        counts, starts = np.zeros((2, len(order)), dtype=np.int64)
+        counts[order] = np.concatenate([*lengths, np.zeros(0, "<u4")])
+        starts[order] = np.cumsum(counts[order]) - counts[order]
+        table = np.concatenate([*tokens, np.zeros(0, "<u4")]).astype(np.int32)
+        places = _numbers(data.as_py()).astype(np.int64) - 1
+        places[places < 0] = np.arange(len(order))
+        ends = np.cumsum(_numbers(sizes.as_py()), dtype=np.int64)
+        batches = []
+        for first in range(0, len(ends), 500):
+            own_ends = ends[first : first + 500]
+            begin = ends[first - 1] if first else 0
+            own = places[begin : own_ends[-1]]
+            n = counts[own]
+            after = np.concatenate([[0], np.cumsum(n)])
+            at = np.repeat(starts[own] - after[:-1], n) + np.arange(after[-1])
+            offsets = np.concatenate([[0], after[own_ends - begin]]).astype(np.int32)
+            batches.append(pa.RecordBatch.from_arrays(
+                [ids.values.slice(first, len(own_ends)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(table[at]))], [id_col, "token_ids"]
+            ))
+        return pa.Table.from_batches(batches)
 
     documents = blocks.where(F.col("bucket") == DOCUMENTS)
-    together = documents.unionByName(found, allowMissingColumns=True).repartition("block")
-    ordered = together.sortWithinPartitions("block", F.when(F.col("bucket") == DOCUMENTS, 2**31 - 1).otherwise(F.col("bucket")))
-    return ordered.select("block", "bucket", "ids", "sizes", "buckets", "data").mapInArrow(
+    return documents.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
         put_back, f"`{id_col}` {id_type.simpleString()}, token_ids array<int>"
     )
 

@@ -23,6 +23,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def saved_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Like saved(), but dealt by key: a later grouping or join on key reads it without a shuffle."""
+    spark, table = df.sparkSession, f"{name}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.format("parquet").bucketBy(buckets, key).option("path", f"{shared_dir(spark)}/{table}").saveAsTable(table)
+    written = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # only its entry in the catalog; the files stay
+    return written
+
+
 def ascii_lower(text: Column) -> Column:
     """text with A-Z in lower case and every other character as it is."""
     only_ascii = F.octet_length(text) == F.char_length(text)
