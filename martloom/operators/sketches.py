@@ -29,13 +29,13 @@ def approx_quantile(col: str, q, accuracy: int = QUANTILE_ACCURACY) -> Column:
     return F.percentile_approx(F.col(col), q, accuracy)
 
 
-def approx_monthly_median_days(detail: DataFrame) -> DataFrame:
-    """Approximate median days to completion per customer and month, with the exact count."""
-    rows = detail.where(F.col("diff_order_date").isNotNull())
-    return rows.groupBy("customer_id", "customer_name", "customer_email", "report_period").agg(
+def approx_monthly_median_days(orders: DataFrame) -> DataFrame:
+    """Approximate median days to completion per customer_id and month, with the exact count."""
+    rows = orders.where(F.col("diff_order_date").isNotNull())
+    return rows.groupBy("customer_id", "report_period").agg(
         F.count(F.lit(1)).alias("n_completed"),
         approx_quantile("diff_order_date", 0.5).cast("double").alias("approx_median_days"),
-    ).drop("customer_id")
+    )
 
 
 def monthly_customer_sketches(detail: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:

@@ -1,7 +1,8 @@
 """Reports over the star schema beyond the customer mart.
 
-Each function takes star-joined order rows (``order_detail``, or ``star`` where the
-price is needed) or the monthly per-customer measures, and returns one DataFrame.
+Each function takes order rows (``report_input``) or the monthly per-customer measures,
+and returns one DataFrame. Names come from a dimension after the aggregation, so raw orders
+are never shuffled on a customer or craftsman who may hold a large share of them.
 All are aggregations and windows over bounded groups: a per-month window holds one
 row per customer or craftsman active in that month, never the raw orders.
 """
@@ -30,10 +31,15 @@ CUSTOMER_KEY = ["customer_name", "customer_email"]
 CRAFTSMAN_KEY = ["craftsman_name", "craftsman_email"]
 
 
-def monthly_spend(detail: DataFrame, fee_rate: Decimal = DEFAULT_FEE_RATE) -> DataFrame:
+def named(df: DataFrame, dimension: DataFrame, id_col: str, key: list[str]) -> DataFrame:
+    """df with the dimension's natural key, in front, in place of its id."""
+    return df.join(dimension.select(id_col, *key), id_col).select(*key, *[c for c in df.columns if c != id_col])
+
+
+def monthly_spend(rows: DataFrame, customers: DataFrame, fee_rate: Decimal = DEFAULT_FEE_RATE) -> DataFrame:
     """Spend, fee, order count and half-up average price per customer and month."""
-    agg = detail.groupBy("customer_id", *CUSTOMER_KEY, "report_period").agg(*money_measures())
-    return finish_money(agg, fee_rate=fee_rate).select(
+    agg = rows.groupBy("customer_id", "report_period").agg(*money_measures())
+    return named(finish_money(agg, fee_rate=fee_rate), customers, "customer_id", CUSTOMER_KEY).select(
         *CUSTOMER_KEY,
         "report_period",
         "customer_paid_money",
@@ -43,52 +49,47 @@ def monthly_spend(detail: DataFrame, fee_rate: Decimal = DEFAULT_FEE_RATE) -> Da
     )
 
 
-def monthly_median_days(detail: DataFrame) -> DataFrame:
+def monthly_median_days(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """Exact interpolated median days to completion per customer and month."""
-    return detail.groupBy("customer_id", *CUSTOMER_KEY, "report_period").agg(median_measure()).drop("customer_id")
+    return named(rows.groupBy("customer_id", "report_period").agg(median_measure()), customers, "customer_id", CUSTOMER_KEY)
 
 
-def monthly_status_counts(detail: DataFrame) -> DataFrame:
+def monthly_status_counts(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders per customer and month in each status, matched exactly."""
-    return detail.groupBy("customer_id", *CUSTOMER_KEY, "report_period").agg(*status_measures()).drop("customer_id")
+    return named(rows.groupBy("customer_id", "report_period").agg(*status_measures()), customers, "customer_id", CUSTOMER_KEY)
 
 
-def top_category(detail: DataFrame) -> DataFrame:
+def top_category(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """Each customer's most frequent category over all months, with its count."""
-    best = favourite(detail, ["customer_id"], "product_type", "top_product_category")
-    names = detail.select("customer_id", *CUSTOMER_KEY).distinct()
-    return best.join(names, "customer_id").select(*CUSTOMER_KEY, "top_product_category", "n_orders")
+    best = favourite(rows, ["customer_id"], "product_type", "top_product_category")
+    return named(best, customers, "customer_id", CUSTOMER_KEY)
 
 
-def top_category_monthly(detail: DataFrame) -> DataFrame:
+def top_category_monthly(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """Each customer's most frequent category within each month, with its count."""
-    best = favourite(detail, ["customer_id", "report_period"], "product_type", "top_product_category")
-    names = detail.select("customer_id", *CUSTOMER_KEY).distinct()
-    return best.join(names, "customer_id").select(*CUSTOMER_KEY, "report_period", "top_product_category", "n_orders")
+    best = favourite(rows, ["customer_id", "report_period"], "product_type", "top_product_category")
+    return named(best, customers, "customer_id", CUSTOMER_KEY)
 
 
-def top_craftsman(detail: DataFrame) -> DataFrame:
+def top_craftsman(rows: DataFrame, customers: DataFrame, craftsmen: DataFrame) -> DataFrame:
     """Each customer's most used craftsman over all months, with the craftsman's key."""
-    best = favourite(detail, ["customer_id"], "craftsman_id", "top_craftsman_id")
-    customers = detail.select("customer_id", *CUSTOMER_KEY).distinct()
-    craftsmen = detail.select(F.col("craftsman_id").alias("top_craftsman_id"), *CRAFTSMAN_KEY).distinct()
-    return (
-        best.join(customers, "customer_id")
-        .join(craftsmen, "top_craftsman_id")
-        .select(*CUSTOMER_KEY, "top_craftsman_id", *CRAFTSMAN_KEY, "n_orders")
+    best = favourite(rows, ["customer_id"], "craftsman_id", "craftsman_id")
+    keys = craftsmen.select("craftsman_id", *CRAFTSMAN_KEY)
+    return named(best, customers, "customer_id", CUSTOMER_KEY).join(keys, "craftsman_id").select(
+        *CUSTOMER_KEY, F.col("craftsman_id").alias("top_craftsman_id"), *CRAFTSMAN_KEY, "n_orders"
     )
 
 
-def craftsman_monthly_report(detail: DataFrame, fee_rate: Decimal = DEFAULT_FEE_RATE) -> DataFrame:
+def craftsman_monthly_report(rows: DataFrame, craftsmen: DataFrame, fee_rate: Decimal = DEFAULT_FEE_RATE) -> DataFrame:
     """The report's money, count, median and status measures per craftsman and month."""
-    agg = detail.groupBy("craftsman_id", *CRAFTSMAN_KEY, "report_period").agg(
+    agg = rows.groupBy("craftsman_id", "report_period").agg(
         *money_measures(paid_name="sold_money"),
         median_measure(),
         count_status("order_status", STATUS_DONE).alias("count_order_done"),
         F.count_if(F.col("order_status") != F.lit(STATUS_DONE)).alias("count_order_not_done"),
         F.count_distinct("customer_id").alias("n_customers"),
     )
-    return finish_money(agg, paid_name="sold_money", fee_rate=fee_rate).select(
+    return named(finish_money(agg, paid_name="sold_money", fee_rate=fee_rate), craftsmen, "craftsman_id", CRAFTSMAN_KEY).select(
         *CRAFTSMAN_KEY,
         "report_period",
         "sold_money",
@@ -102,9 +103,9 @@ def craftsman_monthly_report(detail: DataFrame, fee_rate: Decimal = DEFAULT_FEE_
     )
 
 
-def category_monthly_revenue(detail: DataFrame, fee_rate: Decimal = DEFAULT_FEE_RATE) -> DataFrame:
+def category_monthly_revenue(rows: DataFrame, fee_rate: Decimal = DEFAULT_FEE_RATE) -> DataFrame:
     """Revenue, fee, orders and distinct customers per exact category and month."""
-    agg = detail.groupBy("product_type", "report_period").agg(
+    agg = rows.groupBy("product_type", "report_period").agg(
         F.sum("product_price").alias("revenue"),
         F.count(F.lit(1)).alias("count_order"),
         F.count_distinct("customer_id").alias("n_customers"),
@@ -119,13 +120,13 @@ def category_monthly_revenue(detail: DataFrame, fee_rate: Decimal = DEFAULT_FEE_
     )
 
 
-def platform_monthly_totals(detail: DataFrame, fee_rate: Decimal = DEFAULT_FEE_RATE) -> DataFrame:
+def platform_monthly_totals(rows: DataFrame, fee_rate: Decimal = DEFAULT_FEE_RATE) -> DataFrame:
     """Totals per month plus a grand-total row whose report_period is NULL.
 
     ``rollup`` computes both levels in one aggregation; distinct customers in the
     total row are counted over all months, not summed.
     """
-    agg = detail.rollup("report_period").agg(
+    agg = rows.rollup("report_period").agg(
         F.sum("product_price").alias("spend"),
         F.count(F.lit(1)).alias("count_order"),
         F.count_distinct("customer_id").alias("n_customers"),
@@ -142,27 +143,28 @@ def platform_monthly_totals(detail: DataFrame, fee_rate: Decimal = DEFAULT_FEE_R
     )
 
 
-def customer_lifetime_summary(detail: DataFrame) -> DataFrame:
+def customer_lifetime_summary(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per customer: lifetime spend and orders, first and last month, active months."""
-    return detail.groupBy("customer_id", *CUSTOMER_KEY).agg(
+    summary = rows.groupBy("customer_id").agg(
         F.sum("product_price").cast(T.LongType()).alias("lifetime_spend"),
         F.count(F.lit(1)).alias("lifetime_orders"),
         F.min("report_period").alias("first_period"),
         F.max("report_period").alias("last_period"),
         F.count_distinct("report_period").alias("active_months"),
-    ).drop("customer_id")
+    )
+    return named(summary, customers, "customer_id", CUSTOMER_KEY)
 
 
-def _customer_months(detail: DataFrame) -> DataFrame:
+def _customer_months(rows: DataFrame) -> DataFrame:
     """Distinct (customer, month) pairs with the customer's first month."""
-    months = detail.select("customer_id", "report_period").distinct()
+    months = rows.select("customer_id", "report_period").distinct()
     first = months.groupBy("customer_id").agg(F.min("report_period").alias("first_period"))
     return months.join(first, "customer_id")
 
 
-def customer_cohort_retention(detail: DataFrame) -> DataFrame:
+def customer_cohort_retention(rows: DataFrame) -> DataFrame:
     """Of the customers first active in month M, how many are active in each later month."""
-    cm = _customer_months(detail)
+    cm = _customer_months(rows)
     sizes = cm.select("customer_id", "first_period").distinct().groupBy("first_period").agg(
         F.count(F.lit(1)).alias("cohort_size")
     )
@@ -176,9 +178,9 @@ def customer_cohort_retention(detail: DataFrame) -> DataFrame:
     )
 
 
-def monthly_new_vs_returning(detail: DataFrame) -> DataFrame:
+def monthly_new_vs_returning(rows: DataFrame) -> DataFrame:
     """Active customers per month split into first-time and returning."""
-    cm = _customer_months(detail)
+    cm = _customer_months(rows)
     return cm.groupBy("report_period").agg(
         F.count_if(F.col("report_period") == F.col("first_period")).alias("n_new"),
         F.count_if(F.col("report_period") > F.col("first_period")).alias("n_returning"),
@@ -209,9 +211,9 @@ def craftsman_top_ten_monthly(craftsman_report: DataFrame, k: int = 10) -> DataF
     )
 
 
-def open_orders_by_month(detail: DataFrame) -> DataFrame:
+def open_orders_by_month(rows: DataFrame) -> DataFrame:
     """Unfinished orders per creation month: counts and value."""
-    open_rows = detail.where(F.col("order_status").isin(list(OPEN_STATUSES)))
+    open_rows = rows.where(F.col("order_status").isin(list(OPEN_STATUSES)))
     return open_rows.groupBy("report_period").agg(
         F.count(F.lit(1)).alias("n_open"),
         count_status("order_status", STATUS_DELIVERY).alias("n_delivery"),
@@ -230,23 +232,24 @@ def monthly_spend_change(spend: DataFrame) -> DataFrame:
     )
 
 
-def completion_days_by_category(detail: DataFrame) -> DataFrame:
+def completion_days_by_category(rows: DataFrame) -> DataFrame:
     """Median days to completion per exact category and month."""
-    return detail.groupBy("product_type", "report_period").agg(
+    return rows.groupBy("product_type", "report_period").agg(
         F.count("diff_order_date").alias("n_completed"),
         median_days("diff_order_date").alias("median_days"),
     )
 
 
-def craftsman_repeat_customers(detail: DataFrame) -> DataFrame:
+def craftsman_repeat_customers(rows: DataFrame, craftsmen: DataFrame) -> DataFrame:
     """Per craftsman: distinct customers, and those who came back in another month."""
-    pairs = detail.groupBy("craftsman_id", *CRAFTSMAN_KEY, "customer_id").agg(
+    pairs = rows.groupBy("craftsman_id", "customer_id").agg(
         F.count_distinct("report_period").alias("_months")
     )
-    return pairs.groupBy("craftsman_id", *CRAFTSMAN_KEY).agg(
+    counts = pairs.groupBy("craftsman_id").agg(
         F.count(F.lit(1)).alias("n_customers"),
         F.count_if(F.col("_months") >= 2).alias("n_repeat_customers"),
-    ).drop("craftsman_id")
+    )
+    return named(counts, craftsmen, "craftsman_id", CRAFTSMAN_KEY)
 
 
 def product_price_versions(d_product: DataFrame, f_order: DataFrame) -> DataFrame:
@@ -272,9 +275,9 @@ def product_price_versions(d_product: DataFrame, f_order: DataFrame) -> DataFram
     )
 
 
-def report_totals_reconciliation(detail: DataFrame, mart: DataFrame) -> DataFrame:
+def report_totals_reconciliation(rows: DataFrame, mart: DataFrame) -> DataFrame:
     """Per month: fact order count and spend against the mart's sums; equal when correct."""
-    fact = detail.groupBy("report_period").agg(
+    fact = rows.groupBy("report_period").agg(
         F.count(F.lit(1)).alias("fact_orders"), F.sum("product_price").cast("bigint").alias("fact_spend")
     )
     m = mart.groupBy("report_period").agg(

@@ -11,7 +11,6 @@ unchanged; reports read a published state, exactly as they would in production.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 from dataclasses import dataclass
 from decimal import Decimal
@@ -25,8 +24,8 @@ from martloom.operators.constraints import constraint_violations as check_constr
 from martloom.operators.ids import shared_dir
 from martloom.plans import analytics, audits
 from martloom.plans.model import backlog_forecast
-from martloom.plans.refresh import LOAD_SUCCESS, RefreshResult, plan_refresh, refresh_report
-from martloom.plans.report import SCOPE_CUSTOMER, SCOPE_MONTH, build_report, order_detail as star_detail, star
+from martloom.plans.refresh import RefreshResult, plan_refresh, refresh_report
+from martloom.plans.report import SCOPE_CUSTOMER, SCOPE_MONTH, build_report, order_detail as star_detail, report_input, star
 from martloom.plans.warehouse import LoadResult, fact_with_natural_keys, key_orders, load_warehouse
 from martloom.schemas import FEED_TABLES, MART, MART_KEY, MART_NOT_NULL
 from martloom.sources import feeds as feed_sources
@@ -92,18 +91,16 @@ def run_monthly_report(
 _LOADED: dict[tuple, LoadResult] = {}
 
 
-def _feed_signature(feed_dir: str) -> tuple | None:
-    if "://" in feed_dir and not feed_dir.startswith("file:"):
-        return None
-    base = feed_dir.removeprefix("file:")
-    sig = []
-    for table in FEED_TABLES:
-        path = os.path.join(base, f"{table}.parquet")
-        if not os.path.exists(path):
-            return None
-        st = os.stat(path)
-        sig.append((table, st.st_size, st.st_mtime_ns))
-    return tuple(sig)
+def _feed_signature(spark: SparkSession, feed_dir: str) -> tuple:
+    """Number, total size, latest change and a checksum of the feed files, in any storage Spark reads."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [f"{feed_dir.rstrip('/')}/{table}.parquet" for table in FEED_TABLES]
+    )
+    return tuple(
+        files.agg(
+            F.count(F.lit(1)), F.sum("length"), F.max("modificationTime"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        ).first()
+    )
 
 
 def loaded_warehouse(spark: SparkSession, feed_dir: str) -> LoadResult:
@@ -111,15 +108,11 @@ def loaded_warehouse(spark: SparkSession, feed_dir: str) -> LoadResult:
 
     The load is reused while the feed files are unchanged within this process.
     """
-    sig = _feed_signature(feed_dir)
-    key = (id(spark), spark.sparkContext.applicationId, os.path.abspath(feed_dir) if sig else feed_dir, sig)
-    if sig is not None and key in _LOADED:
-        return _LOADED[key]
-    store = WarehouseStore(spark, scratch_root(spark, "warehouse"))
-    result = load_warehouse(store, feed_sources.read_feeds(spark, feed_dir), _now())
-    if sig is not None:
-        _LOADED[key] = result
-    return result
+    key = (id(spark), spark.sparkContext.applicationId, feed_dir, _feed_signature(spark, feed_dir))
+    if key not in _LOADED:
+        store = WarehouseStore(spark, scratch_root(spark, "warehouse"))
+        _LOADED[key] = load_warehouse(store, feed_sources.read_feeds(spark, feed_dir), _now())
+    return _LOADED[key]
 
 
 def star_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -198,34 +191,33 @@ def customer_report_monthly_category(spark: SparkSession, feed_dir: str) -> Data
 
 
 def monthly_spend(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.monthly_spend(star_rows(spark, feed_dir))
+    s = loaded_warehouse(spark, feed_dir).state
+    return analytics.monthly_spend(report_input(s), s.d_customer)
 
 
 def monthly_median_days(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.monthly_median_days(star_rows(spark, feed_dir))
+    s = loaded_warehouse(spark, feed_dir).state
+    return analytics.monthly_median_days(report_input(s), s.d_customer)
 
 
 def monthly_status_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.monthly_status_counts(star_rows(spark, feed_dir))
+    s = loaded_warehouse(spark, feed_dir).state
+    return analytics.monthly_status_counts(report_input(s), s.d_customer)
 
 
 def top_category(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.top_category(star_rows(spark, feed_dir))
+    s = loaded_warehouse(spark, feed_dir).state
+    return analytics.top_category(report_input(s), s.d_customer)
 
 
 def top_category_monthly(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.top_category_monthly(star_rows(spark, feed_dir))
+    s = loaded_warehouse(spark, feed_dir).state
+    return analytics.top_category_monthly(report_input(s), s.d_customer)
 
 
 def top_craftsman(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.top_craftsman(star_rows(spark, feed_dir))
-
-
-def mart_first_load(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The mart a first refresh writes over the loaded warehouse."""
-    load = loaded_warehouse(spark, feed_dir)
-    store = MartStore(spark, scratch_root(spark, "mart"))
-    return refresh_report(load.state, store).mart
+    s = loaded_warehouse(spark, feed_dir).state
+    return analytics.top_craftsman(report_input(s), s.d_customer, s.d_craftsman)
 
 
 def constraint_violations(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -241,58 +233,64 @@ def report_totals_reconciliation(spark: SparkSession, feed_dir: str) -> DataFram
     load = loaded_warehouse(spark, feed_dir)
     store = MartStore(spark, scratch_root(spark, "mart"))
     mart = refresh_report(load.state, store).mart
-    return analytics.report_totals_reconciliation(star(load.state), mart)
+    return analytics.report_totals_reconciliation(report_input(load.state), mart)
 
 
 # Other reports ---------------------------------------------------------------------
 
 
 def craftsman_monthly_report(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.craftsman_monthly_report(star_rows(spark, feed_dir))
+    s = loaded_warehouse(spark, feed_dir).state
+    return analytics.craftsman_monthly_report(report_input(s), s.d_craftsman)
 
 
 def category_monthly_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.category_monthly_revenue(star_rows(spark, feed_dir))
+    return analytics.category_monthly_revenue(report_input(loaded_warehouse(spark, feed_dir).state))
 
 
 def platform_monthly_totals(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.platform_monthly_totals(star_rows(spark, feed_dir))
+    return analytics.platform_monthly_totals(report_input(loaded_warehouse(spark, feed_dir).state))
 
 
 def customer_lifetime_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.customer_lifetime_summary(star_rows(spark, feed_dir))
+    s = loaded_warehouse(spark, feed_dir).state
+    return analytics.customer_lifetime_summary(report_input(s), s.d_customer)
 
 
 def customer_cohort_retention(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.customer_cohort_retention(star_rows(spark, feed_dir))
+    return analytics.customer_cohort_retention(report_input(loaded_warehouse(spark, feed_dir).state))
 
 
 def monthly_new_vs_returning(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.monthly_new_vs_returning(star_rows(spark, feed_dir))
+    return analytics.monthly_new_vs_returning(report_input(loaded_warehouse(spark, feed_dir).state))
 
 
 def top_customers_per_month(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.top_customers_per_month(analytics.monthly_spend(star_rows(spark, feed_dir)))
+    s = loaded_warehouse(spark, feed_dir).state
+    return analytics.top_customers_per_month(analytics.monthly_spend(report_input(s), s.d_customer))
 
 
 def craftsman_top_ten_monthly(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.craftsman_top_ten_monthly(analytics.craftsman_monthly_report(star_rows(spark, feed_dir)))
+    s = loaded_warehouse(spark, feed_dir).state
+    return analytics.craftsman_top_ten_monthly(analytics.craftsman_monthly_report(report_input(s), s.d_craftsman))
 
 
 def open_orders_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.open_orders_by_month(star_rows(spark, feed_dir))
+    return analytics.open_orders_by_month(report_input(loaded_warehouse(spark, feed_dir).state))
 
 
 def monthly_spend_change(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.monthly_spend_change(analytics.monthly_spend(star_rows(spark, feed_dir)))
+    s = loaded_warehouse(spark, feed_dir).state
+    return analytics.monthly_spend_change(analytics.monthly_spend(report_input(s), s.d_customer))
 
 
 def completion_days_by_category(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.completion_days_by_category(star_rows(spark, feed_dir))
+    return analytics.completion_days_by_category(report_input(loaded_warehouse(spark, feed_dir).state))
 
 
 def craftsman_repeat_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return analytics.craftsman_repeat_customers(star_rows(spark, feed_dir))
+    s = loaded_warehouse(spark, feed_dir).state
+    return analytics.craftsman_repeat_customers(report_input(s), s.d_craftsman)
 
 
 # Feed and warehouse audits ---------------------------------------------------------
@@ -327,11 +325,6 @@ def duplicate_person_candidates(spark: SparkSession, feed_dir: str) -> DataFrame
     return audits.duplicate_person_candidates(s.d_customer, s.d_craftsman)
 
 
-def load_status(spark: SparkSession) -> DataFrame:
-    return spark.range(1).select(F.lit(LOAD_SUCCESS).alias("load_status"))
-
-
-
 # Streaming -------------------------------------------------------------------------
 
 
@@ -375,19 +368,21 @@ def streaming_monthly_status_counts(spark: SparkSession, feed_dir: str) -> DataF
 
 
 def approx_monthly_median_days(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return sketches.approx_monthly_median_days(star_rows(spark, feed_dir))
+    s = loaded_warehouse(spark, feed_dir).state
+    return analytics.named(sketches.approx_monthly_median_days(report_input(s)), s.d_customer, "customer_id", analytics.CUSTOMER_KEY)
 
 
 def approx_distinct_customers_per_month(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return sketches.approx_distinct_customers_per_month(star_rows(spark, feed_dir))
+    return sketches.approx_distinct_customers_per_month(report_input(loaded_warehouse(spark, feed_dir).state))
 
 
 def approx_top_categories(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return sketches.approx_top_categories(star_rows(spark, feed_dir))
+    return sketches.approx_top_categories(report_input(loaded_warehouse(spark, feed_dir).state))
 
 
 def approx_customer_spend_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return sketches.approx_customer_spend_quantiles(analytics.monthly_spend(star_rows(spark, feed_dir)))
+    s = loaded_warehouse(spark, feed_dir).state
+    return sketches.approx_customer_spend_quantiles(analytics.monthly_spend(report_input(s), s.d_customer))
 
 
 def customer_identity_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:

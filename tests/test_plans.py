@@ -6,7 +6,7 @@ import pytest
 
 from martloom.plans import analytics, jobs
 from martloom.plans.refresh import touched_customers
-from martloom.plans.report import build_report
+from martloom.plans.report import build_report, report_input
 
 
 def plan_text(df, capsys, mode="formatted") -> str:
@@ -35,6 +35,25 @@ def test_report_scans_read_only_needed_columns(loaded, capsys):
 
 
 def test_top_ten_windows_limit_before_the_shuffle(loaded, capsys):
-    spend = analytics.monthly_spend(jobs.star(loaded.state))
+    spend = analytics.monthly_spend(report_input(loaded.state), loaded.state.d_customer)
     plan = plan_text(analytics.top_customers_per_month(spend), capsys)
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_raw_orders_are_never_joined_on_the_customer(loaded, capsys):
+    """A customer with a third of all orders must be reduced before a join gathers their rows."""
+    rows, customers, craftsmen = report_input(loaded.state), loaded.state.d_customer, loaded.state.d_craftsman
+    reports = [
+        analytics.monthly_spend(rows, customers), analytics.monthly_median_days(rows, customers),
+        analytics.monthly_status_counts(rows, customers), analytics.top_category(rows, customers),
+        analytics.top_category_monthly(rows, customers), analytics.top_craftsman(rows, customers, craftsmen),
+        analytics.customer_lifetime_summary(rows, customers), analytics.customer_cohort_retention(rows),
+        analytics.monthly_new_vs_returning(rows), analytics.category_monthly_revenue(rows),
+        analytics.craftsman_monthly_report(rows, craftsmen), analytics.craftsman_repeat_customers(rows, craftsmen),
+    ]
+    for report in reports:
+        lines = plan_text(report, capsys, "simple").splitlines()
+        for at, line in enumerate(lines):
+            if "Join" in line and "[customer_id#" in line:
+                below = [x for x in lines[at + 1 :] if len(x) - len(x.lstrip(" :+-")) > len(line) - len(line.lstrip(" :+-"))]
+                assert any("HashAggregate" in x or "ObjectHashAggregate" in x or "SortAggregate" in x for x in below), line

@@ -19,13 +19,11 @@ def test_approx_median_within_rank_error(detail):
     exact = defaultdict(list)
     for r in detail.where(F.col("diff_order_date").isNotNull()).select("customer_id", "report_period", "diff_order_date").collect():
         exact[(r.customer_id, r.report_period)].append(r.diff_order_date)
-    got = sketches.approx_monthly_median_days(detail.withColumn("k", F.col("customer_id")))
-    rows = detail.select("customer_id", "customer_name", "customer_email").distinct()
-    names = {(r.customer_name, r.customer_email): r.customer_id for r in rows.collect()}
+    got = sketches.approx_monthly_median_days(detail)
     result = got.collect()
     assert len(result) == len(exact)
     for r in result:
-        values = sorted(exact[(names[(r.customer_name, r.customer_email)], r.report_period)])
+        values = sorted(exact[(r.customer_id, r.report_period)])
         n = len(values)
         assert r.n_completed == n
         v = r.approx_median_days
@@ -68,7 +66,7 @@ def test_heavy_hitter_categories(detail):
 
 
 def test_spend_quantiles_within_rank_error(detail):
-    spend = analytics.monthly_spend(detail)
+    spend = analytics.monthly_spend(detail.drop("customer_name", "customer_email"), detail.select("customer_id", "customer_name", "customer_email").distinct())
     values = defaultdict(list)
     for r in spend.select("report_period", "customer_paid_money").collect():
         values[r.report_period].append(r.customer_paid_money)
