@@ -111,7 +111,10 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows report theirs each. At most sample_rows documents, chosen by a hash of their id,
     teach what other paragraphs look like; lines that name a licence are left out of them.
     """
-    sample = docs.where(F.col(text_col).isNotNull()).select(id_col, text_col).orderBy(F.xxhash64(id_col), id_col).limit(sample_rows)
+    # About twice the rows wanted have a hash this low; without the bound every task would send its own lowest ones.
+    highest = min(2**63 - 1, -(2**63) + 2**64 * 2 * sample_rows // max(1, docs.count()))
+    low = docs.where(F.col(text_col).isNotNull() & (F.xxhash64(id_col) <= highest)).select(id_col, text_col)
+    sample = low.orderBy(F.xxhash64(id_col), id_col).limit(sample_rows)
     lines = [line for row in sample.collect() for line in row[1].split("\n")[:20] if not re.search("licen[sc]|rights|permi", line.lower())]
     model = train(lines[: 4 * sample_rows])
     kind = docs.schema[id_col].dataType.simpleString()
