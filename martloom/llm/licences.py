@@ -1,18 +1,23 @@
-"""Licence notices in documents, found by a trained paragraph classifier.
+"""Licence notices in documents, found by a trained classifier of text stretches.
 
-A sparse logistic regression over word n-grams gives each paragraph (a line of text) the
-probability of every licence family and of being no notice at all. It is trained on the
-notices below, cut and embedded in made-up surroundings, against paragraphs of a bounded
-sample of documents. A prediction counts only when a template of its family confirms it.
+A text is read paragraph by paragraph, up to a line without letters or digits, so that
+wrapped notices and comment signs don't matter. Wherever word pairs of a template gather,
+a sparse logistic regression over word n-grams gives that stretch the probability of every
+licence family and of being no notice at all. Every family that is likelier than no notice
+and that its template confirms is reported, at each place. The model is trained on the
+notices below, cut and embedded in made-up surroundings, against lines of a bounded sample
+of documents.
 """
 
 from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,26 +26,97 @@ from pyspark.sql import functions as F
 
 from martloom.llm.linear import fit_softmax, fit_temperature, softmax, with_bias
 
-#: Usual wordings of licence notices, by SPDX identifier or family.
-TEMPLATES = {
-    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3."],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "You may not use this file except in compliance with the License."],
-    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted.", "Released under the BSD License."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related rights.", "Released under CC0 1.0."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "LGPL": ["This library is licensed under the GNU Lesser General Public License."],
-    "MIT": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0."],
+#: What licences are called in a notice, by SPDX identifier or family. GPL is the one without a version.
+NAMES = {
+    "AGPL-3.0": ["the GNU Affero General Public License, version 3", "the GNU Affero General Public License", "the AGPLv3"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
+    "BSD": ["the BSD License", "a BSD-style license", "the 3-Clause BSD License", "the BSD 2-Clause License"],
+    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0", "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
+    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
+    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC0-1.0": ["CC0 1.0"],
+    "GPL": ["the GNU General Public License", "the GPL"],
+    "GPL-2.0": ["the GNU General Public License, version 2", "the GPLv2"],
+    "GPL-3.0": ["the GNU General Public License, version 3", "the GPLv3"],
+    "LGPL": ["the LGPL", "the GNU Lesser General Public License", "the GNU Lesser General Public License, version 2.1", "the GNU Lesser General Public License, version 3"],
+    "MIT": ["the MIT License"],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0"],
+}
+FRAMES = ["Licensed under {}.", "This work is licensed under {}.", "Released under {}.", "Distributed under {}."]
+GNU_HEADER = (
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+    "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+GNU_ONLY = [
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version {} as published by the Free Software Foundation.",
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; version {} of the License.",
+]
+CC_TEXT = "You accept and agree to be bound by the terms and conditions of this Creative Commons {} 4.0 International Public License."
+#: The standard file headers, and the titles or grants of the licence texts.
+TEXTS = {
+    "AGPL-3.0": [GNU_HEADER.format("program", "Affero General Public License", "3"), "GNU Affero General Public License Version 3, 19 November 2007"],
+    "Apache-2.0": [
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+        "You may not use this file except in compliance with the License.", "Apache License Version 2.0, January 2004",
+    ],
+    "BSD": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted.",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+    ],
+    "CC-BY-4.0": [CC_TEXT.format("Attribution")],
+    "CC-BY-NC-4.0": [CC_TEXT.format("Attribution-NonCommercial")],
+    "CC-BY-NC-ND-4.0": [CC_TEXT.format("Attribution-NonCommercial-NoDerivatives")],
+    "CC-BY-NC-SA-4.0": [CC_TEXT.format("Attribution-NonCommercial-ShareAlike")],
+    "CC-BY-ND-4.0": [CC_TEXT.format("Attribution-NoDerivatives")],
+    "CC-BY-SA-4.0": [CC_TEXT.format("Attribution-ShareAlike")],
+    "CC0-1.0": [
+        "To the extent possible under law, the author has waived all copyright and related rights.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "The person who associated a work with this deed has dedicated the work to the public domain.",
+    ],
+    "GPL": ["This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation."],
+    "GPL-2.0": [GNU_HEADER.format("program", "General Public License", "2"), *(t.format("2") for t in GNU_ONLY), "GNU General Public License Version 2, June 1991"],
+    "GPL-3.0": [GNU_HEADER.format("program", "General Public License", "3"), *(t.format("3") for t in GNU_ONLY), "GNU General Public License Version 3, 29 June 2007"],
+    "LGPL": [
+        "This library is licensed under the GNU Lesser General Public License.",
+        *(
+            GNU_HEADER.format(thing, f"{name} General Public License", version)
+            for thing in ("library", "program") for name, version in (("Lesser", "2.1"), ("Lesser", "3"), ("Library", "2"))
+        ),
+        "GNU Lesser General Public License Version 2.1, February 1999", "GNU Lesser General Public License Version 3, 29 June 2007",
+    ],
+    "MIT": [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction.',
+    ],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0.",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ],
     "proprietary": ["All rights reserved."],
 }
+#: Wordings of licence notices by family.
+TEMPLATES = {f: [frame.format(name) for name in NAMES.get(f, []) for frame in FRAMES] + TEXTS.get(f, []) for f in sorted({*NAMES, *TEXTS})}
 UNKNOWN = "unknown"
-WORD = re.compile(r"[a-z0-9]+")
-#: The share of a template's words that must stand in the paragraph in order.
+WORD = re.compile(r"[A-Za-z0-9]+")
+#: Lines without a letter or digit between two paragraphs.
+BREAK = re.compile(r"\n[\W_]*\n")
+#: The share of a template's words that must stand in the text in order.
 LEAST_SIMILARITY = 0.8
+#: Other words that may stand between those of a template.
+MOST_BETWEEN = 2
+#: What a licence's name has more than that of its relatives; a template without the word doesn't confirm a text with it.
+RELATIVES = {"affero", "lesser", "nc", "nd", "sa", "noncommercial", "noderivatives", "sharealike"}
+#: Words that must not be missing from a text, like numbers.
+TELLING = RELATIVES | {"agplv3", "apache", "bsd", "cc", "cc0", "gnu", "gpl", "gplv2", "gplv3", "lgpl", "mit", "mozilla", "mpl"}
+
+
+def split_words(text: str) -> list[str]:
+    return [w.lower() for w in WORD.findall(text)]
 
 
 def grams(words: list[str]) -> set[str]:
@@ -48,13 +124,57 @@ def grams(words: list[str]) -> set[str]:
     return {" ".join(words[i : i + n]) for n in (2, 3) for i in range(len(words) - n + 1)}
 
 
-def similarity(template: list[str], words: list[str]) -> float:
-    """The share of the template's words found in order in the best-matching stretch of words."""
-    blocks = SequenceMatcher(None, template, words, autojunk=False).get_matching_blocks()
-    first = max(blocks, key=lambda b: b.size)
-    start = max(0, first.b - first.a)
-    near = words[start : start + len(template) + 2]
-    return sum(b.size for b in SequenceMatcher(None, template, near, autojunk=False).get_matching_blocks()) / len(template)
+class Template:
+    def __init__(self, family: str, text: str):
+        self.family, self.words = family, split_words(text)
+        self.all = set(self.words)
+        self.telling = {i for i, w in enumerate(self.words) if w in TELLING or w.isdigit()}
+        self.missing = int(len(self.words) * (1 - LEAST_SIMILARITY) + 1e-9)
+        #: A missing word breaks two pairs, one in between breaks one.
+        self.least_pairs = max(1, len(self.words) - 1 - 2 * self.missing - MOST_BETWEEN)
+
+    def places(self, words: list[str], pairs: list[tuple[int, int]]) -> Iterator[tuple[float, list[int]]]:
+        """(similarity, places of the template's words) wherever it stands in words.
+
+        pairs has (shift, place in the template) of every word pair that both have; those
+        of one notice are shifted nearly alike.
+        """
+        pairs.sort()
+        width, first, last, behind = self.missing + MOST_BETWEEN, 0, 0, -1
+        while first < len(pairs):
+            shift = pairs[first][0]
+            last = max(last, first)
+            while last < len(pairs) and pairs[last][0] <= shift + width:
+                last += 1
+            found = None
+            if last - first >= self.least_pairs and len({j for _, j in pairs[first:last]}) >= self.least_pairs:
+                found = self.match(words, max(shift, behind + 1, 0), pairs[last - 1][0] + len(self.words) + MOST_BETWEEN)
+            if found:
+                yield found
+                behind = found[1][-1]
+            first += 1
+            while first < len(pairs) and (pairs[first][0] == shift or pairs[first][0] + pairs[first][1] <= behind):
+                first += 1
+
+    def match(self, words: list[str], start: int, end: int) -> tuple[float, list[int]] | None:
+        near = words[start:end]
+        if len(self.all.intersection(near)) < len(self.all) - self.missing:
+            return None
+        blocks = [b for b in SequenceMatcher(None, self.words, near, autojunk=False).get_matching_blocks() if b.size]
+        least = LEAST_SIMILARITY * len(self.words) - 1e-9
+        size = sum(b.size for b in blocks)
+        for end_, beside in ((0, 1), (-1, -2)):  # words that stand apart belong to the text around the notice
+            while len(blocks) > 1 and size - blocks[end_].size >= least:
+                a, b = sorted((blocks[end_], blocks[beside]))
+                if b.b - a.b - a.size < blocks[end_].size:
+                    break
+                size -= blocks.pop(end_).size
+        at = [start + b.b + i for b in blocks for i in range(b.size)]
+        if size < least or at[-1] - at[0] + 1 - size > self.missing + MOST_BETWEEN:
+            return None
+        if self.telling - {b.a + i for b in blocks for i in range(b.size)} or (RELATIVES - self.all).intersection(words[at[0] : at[-1] + 1]):
+            return None
+        return size / len(self.words), at
 
 
 @dataclass
@@ -64,29 +184,72 @@ class LicenceModel:
     weights: np.ndarray
     temperature: float
 
+    @cached_property
+    def templates(self) -> list[Template]:
+        return [Template(f, t) for f, all_ in TEMPLATES.items() for t in all_]
+
+    @cached_property
+    def pairs(self) -> dict[tuple[str, str], list[tuple[int, int]]]:
+        """(template, place in it) by word pair."""
+        found = defaultdict(list)
+        for k, template in enumerate(self.templates):
+            for j, pair in enumerate(zip(template.words, template.words[1:], strict=False)):
+                found[pair].append((k, j))
+        return dict(found)
+
+    def chances(self, words: list[str]) -> np.ndarray:
+        known = [self.columns[g] for g in grams(words) if g in self.columns]
+        return softmax((self.weights[known].sum(axis=0) + self.weights[-1])[None, :] * self.temperature)[0]
+
+    def notices(self, words: list[str]) -> list[tuple[int, int, str, float, float]]:
+        """(first word, last word, family, probability, similarity) of every notice in a paragraph."""
+        shared = defaultdict(list)
+        for i, pair in enumerate(zip(words, words[1:], strict=False)):
+            if pair in self.pairs:
+                for k, j in self.pairs[pair]:
+                    shared[k].append((i - j, j))
+        found = []
+        for k, pairs in shared.items():
+            template = self.templates[k]
+            if len(pairs) >= template.least_pairs:
+                for alike, at in template.places(words, pairs):
+                    chances = self.chances(words[at[0] : at[-1] + 1])
+                    chance = chances[self.families.index(template.family)]
+                    if chance > chances[self.families.index(UNKNOWN)]:
+                        found.append((len(at) - (len(template.words) - len(at)) / 2, alike, float(chance), template.family, at))
+        taken, kept = defaultdict(set), []
+        for _, alike, chance, family, at in sorted(found, key=lambda x: (-x[0], -x[1], -x[2], x[3], x[4])):
+            # a shorter wording of the same notice, or of a relative, names the licence by the same words
+            name = {i for i in at if words[i] in TELLING or words[i].isdigit()} or set(at)
+            if any(family in taken[i] for i in at) or all(taken[i] for i in name):
+                continue
+            for i in at:
+                taken[i].add(family)
+            kept.append((at[0], at[-1], family, chance, alike))
+        return sorted(kept)
+
     def find(self, text: str) -> Iterator[tuple[int, int, str, float, float, str]]:
-        """(paragraph, start, family, probability, similarity, notice) of every notice in text."""
-        start = 0
-        for number, line in enumerate(text.split("\n")):
-            words = WORD.findall(line.lower())
-            known = [self.columns[g] for g in set(map(" ".join, zip(words, words[1:], strict=False))) if g in self.columns]
-            if known:  # without a known pair the paragraph has no known triple either
-                known = [self.columns[g] for g in grams(words) if g in self.columns]
-                chances = softmax((self.weights[known].sum(axis=0) + self.weights[-1])[None, :] * self.temperature)[0]
-                family = self.families[int(chances.argmax())]
-                if family != UNKNOWN:
-                    alike = max(similarity(WORD.findall(t.lower()), words) for t in TEMPLATES[family])
-                    if alike >= LEAST_SIMILARITY:
-                        yield number, start, family, float(chances.max()), alike, line
-            start += len(line) + 1
+        """(line, start, family, probability, similarity, notice) of every notice in text."""
+        start, line, counted = 0, 0, 0
+        for end, after in [*(m.span() for m in BREAK.finditer(text)), (len(text), len(text))]:
+            words = split_words(text[start:end])
+            if not self.pairs.keys().isdisjoint(zip(words, words[1:], strict=False)) and (notices := self.notices(words)):
+                spans = [m.span() for m in WORD.finditer(text, start, end)]
+                for first, last, family, chance, alike in notices:
+                    begin, stop = spans[first][0], spans[last][1]
+                    while stop < end and text[stop] in ".:;)":
+                        stop += 1
+                    line, counted = line + text.count("\n", counted, begin), begin
+                    yield line, begin, family, chance, alike, text[begin:stop]
+            start = after
 
 
 def train(others: list[str], copies: int = 40, seed: int = 11) -> LicenceModel:
     """Train on variations of the templates against other paragraphs; a fifth sets the temperature."""
     pick, families = random.Random(seed), [*sorted(TEMPLATES), UNKNOWN]
-    notices = [(WORD.findall(t.lower()), families.index(f)) for f, all_ in TEMPLATES.items() for t in all_]
+    notices = [(split_words(t), families.index(f)) for f, all_ in TEMPLATES.items() for t in all_]
     columns = {g: i for i, g in enumerate(sorted(set().union(*(grams(words) for words, _ in notices))))}
-    plain = [WORD.findall(p.lower())[:60] for p in others] or [["plain", "text"]]
+    plain = [split_words(p)[:60] for p in others] or [["plain", "text"]]
     rows = []
     for words, family in notices:
         for _ in range(copies):
@@ -106,9 +269,9 @@ def train(others: list[str], copies: int = 40, seed: int = 11) -> LicenceModel:
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_rows: int = 500) -> DataFrame:
     """One row for each licence notice in the whole text of every row of docs.
 
-    Columns: id_col, paragraph and start (from 0, in lines and characters), family,
-    probability, similarity, notice (the line). NULL and empty texts have none; repeated
-    rows report theirs each. At most sample_rows documents, chosen by a hash of their id,
+    Columns: id_col, paragraph and start (where it begins, from 0, in lines and characters),
+    family, probability, similarity, notice (its text). NULL and empty texts have none;
+    repeated rows report theirs each. At most sample_rows documents, chosen by a hash of their id,
     teach what other paragraphs look like; lines that name a licence are left out of them.
     """
     # About twice the rows wanted have a hash this low; without the bound every task would send its own lowest ones.

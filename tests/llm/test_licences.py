@@ -14,5 +14,43 @@ def test_planted_notices(spark):
     assert {(r.doc_id, r.paragraph, r.start, r.family) for r in find_licences(docs).collect()} == wanted
 
 
+#: The usual headers as source files carry them, wrapped and behind comment signs.
+WRAPPED = {
+    "BSD": """ * Copyright (c) 2020, the authors
+ *
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:""",
+    "MPL-2.0": """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. See below. */""",
+    "GPL-3.0": """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,""",
+    "GPL-2.0": """   Frob is free software; you can redistribute it and/or modify it under the terms
+   of the GNU General Public License as published by the Free Software Foundation;
+   either version 2 of the License, or (at your option) any later version.""",
+    "LGPL": """// This library is free software; you can redistribute it and/or
+// modify it under the terms of the GNU Lesser General Public
+// License as published by the Free Software Foundation; either
+// version 2.1 of the License, or (at your option) any later version.""",
+    "AGPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of
+the GNU Affero General Public License as published by the Free Software Foundation, either
+version 3 of the License, or (at your option) any later version.""",
+    "Apache-2.0": """// Licensed under the Apache License, Version 2.0 (the "License");
+// you may not use this file except in compliance with the License.
+// You may obtain a copy of the License at""",
+    "MIT": """Permission is hereby granted, free of charge, to any
+person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the""",
+}
+
+
+def test_wrapped_notices(spark):
+    docs = spark.createDataFrame([(i, f"{PROSE}\n\n{t}\n{PROSE}") for i, t in enumerate(WRAPPED.values())], "doc_id long, text string")
+    assert sorted((r.doc_id, r.family) for r in find_licences(docs).collect()) == list(enumerate(WRAPPED))
+
+
 def test_empty_table(spark):
     assert find_licences(spark.createDataFrame([], "doc_id long, text string")).collect() == []
