@@ -45,6 +45,8 @@ NAMES = {
     "MIT": ["the MIT License"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
 }
+#: Short identifiers, where they are not the family's own name.
+IDS = {"BSD": ["BSD-3-Clause", "BSD-2-Clause", "BSD"], "GPL": ["GPL"], "LGPL": ["LGPL-2.1", "LGPL-3.0", "LGPL"]}
 FRAMES = ["Licensed under {}.", "This work is licensed under {}.", "Released under {}.", "Distributed under {}."]
 GNU_HEADER = (
     "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
@@ -100,7 +102,18 @@ TEXTS = {
     "proprietary": ["All rights reserved."],
 }
 #: Wordings of licence notices by family.
-TEMPLATES = {f: [frame.format(name) for name in NAMES.get(f, []) for frame in FRAMES] + TEXTS.get(f, []) for f in sorted({*NAMES, *TEXTS})}
+TEMPLATES = {
+    f: [frame.format(name) for name in NAMES.get(f, []) for frame in FRAMES] + TEXTS.get(f, [])
+    + [f"SPDX-License-Identifier: {i}" for i in IDS.get(f, [f]) if f in NAMES]
+    for f in sorted({*NAMES, *TEXTS})
+}
+#: How a notice goes on to name a further licence; these count only after another notice.
+FURTHER = {
+    f: [f"{joint} {name}" for joint in ("or", "and") for name in dict.fromkeys([*names, *(n.removeprefix("the ") for n in names), *IDS.get(f, [f])])]
+    for f, names in NAMES.items()
+}
+#: Words that may stand between a notice and the further licence, such as a web address.
+MOST_BEFORE_FURTHER = 12
 UNKNOWN = "unknown"
 WORD = re.compile(r"[A-Za-z0-9]+")
 #: Lines without a letter or digit between two paragraphs.
@@ -125,8 +138,8 @@ def grams(words: list[str]) -> set[str]:
 
 
 class Template:
-    def __init__(self, family: str, text: str):
-        self.family, self.words = family, split_words(text)
+    def __init__(self, family: str, text: str, further: bool = False):
+        self.family, self.words, self.further = family, split_words(text), further
         self.all = set(self.words)
         self.telling = {i for i, w in enumerate(self.words) if w in TELLING or w.isdigit()}
         self.missing = int(len(self.words) * (1 - LEAST_SIMILARITY) + 1e-9)
@@ -186,7 +199,7 @@ class LicenceModel:
 
     @cached_property
     def templates(self) -> list[Template]:
-        return [Template(f, t) for f, all_ in TEMPLATES.items() for t in all_]
+        return [Template(f, t, table is FURTHER) for table in (TEMPLATES, FURTHER) for f, all_ in table.items() for t in all_]
 
     @cached_property
     def pairs(self) -> dict[tuple[str, str], list[tuple[int, int]]]:
@@ -216,17 +229,22 @@ class LicenceModel:
                     chances = self.chances(words[at[0] : at[-1] + 1])
                     chance = chances[self.families.index(template.family)]
                     if chance > chances[self.families.index(UNKNOWN)]:
-                        found.append((len(at) - (len(template.words) - len(at)) / 2, alike, float(chance), template.family, at))
+                        found.append((len(at) - (len(template.words) - len(at)) / 2, alike, float(chance), template.family, at, template.further))
         taken, kept = defaultdict(set), []
-        for _, alike, chance, family, at in sorted(found, key=lambda x: (-x[0], -x[1], -x[2], x[3], x[4])):
+        for _, alike, chance, family, at, further in sorted(found, key=lambda x: (-x[0], -x[1], -x[2], *x[3:])):
             # a shorter wording of the same notice, or of a relative, names the licence by the same words
             name = {i for i in at if words[i] in TELLING or words[i].isdigit()} or set(at)
             if any(family in taken[i] for i in at) or all(taken[i] for i in name):
                 continue
             for i in at:
                 taken[i].add(family)
-            kept.append((at[0], at[-1], family, chance, alike))
-        return sorted(kept)
+            kept.append((at[0], at[-1], family, chance, alike, further))
+        notices, end = [], -np.inf
+        for *notice, further in sorted(kept):
+            if not further or notice[0] - end - 1 <= MOST_BEFORE_FURTHER:
+                notices.append(tuple(notice))
+                end = notice[1]
+        return notices
 
     def find(self, text: str) -> Iterator[tuple[int, int, str, float, float, str]]:
         """(line, start, family, probability, similarity, notice) of every notice in text."""
@@ -247,7 +265,7 @@ class LicenceModel:
 def train(others: list[str], copies: int = 40, seed: int = 11) -> LicenceModel:
     """Train on variations of the templates against other paragraphs; a fifth sets the temperature."""
     pick, families = random.Random(seed), [*sorted(TEMPLATES), UNKNOWN]
-    notices = [(split_words(t), families.index(f)) for f, all_ in TEMPLATES.items() for t in all_]
+    notices = [(split_words(t), families.index(f)) for table in (TEMPLATES, FURTHER) for f, all_ in table.items() for t in all_]
     columns = {g: i for i, g in enumerate(sorted(set().union(*(grams(words) for words, _ in notices))))}
     plain = [split_words(p)[:60] for p in others] or [["plain", "text"]]
     rows = []

@@ -52,5 +52,19 @@ def test_wrapped_notices(spark):
     assert sorted((r.doc_id, r.family) for r in find_licences(docs).collect()) == list(enumerate(WRAPPED))
 
 
+def test_several_notices_in_a_line(spark):
+    texts = {
+        "Licensed under the Apache License, Version 2.0 or the MIT License, at your option.": ["Apache-2.0", "MIT"],
+        "Dual licensed under the MIT and GPL licenses.": ["MIT", "GPL"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+        f"Released under the MIT License. {PROSE * 40} All rights reserved. {PROSE * 40} Licensed under CC BY-SA 4.0. Released under the MIT License.":
+            ["MIT", "proprietary", "CC-BY-SA-4.0", "MIT"],
+        f"{PROSE} or the MIT License and GPL": [],
+    }
+    rows = find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [[r.family for r in sorted(rows, key=lambda r: r.start) if r.doc_id == i] for i in range(len(texts))] == list(texts.values())
+    assert all(list(texts)[r.doc_id][r.start :].startswith(r.notice) for r in rows)
+
+
 def test_empty_table(spark):
     assert find_licences(spark.createDataFrame([], "doc_id long, text string")).collect() == []
