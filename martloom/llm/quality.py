@@ -4,20 +4,23 @@ Every word has a sparse random index vector; a word's vector adds up the index v
 the words found around it. A document is pooled twice, over all its words and over its
 distinct words, which shows repetition. A two-layer network turns the pools into the
 probability that the document is good, with a temperature set on held-out rows. Rare
-words share the vector of their shape (letter case, digits and punctuation). Vectors and
-network are trained with numpy on a bounded sample of labelled rows; every row's whole
-text is scored.
+words share the vector of their shape (letter case, digits and punctuation). Words and
+their surroundings are counted in all documents, added up in each task first; the network
+is trained with numpy on a bounded sample of labelled rows. Every row's whole text is scored.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,12 @@ from martloom.llm.linear import fit_temperature, sigmoid
 SHAPES = re.compile(r"(?P<A>[A-Z]+)|(?P<a>[^\W\d_A-Z]+)|(?P<n>\d+)")
 #: Words whose place in the vector table a worker keeps.
 WORDS_KEPT = 500_000
+#: The length of word vectors, and how many of an index vector's numbers are 1 or -1 (up to 6 fit a key).
+SIZE, NONZERO = 64, 6
+#: Vectors that are added up together.
+BUCKET = 4096
+#: Words of text whose surroundings a task adds up at once.
+WORDS_AT_ONCE = 3_000_000
 
 
 def shape(word: str) -> str:
@@ -33,16 +42,33 @@ def shape(word: str) -> str:
     return "\0" + SHAPES.sub(lambda m: m.lastgroup, word)[:12]
 
 
+def word_keys(words: Iterable[str]) -> np.ndarray:
+    """A 64-bit key for each word, the same in every process."""
+    return np.frombuffer(b"".join([blake2b(w.encode("utf-8", "surrogatepass"), digest_size=8).digest() for w in words]), dtype="<i8")
+
+
 class Places(dict):
     """The row of a word's vector, looked up by the word or else by its shape, once for each word."""
 
-    def __init__(self, known: dict[str, int]):
+    def __init__(self, known: np.ndarray):
         super().__init__()
-        self.known = known
-
-    def __missing__(self, word: str) -> int:
-        place = self[word] = self.known.get(word) or self.known.get(shape(word), 0)
-        return place
+        self.known = known  # sorted keys
+
+    def rows(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.known):
+            return np.zeros(len(keys), dtype=np.int64)
+        at = np.minimum(np.searchsorted(self.known, keys), len(self.known) - 1)
+        return np.where(self.known[at] == keys, at + 1, 0)
+
+    def of(self, words: list[str]) -> np.ndarray:
+        if len(self) > WORDS_KEPT:
+            self.clear()
+        if new := [w for w in set(words) if w not in self]:
+            found = self.rows(word_keys(new))
+            rare = np.flatnonzero(found == 0)
+            found[rare] = self.rows(word_keys([shape(new[i]) for i in rare]))
+            self.update(zip(new, found.tolist(), strict=True))
+        return np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
 
     def __reduce__(self):
         return Places, (self.known,)
@@ -50,7 +76,7 @@ class Places(dict):
 
 @dataclass
 class QualityModel:
-    #: Rows of vectors by word and by shape; row 0 is for all else.
+    #: Rows of vectors by word and by shape; row 0 is for all else. Only their direction counts.
     places: Places
     vectors: np.ndarray
     layers: list[np.ndarray]
@@ -60,11 +86,9 @@ class QualityModel:
         words = text.split()
         if not words:
             return np.zeros(2 * self.vectors.shape[1], dtype=np.float32)
-        if len(self.places) > WORDS_KEPT:
-            self.places.clear()
-        places = np.fromiter(map(self.places.__getitem__, words), dtype=np.int64, count=len(words))
-        seen, counts = np.unique(places, return_counts=True)
-        own = self.vectors[seen]
+        seen, counts = np.unique(self.places.of(words), return_counts=True)
+        own = self.vectors[seen].astype(np.float32)
+        own /= np.linalg.norm(own, axis=1, keepdims=True) + 1e-9
         return np.concatenate([counts.astype(np.float32) @ own / len(words), own.mean(axis=0)])
 
     def logits(self, pools: np.ndarray) -> np.ndarray:
@@ -75,40 +99,112 @@ class QualityModel:
         return sigmoid(self.logits(np.stack([self.pooled(t) for t in texts])) * self.temperature)
 
 
-def word_vectors(texts: list[str], size: int, least: int, window: int, rng: np.random.Generator) -> tuple[dict[str, int], np.ndarray]:
-    """Places and vectors of all words and shapes in at least so many texts."""
-    split = [t.split() for t in texts]
-    found = Counter(word for words in split for word in set(words))
-    known = {w for w, n in found.items() if n >= least}
-    named = [[w if w in known else shape(w) for w in words] for words in split]
-    shapes = Counter(w for words in named for w in set(words) | set(map(shape, words)) if w[0] == "\0")
-    places = {w: i for i, w in enumerate(sorted(known | {s for s, n in shapes.items() if n >= least}), 1)}
-    rows, nonzero = len(places) + 1, max(2, size // 10)
-    column, sign = rng.integers(0, size, (rows, nonzero)), rng.choice([-1.0, 1.0], (rows, nonzero))
-    everywhere = np.arange(rows)
-    context = _added(everywhere, everywhere, column, sign, size)
-    at = np.concatenate([[places.get(w, 0) for w in words] + [-1] * window for words in named]).astype(np.int64)
-    for step in range(1, window + 1):
-        left, right = at[:-step], at[step:]
-        beside = (left >= 0) & (right >= 0)
-        context += _added(left[beside], right[beside], column, sign, size)
-        context += _added(right[beside], left[beside], column, sign, size)
-    return places, (context / (np.linalg.norm(context, axis=1, keepdims=True) + 1e-9)).astype(np.float32)
-
-
-def _added(words: np.ndarray, others: np.ndarray, column: np.ndarray, sign: np.ndarray, size: int) -> np.ndarray:
-    """For every word, the sum of the index vectors of the others beside it."""
-    total = np.zeros(len(column) * size)
-    for columns, signs in zip(column.T, sign.T, strict=True):
-        total += np.bincount(words * size + columns[others], weights=signs[others], minlength=len(total))
-    return total.reshape(-1, size)
-
-
-def train(texts: list[str], labels: np.ndarray, size: int = 64, hidden: int = 32, steps: int = 400, seed: int = 7) -> QualityModel:
-    """Train on the texts; a fifth of them only sets the temperature."""
+def index_vectors(keys: np.ndarray) -> np.ndarray:
+    """The sparse random vector of each key, drawn from the key's own bits."""
+    found, rows = np.zeros((len(keys), SIZE), dtype=np.int8), np.arange(len(keys))
+    for i in range(NONZERO):
+        bits = keys >> (10 * i)
+        found[rows, (bits & 511) % SIZE] = np.where(bits & 512, 1, -1)
+    return found
+
+
+def common_words(docs: DataFrame, text_col: str, least: int) -> np.ndarray:
+    """The sorted keys of all words and shapes in at least so many documents."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, shapes = Counter(), {}
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(word_keys(found)), pa.array(found.values(), pa.int64())], ["key", "n"])
+
+        for batch in batches:
+            for text in batch.column(0):
+                words = set((text.as_py() or "").split())
+                shapes.update((w, shape(w)) for w in words.difference(shapes))
+                found.update(words)
+                found.update({shapes[w] for w in words})
+                if len(shapes) > WORDS_KEPT:
+                    yield counted()
+                    found, shapes = Counter(), {}
+        if found:
+            yield counted()
+
+    counts = docs.select(text_col).mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    return np.sort(counts.where(F.col("n") >= least).select("key").toArrow().column("key").to_numpy())
+
+
+def surroundings(at: np.ndarray, keys: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows found in at, and for each the sum of the index vectors beside it; -1 parts texts."""
+    rows, local = np.unique(at, return_inverse=True)
+    index = index_vectors(keys[rows])
+    index[rows < 0] = 0
+    total = np.zeros((len(rows), SIZE), dtype=np.int32)
+    order = np.argsort(local, kind="stable")
+    order = order[at[order] >= 0]
+    for first in range(0, len(order), 100_000):
+        own = order[first : first + 100_000]
+        beside = np.zeros((len(own), SIZE), dtype=np.int8)
+        for step in range(1, window + 1):
+            beside += index[local[own - step]]
+            beside += index[local[own + step]]
+        starts = np.flatnonzero(np.diff(local[own], prepend=-1))
+        total[local[own[starts]]] += np.add.reduceat(beside, starts, axis=0, dtype=np.int32)
+    return rows[rows >= 0], total[rows >= 0]
+
+
+def word_vectors(docs: DataFrame, text_col: str = "text", least: int = 10, window: int = 2) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and vectors of all words and shapes in at least so many documents; vectors begin with that of all else."""
+    known = common_words(docs, text_col, least)
+    keys = np.concatenate([np.zeros(1, dtype=np.int64), known])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, apart = Places(keys[1:]), np.full(window, -1)
+
+        def added(parts: list[np.ndarray]) -> pa.RecordBatch:
+            rows, total = surroundings(np.concatenate([apart, *parts]), keys, window)
+            cuts = np.flatnonzero(np.diff(rows // BUCKET)) + 1
+            pieces = list(zip(np.split(rows, cuts), np.split(total, cuts), strict=True))
+            columns = [
+                pa.array([int(own[0]) // BUCKET for own, _ in pieces], pa.int32()),
+                pa.array([own.astype("<i4").tobytes() for own, _ in pieces], pa.binary()),
+                pa.array([zstandard.compress(sums.astype("<i4").tobytes(), 3) for _, sums in pieces], pa.binary()),
+            ]
+            return pa.RecordBatch.from_arrays(columns, ["bucket", "rows", "sums"])
+
+        parts, size = [], 0
+        for batch in batches:
+            for text in batch.column(0):
+                if words := (text.as_py() or "").split():
+                    parts += [places.of(words), apart]
+                    size += len(words)
+                if size >= WORDS_AT_ONCE:
+                    yield added(parts)
+                    parts, size = [], 0
+        if parts:
+            yield added(parts)
+
+    def join(parts: pa.Table) -> pa.Table:
+        bucket = parts.column("bucket")[0].as_py()
+        own = keys[bucket * BUCKET : (bucket + 1) * BUCKET]
+        total = index_vectors(own).astype(np.int64)
+        for rows, sums in zip(parts.column("rows"), parts.column("sums"), strict=True):
+            at = np.frombuffer(rows.as_py(), dtype="<i4") - bucket * BUCKET
+            total[at] += np.frombuffer(zstandard.decompress(sums.as_py()), dtype="<i4").reshape(-1, SIZE)
+        scaled = np.rint(total * (127 / np.maximum(1, np.abs(total).max(axis=1, keepdims=True)))).astype(np.int8)
+        return pa.table({"bucket": pa.array([bucket], pa.int32()), "vectors": pa.array([scaled.tobytes()], pa.binary())})
+
+    sums = docs.select(text_col).mapInArrow(add_up, "bucket int, rows binary, sums binary")
+    found = sums.groupBy("bucket").applyInArrow(join, "bucket int, vectors binary").toArrow()
+    vectors = index_vectors(keys)
+    for bucket, data in zip(found.column("bucket").to_pylist(), found.column("vectors"), strict=True):
+        vectors[bucket * BUCKET : (bucket + 1) * BUCKET] = np.frombuffer(data.as_py(), dtype=np.int8).reshape(-1, SIZE)
+    return known, vectors
+
+
+def train(texts: list[str], labels: np.ndarray, known: np.ndarray, vectors: np.ndarray, hidden: int = 32, steps: int = 400, seed: int = 7) -> QualityModel:
+    """Train the network on the texts, given keys and vectors of words; a fifth of the texts only sets the temperature."""
     rng = np.random.default_rng(seed)
-    places, vectors = word_vectors(texts, size, least=10, window=2, rng=rng)
-    model = QualityModel(Places(places), vectors, layers=[])
+    model = QualityModel(Places(known), vectors, layers=[])
     pools, wanted = np.stack([model.pooled(t) for t in texts]).astype(np.float64), np.asarray(labels, dtype=np.float64)
     mean, spread = pools.mean(axis=0), pools.std(axis=0) + 1e-3
     held = np.arange(len(texts)) % 5 == 4
@@ -131,7 +227,7 @@ def train(texts: list[str], labels: np.ndarray, size: int = 64, hidden: int = 32
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", sample_rows: int = 4000) -> QualityModel:
-    """Train on at most sample_rows labelled documents, chosen by a hash of their id.
+    """Word vectors from all of docs; the network learns from at most sample_rows labelled ones, chosen by a hash of their id.
 
     Labels that are NULL or have no document teach nothing; a NULL text counts as empty.
     """
@@ -142,7 +238,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
     rows = sorted(found.collect(), key=lambda r: (str(r[0])[::-1], r._text))
     if not rows:
         raise ValueError("there are no labelled texts to learn from")
-    return train([r._text for r in rows], np.array([r._label for r in rows]))
+    return train([r._text for r in rows], np.array([r._label for r in rows]), *word_vectors(docs, text_col))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", score_name: str = "score") -> DataFrame:
