@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.llm.bpe import decode, encode
+from martloom.llm.collocations import collocations
 from martloom.llm.exact_dedup import exact_duplicates
+from martloom.llm.importance import resample
+from martloom.llm.jaccard_join import similar_documents
 from martloom.llm.language_id import identify_language, train_language_model
 from martloom.llm.licences import find_licences
 from martloom.llm.packing import pack_documents
@@ -103,3 +106,18 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its family and place."""
     return find_licences(read_table(spark, data_dir, "documents"))
+
+
+def similar_document_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, where 90 % of two documents' 3-word shingles are the same."""
+    return similar_documents(read_table(spark, data_dir, "documents"), shingle=3, percent=90)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the 5 % drawn by it."""
+    return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), percent=5)
+
+
+def typical_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return collocations(read_table(spark, data_dir, "documents"))
