@@ -27,18 +27,18 @@ from martloom.llm.tables import saved
 #: A-Z in lower case, and a line end for everything that ends a piece of text.
 FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
 LONGEST = 3
-#: Distinct entries and words that a task's trie holds before it writes them out.
-TRIE_ENTRIES, TRIE_WORDS = 1_500_000, 1_500_000
+#: Distinct entries and words that a task's tries hold together before it writes them out.
+TRIE_ENTRIES = 500_000
 #: A word number fills this many bits of an entry.
 BITS = 21
 #: Children of a trie node, and how many entries make a container burst into as many.
 SLOTS, BURST = 64, 65_536
 #: Words that are gathered before they enter the trie.
-PENDING = 200_000
+PENDING = 50_000
 #: Over how many partitions the phrases that share their first words are dealt.
 SPREAD = 16
 #: Partitions for each part of the input.
-PARTITIONS_PER_SPLIT = 8
+PARTITIONS_PER_SPLIT = 16
 SALTS = 32
 
 RUN = "part int, lang string, phrases binary, counts binary"
@@ -59,22 +59,32 @@ class PhraseTrie:
 
     def add(self, words: list[bytes]) -> None:
         """Take in one piece of text."""
-        numbers = self.numbers
-        self.pending += [numbers.setdefault(w, len(numbers)) for w in words]
+        self.pending += self._numbered(words)
         self.pending += (0, 0)
         if len(self.pending) > PENDING:
             self.count()
 
+    def add_part(self, words: list[bytes], starts: int) -> None:
+        """Take in part of a long piece: the first starts words, with up to two more that the next part begins with."""
+        self._count([*self._numbered(words), 0, 0], starts)
+
+    def _numbered(self, words: list[bytes]) -> list[int]:
+        numbers = self.numbers
+        return [numbers.setdefault(w, len(numbers)) for w in words]
+
     @property
-    def full(self) -> bool:
-        return self.entries > TRIE_ENTRIES or len(self.numbers) > TRIE_WORDS
+    def size(self) -> int:
+        return self.entries + len(self.numbers)
 
     def count(self) -> None:
         """Enter every pending word, with the two after it."""
-        ids = np.array([*self.pending, 0, 0], dtype=np.int64)
-        self.pending = []
+        self.pending, pending = [], self.pending
+        self._count([*pending, 0, 0], len(pending))
+
+    def _count(self, numbers: list[int], starts: int) -> None:
+        ids = np.array(numbers, dtype=np.int64)
         entries = ids[:-2] << 2 * BITS | ids[1:-1] << BITS | ids[2:]
-        self._enter(self.root, entries[ids[:-2] > 0], 2 * BITS)
+        self._enter(self.root, entries[:starts][ids[:starts] > 0], 2 * BITS)
 
     def _enter(self, node: list, entries: np.ndarray, shift: int) -> None:
         slot = (entries >> shift & (SLOTS - 1)).astype(np.uint8)
@@ -162,9 +172,18 @@ def phrase_counts(docs: DataFrame, text_col: str, lang_col: str, least_count: in
             for text, lang in zip(batch.column(0), batch.column(1), strict=True):
                 trie = tries[lang.as_py()]
                 for piece in (text.as_py() or "").encode("utf-8", "surrogatepass").translate(FOLDED).split(b"\n"):
-                    trie.add(piece.split())
-                    if trie.full:
+                    words = piece.split()
+                    while len(words) > PENDING:
+                        trie.add_part(words[: PENDING + 2], PENDING)
+                        words = words[PENDING:]
+                        if trie.size > TRIE_ENTRIES:
+                            yield from written(lang.as_py(), trie)
+                    trie.add(words)
+                    if trie.size > TRIE_ENTRIES:
                         yield from written(lang.as_py(), trie)
+                if sum(t.size for t in tries.values()) > TRIE_ENTRIES:
+                    largest = max(tries, key=lambda name: tries[name].size)
+                    yield from written(largest, tries[largest])
         for lang, trie in tries.items():
             yield from written(lang, trie)
 

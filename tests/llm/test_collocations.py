@@ -34,14 +34,17 @@ def slow_collocations(rows, least=10, cover=50, top=2_000):
 
 def test_trie_spills_whole_counts(monkeypatch):
     """Low limits make containers burst and the trie spill many times; the runs still add up."""
-    for name, value in {"TRIE_ENTRIES": 300, "PENDING": 100, "BURST": 20}.items():
+    for name, value in {"PENDING": 100, "BURST": 20}.items():
         monkeypatch.setattr(collocations, name, value)
     pick, trie, runs, want = random.Random(6), collocations.PhraseTrie(), [], Counter()
     for _ in range(300):
         words = [pick.choice([b"a", b"b", b"c%d" % pick.randrange(50)]) for _ in range(pick.randrange(20))]
         want.update(b" ".join(words[i : i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1))
+        if len(words) > 10:
+            trie.add_part(words[:9], 7)
+            words = words[7:]
         trie.add(words)
-        if trie.full:
+        if trie.size > 300:
             runs += trie.spill(7)
     runs += trie.spill(7)
     got, places = Counter(), defaultdict(set)
@@ -64,7 +67,7 @@ def test_phrases(spark):
     for i in range(400):
         text = "".join(pick.choice(words) + pick.choice([" ", " ", " ", "  ", "\t", ". ", "\n", ",", "\r\n"]) for _ in range(pick.randrange(60)))
         rows.append((text + "deep Blue sea " * (i % 3), pick.choice(["en", "en", "de", None])))
-    rows += [rows[0]] * 3 + [(None, "en"), ("", None), ("z" * 5_000, "fr")]
+    rows += [rows[0]] * 3 + [(None, "en"), ("", None), ("z" * 5_000, "fr"), ("a long piece without a stop " * 20_000, "es")]
     docs = spark.createDataFrame([(t, lang, 1) for t, lang in rows], "text string, lang string, rank int").repartition(3)
     got = sorted(tuple(r) for r in collocations.collocations(docs).collect())
     assert got == slow_collocations(rows) and len(got) > 30
