@@ -140,9 +140,9 @@ def similar_documents(
     rows = saved(rows, "shingle-sets")
     filled = rows.where("n_shingles > 0")
     firsts = saved(filled.groupBy("digest").agg(F.min("row").alias("node"), F.min("id").alias("first_id")), "distinct-sets")
-    sets = filled.join(firsts.select(F.col("node").alias("row")), "row", "left_semi")
+    keys = filled.select("row", "keys").join(firsts.select(F.col("node").alias("row")), "row", "left_semi")
 
-    links = _links(sets, shingle, percent)
+    links = _links(filled, keys, shingle, percent)
     found = connected_components(links, "a", "b")
     known = firsts.join(found, "node", "left").select("digest", "first_id", F.coalesce("component", "node").alias("component"))
     known = saved(known, "set-components")
@@ -152,9 +152,9 @@ def similar_documents(
     return linked.select("id", "n_shingles", "component_id").unionByName(alone).withColumnRenamed("id", id_col)
 
 
-def _links(sets: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """(a, b) links between similar sets that connect exactly what all such links connect."""
-    keyed = saved_by(sets.select("row", F.explode("keys").alias("key")), "key", "tile_keys")
+def _links(sets: DataFrame, keys: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """(a, b) links between similar rows of keys that connect exactly what all such links connect."""
+    keyed = saved_by(keys.select("row", F.explode("keys").alias("key")), "key", "tile_keys")
     ranks = F.xxhash64(F.col("row"), F.pmod("key", F.lit(CENTRES)))
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min_by("row", ranks).alias("centre"))
     members = saved(keyed.join(shared.where("members > 1"), "key"), "tile-members")
@@ -193,7 +193,8 @@ def _confirmed(sets: DataFrame, pairs: DataFrame, shingle: int, percent: int) ->
             union = np.array([len(x) + len(y) for x, y in zip(left, right, strict=True)], dtype=np.int64) - common
             yield batch.select(["a", "b"]).filter(pa.array(100 * common >= percent * union))
 
-    needed = possible.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+    # saved, so that Spark knows its size and moves the texts only if it is too large to send to every task
+    needed = saved(possible.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "compared-rows")
     whole = saved(sets.select("row", "text").join(needed, "row", "left_semi").mapInArrow(hashes, "row bigint, hashes binary"), "hashes")
     x, y = (whole.select(F.col("row").alias(k), F.col("hashes").alias(f"hashes_{k}")) for k in "ab")
     return possible.join(x, "a").join(y, "b").select("a", "b", "hashes_a", "hashes_b").mapInArrow(compare, "a bigint, b bigint")
