@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.functions import greatest_tuple, ts_literal
-from martloom.operators.ids import assign_ids, max_id
+from martloom.operators.ids import assign_ids, max_id, shared_dir
 
 TOUCH_ALWAYS = "always"
 TOUCH_CHANGED = "changed"
@@ -50,10 +50,11 @@ def upsert(
     key_cols,
     attr_cols,
     load_ts: dt.datetime,
-    id_col: str | None = None,
     touch: str = TOUCH_ALWAYS,
     merge: str = MERGE_REPLACE,
     load_col: str = "load_dttm",
+    id_col: str | None = None,
+    changes_only: bool = False,
 ) -> DataFrame:
     """Upsert source rows (one per key) into target on key_cols.
 
@@ -61,16 +62,16 @@ def upsert(
     rows whose attributes really change (NULL-safe), so an unchanged re-sent row keeps
     its old load time. merge: ``replace`` takes the source's attributes; ``greatest``
     keeps the greater of the stored and the new attribute tuple, so the result does
-    not depend on the order in which batches arrive.
-    With id_col, new keys get ids above every id in target (see ``assign_ids``).
+    not depend on the order in which batches arrive. With changes_only, only new and
+    re-stamped rows are returned. An id_col keeps its value and is NULL for new keys.
     """
     key_cols, attr_cols = list(key_cols), list(attr_cols)
-    tgt_cols = ([id_col] if id_col else []) + key_cols + attr_cols + [load_col]
-    tgt = target.select(*tgt_cols).withColumn("_in_t", F.lit(True))
+    id_cols = [id_col] if id_col else []
+    tgt = target.select(*id_cols, *key_cols, *attr_cols, load_col).withColumn("_in_t", F.lit(True))
     src = source.select(
         *key_cols, *[F.col(a).alias(f"_s_{a}") for a in attr_cols]
     ).withColumn("_in_s", F.lit(True))
-    joined = tgt.join(src, key_cols, "full_outer")
+    joined = tgt.join(src, key_cols, "right" if changes_only else "full_outer")
 
     in_t = F.col("_in_t").isNotNull()
     in_s = F.col("_in_s").isNotNull()
@@ -91,16 +92,35 @@ def upsert(
         stamp = in_s & (~in_t | changed)
     else:
         raise ValueError(f"unknown touch mode {touch!r}")
-    result = joined.withColumn("_chosen", chosen).select(
-        *([F.col(id_col)] if id_col else []),
+    rows = joined.withColumn("_chosen", chosen)
+    if changes_only:
+        rows = rows.where(stamp)
+    return rows.select(
+        *id_cols,
         *key_cols,
         *[F.col(f"_chosen.{a}").alias(a) for a in attr_cols],
         F.when(stamp, ts_literal(load_ts)).otherwise(F.col(load_col)).alias(load_col),
-        in_t.alias("_existing"),
     )
-    if not id_col:
-        return result.drop("_existing")
-    start = max_id(target, id_col)
-    existing = result.where(F.col("_existing")).drop("_existing")
-    fresh = assign_ids(result.where(~F.col("_existing")).drop("_existing", id_col), key_cols, id_col, start)
-    return existing.unionByName(fresh)
+
+
+def identified_changes(
+    target: DataFrame,
+    source: DataFrame,
+    key_cols,
+    attr_cols,
+    load_ts: dt.datetime,
+    id_col: str,
+    touch: str = TOUCH_ALWAYS,
+    merge: str = MERGE_REPLACE,
+) -> DataFrame:
+    """The rows that an upsert of source adds to target or changes there, with their ids.
+
+    Existing keys keep their id; new ones get ids above every id in target (see
+    ``assign_ids``). The join runs once: its result is never larger than source and is cut
+    from its lineage.
+    """
+    shared_dir(target.sparkSession)
+    changes = upsert(target, source, key_cols, attr_cols, load_ts, touch, merge, id_col=id_col, changes_only=True)
+    changes = changes.checkpoint(eager=True)
+    fresh = assign_ids(changes.where(F.col(id_col).isNull()).drop(id_col), list(key_cols), id_col, max_id(target, id_col))
+    return changes.where(F.col(id_col).isNotNull()).unionByName(fresh)

@@ -224,8 +224,8 @@ def constraint_violations(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The mart's NOT NULL and key rules with their violation counts, before any write."""
     load = loaded_warehouse(spark, feed_dir)
     empty = spark.createDataFrame([], MART)
-    new_mart, _, _ = plan_refresh(load.state, empty, FLOOR_TS, mart_is_empty=True)
-    return check_constraints(new_mart, MART_NOT_NULL, [("id",), MART_KEY])
+    rows, _ = plan_refresh(load.state, empty, FLOOR_TS, mart_is_empty=True)
+    return check_constraints(rows, MART_NOT_NULL, [("id",), MART_KEY])
 
 
 def report_totals_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -99,26 +99,31 @@ def next_watermark(state: WarehouseState, watermark: dt.datetime) -> dt.datetime
     return value if value is not None else watermark
 
 
-def upsert_mart(
-    mart: DataFrame, report: DataFrame, touched: DataFrame, mart_is_empty: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """(new mart, recomputed rows with ids): the touched customers' rows replaced.
+def compare_mart(mart: DataFrame, report: DataFrame, touched: DataFrame, mart_is_empty: bool = False) -> DataFrame:
+    """The touched customers' mart rows as they should be, with ids, and how they differ from mart.
 
     A recomputed (customer, month) that the mart already holds keeps its id; a new one
-    gets an id above every id in the mart. For an empty mart every row is new, and the
-    rows go straight to id assignment.
+    gets an id above every id in the mart. ``changed`` marks new rows, rows with another
+    value, and rows that must go, which are also marked ``gone``. For an empty mart every
+    row is new, and the rows go straight to id assignment.
     """
+    marked = [*MART_COLUMNS, "changed", "gone"]
     if mart_is_empty:
-        fresh = assign_ids(report, list(MART_KEY), "id", 0).select(*MART_COLUMNS)
-        return fresh, fresh
-    kept = mart.join(touched, "customer_id", "left_anti")
-    old_ids = mart.join(touched, "customer_id", "left_semi").select("id", *MART_KEY)
-    recomputed = report.join(old_ids, list(MART_KEY), "left").select(*MART_COLUMNS)
-    recomputed = recomputed.checkpoint(eager=True)
-    existing = recomputed.where(F.col("id").isNotNull())
-    fresh = assign_ids(recomputed.where(F.col("id").isNull()).drop("id"), list(MART_KEY), "id", max_id(mart, "id"))
-    delta = existing.unionByName(fresh.select(*MART_COLUMNS))
-    return kept.unionByName(delta), delta
+        fresh = assign_ids(report, list(MART_KEY), "id", 0)
+        return fresh.withColumn("changed", F.lit(True)).withColumn("gone", F.lit(False)).select(*marked)
+    values = [c for c in REPORT_COLUMNS if c not in MART_KEY]
+    old = mart.join(touched, "customer_id", "left_semi").select("id", *MART_KEY, F.struct(*values).alias("_old"))
+    new = report.select(*MART_KEY, F.struct(*values).alias("_new"))
+    compared = (
+        old.join(new, list(MART_KEY), "full_outer")
+        .withColumn("changed", ~F.col("_old").eqNullSafe(F.col("_new")))
+        .withColumn("gone", F.col("_new").isNull())
+        .select("id", *MART_KEY, *[F.coalesce("_new", "_old")[c].alias(c) for c in values], "changed", "gone")
+        .select(*marked)
+        .checkpoint(eager=True)
+    )
+    fresh = assign_ids(compared.where(F.col("id").isNull()).drop("id"), list(MART_KEY), "id", max_id(mart, "id"))
+    return compared.where(F.col("id").isNotNull()).unionByName(fresh.select(*marked))
 
 
 @dataclass
@@ -138,8 +143,8 @@ def plan_refresh(
     category_scope: str = SCOPE_CUSTOMER,
     fee_rate: Decimal = DEFAULT_FEE_RATE,
     mart_is_empty: bool = False,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(new mart, recomputed rows, touched customers) for a refresh from watermark.
+) -> tuple[DataFrame, DataFrame]:
+    """(recomputed rows compared with the mart, touched customers) for a refresh from watermark.
 
     Rebuilding an empty mart from the floor watermark touches every customer with a
     fact row (every row was loaded after the floor), so the history is the whole fact.
@@ -151,8 +156,7 @@ def plan_refresh(
         touched = touched.checkpoint(eager=True)
         history = state.f_order.join(touched, "customer_id", "left_semi")
     report = build_report(state, history, category_scope, fee_rate).select(*REPORT_COLUMNS)
-    new_mart, recomputed = upsert_mart(mart, report, touched, mart_is_empty)
-    return new_mart, recomputed, touched
+    return compare_mart(mart, report, touched, mart_is_empty), touched
 
 
 def refresh_report(
@@ -165,7 +169,8 @@ def refresh_report(
     """Refresh the mart in store from the warehouse state.
 
     Validates the recomputed rows (NOT NULL columns, unique id and (customer, month))
-    before anything is written; a violation raises and leaves the mart as it was.
+    before anything is written; a violation raises and leaves the mart as it was. Only
+    buckets of the mart with a changed row are written, none if nothing changed.
     With record=False the new version is written but not committed, as a refresh
     stopped before its log append would leave it.
     """
@@ -173,12 +178,12 @@ def refresh_report(
     watermark = store.watermark()
     mart = store.read()
     empty = store.latest_log() is None
-    new_mart, recomputed, touched = plan_refresh(state, mart, watermark, category_scope, fee_rate, empty)
+    recomputed, touched = plan_refresh(state, mart, watermark, category_scope, fee_rate, empty)
     _, new_wm = run_all(
-        lambda: require_valid(recomputed, MART_NOT_NULL, [("id",), MART_KEY], "customer report mart"),
+        lambda: require_valid(recomputed.where("not gone"), MART_NOT_NULL, [("id",), MART_KEY], "customer report mart"),
         lambda: next_watermark(state, watermark),
     )
-    version = store.write_version(new_mart)
+    version = store.write_version(recomputed, touched)
     log_id = store.record(version, new_wm) if record else None
     return RefreshResult(LOAD_SUCCESS, new_wm, watermark, log_id, store.version(version), touched)
 

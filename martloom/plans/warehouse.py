@@ -20,12 +20,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martloom.functions import report_period
+from martloom.functions import report_period, ts_literal
 from martloom.plans.concurrent import run_all
 from martloom.operators.upsert import (
     MERGE_REPLACE,
     TOUCH_ALWAYS,
+    TOUCH_CHANGED,
     complete_keys,
+    identified_changes,
     upsert,
     winners,
 )
@@ -44,6 +46,7 @@ from martloom.schemas import (
     DimensionSpec,
 )
 from martloom.sources.feeds import Feeds, stage_orders
+from martloom.sources.buckets import Buckets
 from martloom.sources.tables import WarehouseCommit, WarehouseState, WarehouseStore
 
 REJECT_NULL_KEY = "null natural key"
@@ -80,7 +83,7 @@ def dimension_source(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
     return winners(staged, spec.key_cols, spec.attr_cols)
 
 
-def upsert_dimension(
+def dimension_changes(
     target: DataFrame,
     staged: DataFrame,
     spec: DimensionSpec,
@@ -88,17 +91,10 @@ def upsert_dimension(
     touch: str = TOUCH_ALWAYS,
     merge: str = MERGE_REPLACE,
 ) -> DataFrame:
-    """The dimension after upserting the staged records' keys into it."""
-    return upsert(
-        target,
-        dimension_source(staged, spec),
-        spec.key_cols,
-        spec.attr_cols,
-        load_ts,
-        id_col=spec.id_col,
-        touch=touch,
-        merge=merge,
-    ).select(*spec.columns)
+    """The dimension's rows that the staged records add or change."""
+    source = dimension_source(staged, spec)
+    changes = identified_changes(target, source, spec.key_cols, spec.attr_cols, load_ts, spec.id_col, touch, merge)
+    return changes.select(*spec.columns)
 
 
 def null_key_reason() -> F.Column:
@@ -176,6 +172,7 @@ def upsert_fact_months(
     load_ts: dt.datetime,
     months: list[str],
     merge: str = MERGE_REPLACE,
+    touch: str = TOUCH_ALWAYS,
 ) -> DataFrame:
     """The fact rows of the given months after upserting source into them.
 
@@ -184,35 +181,12 @@ def upsert_fact_months(
     month partitions), and every other month is unchanged.
     """
     target = f_order.where(F.col(FACT_PARTITION).isin(list(months)))
-    merged = upsert(target, source, FACT_KEY, FACT_ATTRS, load_ts, merge=merge).withColumn(
+    merged = upsert(target, source, FACT_KEY, FACT_ATTRS, load_ts, touch, merge).withColumn(
         FACT_PARTITION, report_period("order_created_date")
     )
     return merged.select(*F_ORDER.fieldNames())
 
 
-def upsert_fact(
-    f_order: DataFrame,
-    source: DataFrame,
-    load_ts: dt.datetime,
-    months: list[str] | None = None,
-    merge: str = MERGE_REPLACE,
-) -> DataFrame:
-    """The whole fact after upserting source (one row per fact key) into it.
-
-    Given the months present in the batch, only those take part in the join; the
-    others are carried over without a shuffle.
-    """
-    if months is None:
-        merged = upsert(f_order, source, FACT_KEY, FACT_ATTRS, load_ts, merge=merge).withColumn(
-            FACT_PARTITION, report_period("order_created_date")
-        )
-        return merged.select(*F_ORDER.fieldNames())
-    untouched = f_order.where(~F.col(FACT_PARTITION).isin(list(months)))
-    return untouched.select(*F_ORDER.fieldNames()).unionByName(
-        upsert_fact_months(f_order, source, load_ts, months, merge)
-    )
-
-
 @dataclass
 class LoadResult:
     """What a warehouse load leaves behind."""
@@ -237,11 +211,12 @@ def load_warehouse(
 ) -> LoadResult:
     """Load one batch of feeds onto the latest published warehouse state.
 
-    The staged records, the three dimensions, the batch's fact months and the rejects
-    are written to a new run folder; the run is published only after all of them are
+    The staged records, the dimensions' changed buckets, the batch's fact months and the
+    rejects are written to a new run folder; the run is published only after all of them are
     written. With publish=False the run is left
     unpublished, as a stopped load would leave it. load_ts must be later than the load
-    time of the latest published state. merge="greatest" keeps, per key, the greatest
+    time of the latest published state. touch="changed" gives only new and really changed
+    rows a new load time and writes only what holds them. merge="greatest" keeps, per key, the greatest
     tuple seen over all loads instead of the latest batch's (for streamed batches that
     may arrive in any order). on_conflict="error" fails before any warehouse table is
     written (and publishes nothing) when two staged records share a natural key with different attributes, or a fact
@@ -260,24 +235,32 @@ def load_warehouse(
     elif on_conflict != ON_CONFLICT_KEEP_ONE:
         raise ValueError(f"unknown on_conflict {on_conflict!r}")
 
-    def write_dimension(spec: DimensionSpec) -> DataFrame:
-        new_dim = upsert_dimension(state.dimension(spec.table), staged, spec, load_ts, touch, merge)
-        return store.write_table(run, spec.table, new_dim, spec.schema)
+    maps = store.dimension_buckets(previous.run if previous else None)
+
+    def write_dimension(spec: DimensionSpec) -> Buckets:
+        changes = dimension_changes(state.dimension(spec.table), staged, spec, load_ts, touch, merge)
+        return store.write_dimension(run, spec, maps.get(spec.table, Buckets()), changes)
 
     def batch_months() -> list[str]:
         months = staged.select(report_period("order_created_date")).distinct().collect()
         return [r[0] for r in months if r[0] is not None]
 
     *written, months = run_all(*[partial(write_dimension, spec) for spec in DIMENSIONS], batch_months)
-    dims = {spec.table: df for spec, df in zip(DIMENSIONS, written)}
+    new_maps = {spec.table: buckets for spec, buckets in zip(DIMENSIONS, written)}
+    dims = {spec.table: store.read_dimension(spec, new_maps[spec.table]) for spec in DIMENSIONS}
 
     keyed = key_orders(staged, dims["d_craftsman"], dims["d_product"], dims["d_customer"])
     source = fact_rows(staged, dims["d_craftsman"], dims["d_product"], dims["d_customer"])
-    new_months = upsert_fact_months(state.f_order, source, load_ts, months, merge)
+    new_months = upsert_fact_months(state.f_order, source, load_ts, months, merge, touch)
+    if touch == TOUCH_CHANGED:
+        changed = new_months.where(F.col("load_dttm") == ts_literal(load_ts)).select(FACT_PARTITION).distinct().collect()
+        months = [r[0] for r in changed]
+        new_months = new_months.where(F.col(FACT_PARTITION).isin(months))
     all_rejects = null_key_rejects(staged).unionByName(fact_conflict_rejects(staged))
-    _, rejects = run_all(
+    _, rejects, _ = run_all(
         lambda: store.write_fact(run, new_months, months),
         lambda: store.write_table(run, "rejects", all_rejects, None),
+        lambda: store.write_dimension_buckets(run, new_maps),
     )
     fact = store.read_fact(run)
 

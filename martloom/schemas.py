@@ -123,7 +123,8 @@ DIMENSIONS = (CRAFTSMAN, PRODUCT, CUSTOMER)
 
 # The order fact: one row per (product, craftsman, customer, created date).
 FACT_KEY = ("product_id", "craftsman_id", "customer_id", "order_created_date")
-FACT_ATTRS = ("order_completion_date", "order_status")
+# The order id is the source's own, of the order whose state the row shows.
+FACT_ATTRS = ("order_completion_date", "order_status", "order_id")
 F_ORDER = struct(
     [
         ("product_id", BIGINT),
@@ -132,6 +133,7 @@ F_ORDER = struct(
         ("order_created_date", DATE),
         ("order_completion_date", DATE),
         ("order_status", STRING),
+        ("order_id", BIGINT),
         LOAD_DTTM,
         ("order_month", STRING),
     ]

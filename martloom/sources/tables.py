@@ -11,7 +11,8 @@ Layout under a warehouse root::
 
     commits/                 (seq, run, load_dttm, committed_at), appended on publish
     runs/<run>/staged        the staged order records of that load
-    runs/<run>/d_craftsman, d_product, d_customer
+    runs/<run>/d_craftsman, d_product, d_customer   the buckets of them this load changed
+    runs/<run>/buckets       which run folder holds each bucket of the dimensions
     runs/<run>/f_order       the months this load touched, partitioned by order_month
     runs/<run>/fact_months   (order_month, run): which run folder holds each month of the
                              fact as of this load, so a load writes only its own months
@@ -22,9 +23,10 @@ Layout under a mart root::
     generations/                        (generation, created_at); a reset appends one
     <generation>/load_log               (id, load_dttm), the refresh watermarks
     <generation>/commits                (log_id, version, committed_at)
-    <generation>/versions/<version>     the mart as of one refresh
+    <generation>/versions/<version>/mart      the buckets of the mart this refresh changed
+    <generation>/versions/<version>/buckets   which version holds each bucket of the mart
 
-A mart version is written first, then its commit row, then its load-log row. The
+A refresh that changes nothing commits the version it found. A mart version is written first, then its commit row, then its load-log row. The
 current mart is the version committed for the latest load-log id.
 """
 
@@ -41,7 +43,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martloom.functions import FLOOR_TS, ts_literal
-from martloom.schemas import CRAFTSMAN, CUSTOMER, F_ORDER, FACT_PARTITION, LOAD_LOG, MART, PRODUCT
+from martloom.schemas import CRAFTSMAN, CUSTOMER, DIMENSIONS, F_ORDER, FACT_PARTITION, LOAD_LOG, MART, PRODUCT, DimensionSpec
+from martloom.sources.buckets import BUCKET_MAP, ROWS_PER_BUCKET, Buckets, bucket_maps, bucket_of, fitting, read_buckets, replace_buckets
 
 WAREHOUSE_COMMITS = T.StructType(
     [
@@ -132,9 +135,10 @@ class WarehouseCommit:
 class WarehouseStore:
     """Versioned warehouse tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.rows_per_bucket = rows_per_bucket
         self._latest: WarehouseCommit | None = None
         self._known = False
 
@@ -163,16 +167,42 @@ class WarehouseStore:
         return self._latest
 
     def read_run(self, run: str) -> WarehouseState:
-        def table(name: str, schema: T.StructType) -> DataFrame:
-            return self.spark.read.schema(schema).parquet(self.run_path(run, name))
-
-        return WarehouseState(
-            d_craftsman=table(CRAFTSMAN.table, CRAFTSMAN.schema),
-            d_product=table(PRODUCT.table, PRODUCT.schema),
-            d_customer=table(CUSTOMER.table, CUSTOMER.schema),
-            f_order=self.read_fact(run),
+        maps = self.dimension_buckets(run)
+        dims = {spec.table: self.read_dimension(spec, maps.get(spec.table, Buckets())) for spec in DIMENSIONS}
+        return WarehouseState(**dims, f_order=self.read_fact(run))
+
+    def dimension_buckets(self, run: str | None) -> dict[str, Buckets]:
+        """The bucket maps of the dimensions as of run (a few rows for each, however large they are)."""
+        if run is None:
+            return {}
+        return bucket_maps(read_or_empty(self.spark, self.run_path(run, "buckets"), BUCKET_MAP).collect())
+
+    def read_dimension(self, spec: DimensionSpec, buckets: Buckets) -> DataFrame:
+        paths = [f"{self.run_path(run, spec.table)}/bucket={b}" for b, run in sorted(buckets.holders.items())]
+        return read_buckets(self.spark, spec.schema, paths)
+
+    def write_dimension(self, run: str, spec: DimensionSpec, current: Buckets, changes: DataFrame) -> Buckets:
+        """Write the buckets that hold changes (whole rows with ids) and return the new map."""
+        most = F.max(spec.id_col).alias("rows")
+        if not current.count:
+            rows = changes.agg(most).first().rows
+            if rows is None:
+                return current
+            changed, count = [], fitting(current, rows, self.rows_per_bucket)
+        else:
+            found = changes.groupBy(bucket_of(spec.key_cols, current.count).alias("bucket")).agg(most).collect()
+            if not found:
+                return current
+            changed, count = [r.bucket for r in found], fitting(current, max(r.rows for r in found), self.rows_per_bucket)
+        return replace_buckets(
+            self.spark, current, changed, count, run, lambda holder: self.run_path(holder, spec.table), spec.schema, spec.key_cols,
+            lambda old: old.join(changes.select(spec.id_col), spec.id_col, "left_anti").unionByName(changes),
         )
 
+    def write_dimension_buckets(self, run: str, maps: dict[str, Buckets]) -> None:
+        rows = [row for table, buckets in sorted(maps.items()) for row in buckets.rows(table)]
+        self.spark.createDataFrame(rows, BUCKET_MAP).coalesce(1).write.mode("errorifexists").parquet(self.run_path(run, "buckets"))
+
     def fact_months(self, run: str | None) -> dict[str, str]:
         """Month -> run folder holding that month of the fact as of run (bounded by the calendar)."""
         if run is None:
@@ -245,12 +275,17 @@ class WarehouseStore:
         return self._latest
 
 
+#: A customer's months lie in one bucket, since a refresh replaces them together.
+MART_BUCKET = ("customer_id",)
+
+
 class MartStore:
     """The report mart and its load log, versioned under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, rows_per_bucket: int = ROWS_PER_BUCKET):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.rows_per_bucket = rows_per_bucket
         self._generation: str | None = None
         self._log: list[tuple[int, dt.datetime]] | None = None
         self._current: str | None = None
@@ -304,14 +339,13 @@ class MartStore:
         times = [t for _, t in self._log_rows() if t is not None]
         return max(times) if times else FLOOR_TS
 
-    def read(self) -> DataFrame:
-        """The mart as of the latest recorded refresh, or an empty mart."""
+    def current_version(self) -> str | None:
+        """The version committed for the latest recorded refresh; None before the first."""
         latest = self.latest_log()
         if latest is None:
-            return self.spark.createDataFrame([], MART)
-        gen = self.generation()
+            return None
         if self._current is None:
-            commits = read_or_empty(self.spark, _join(self.root, gen, "commits"), MART_COMMITS)
+            commits = read_or_empty(self.spark, self._gen_path("commits"), MART_COMMITS)
             row = (
                 commits.where(F.col("log_id") == latest[0])
                 .orderBy(F.col("committed_at").desc(), F.col("version").desc())
@@ -320,16 +354,51 @@ class MartStore:
             if row is None:
                 raise RuntimeError(f"load log id {latest[0]} has no committed mart version")
             self._current = row.version
-        return self.version(self._current)
+        return self._current
+
+    def read(self) -> DataFrame:
+        """The mart as of the latest recorded refresh, or an empty mart."""
+        version = self.current_version()
+        return self.spark.createDataFrame([], MART) if version is None else self.version(version)
+
+    def _mart_path(self, version: str) -> str:
+        return self._gen_path("versions", version, "mart")
+
+    def buckets(self, version: str | None) -> Buckets:
+        if version is None:
+            return Buckets()
+        rows = read_or_empty(self.spark, self._gen_path("versions", version, "buckets"), BUCKET_MAP).collect()
+        return bucket_maps(rows).get("mart", Buckets())
 
     def version(self, version: str) -> DataFrame:
-        return self.spark.read.schema(MART).parquet(self._gen_path("versions", version))
+        paths = [f"{self._mart_path(holder)}/bucket={b}" for b, holder in sorted(self.buckets(version).holders.items())]
+        return read_buckets(self.spark, MART, paths)
+
+    def write_version(self, rows: DataFrame, touched: DataFrame) -> str:
+        """Write the buckets that a refresh changes; they stay invisible until ``record`` commits the version.
 
-    def write_version(self, mart: DataFrame) -> str:
-        """Write a mart version; it stays invisible until ``record`` commits it."""
+        rows holds all mart rows of the touched customers as they should be, and with
+        ``gone`` set those to delete; ``changed`` marks rows that differ from the current
+        mart. Without any, nothing is written and the current version is returned.
+        """
+        current_version = self.current_version()
+        current = self.buckets(current_version)
+        places = F.lit(0) if not current.count else bucket_of(MART_BUCKET, current.count)
+        found = rows.where("changed").groupBy(places.alias("bucket")).agg(F.max("id").alias("rows")).collect()
+        if not found and current_version is not None:
+            return current_version
+        changed = [r.bucket for r in found]
+        count = fitting(current, max((r.rows for r in found), default=0), self.rows_per_bucket)
         version = uuid.uuid4().hex
-        mart.select(*MART.fieldNames()).write.mode("errorifexists").parquet(
-            self._gen_path("versions", version)
+        stays = rows.where("not gone").select(*MART.fieldNames())
+        if count == current.count:
+            stays = stays.where(places.isin(changed))
+        buckets = replace_buckets(
+            self.spark, current, changed, count, version, self._mart_path, MART, MART_BUCKET,
+            lambda old: old.join(touched, "customer_id", "left_anti").unionByName(stays),
+        )
+        self.spark.createDataFrame(buckets.rows("mart"), BUCKET_MAP).coalesce(1).write.mode("errorifexists").parquet(
+            self._gen_path("versions", version, "buckets")
         )
         return version
 
