@@ -23,7 +23,10 @@ from martloom.operators import sketches
 from martloom.operators.constraints import constraint_violations as check_constraints
 from martloom.operators.ids import shared_dir
 from martloom.plans import analytics, audits
+from martloom.plans.history import customer_report_history as report_by_version, write_customer_history
+from martloom.plans.lineage import double_counted_orders as orders_counted_twice, report_order_trace as trace_orders
 from martloom.plans.model import backlog_forecast
+from martloom.plans.people import fact_by_person, merge_duplicate_people as merge_people
 from martloom.plans.refresh import RefreshResult, plan_refresh, refresh_report
 from martloom.plans.report import SCOPE_CUSTOMER, SCOPE_MONTH, build_report, order_detail as star_detail, report_input, star
 from martloom.plans.warehouse import LoadResult, fact_with_natural_keys, key_orders, load_warehouse
@@ -171,6 +174,13 @@ def order_detail(spark: SparkSession, feed_dir: str) -> DataFrame:
     return star_detail(loaded_warehouse(spark, feed_dir).state)
 
 
+def merge_duplicate_people(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The fact rows left after customers and craftsmen with several spellings became one row each."""
+    store = WarehouseStore(spark, scratch_root(spark, "merged-warehouse"))
+    load = load_warehouse(store, feed_sources.read_feeds(spark, feed_dir), _now())
+    return fact_by_person(merge_people(store, load.commit.load_dttm + dt.timedelta(seconds=1)).state)
+
+
 def product_price_versions(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Products sold under several prices (held as separate products)."""
     s = loaded_warehouse(spark, feed_dir).state
@@ -236,6 +246,24 @@ def report_totals_reconciliation(spark: SparkSession, feed_dir: str) -> DataFram
     return analytics.report_totals_reconciliation(report_input(load.state), mart)
 
 
+def customer_report_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The monthly report by customer version: each order under the address and birthday valid on its date."""
+    s = loaded_warehouse(spark, feed_dir).state
+    profiles = feed_sources.read_feed_table(spark, feed_dir, "customer_profile_changes")
+    history = write_customer_history(s.d_customer, profiles, scratch_root(spark, "customer-history"))
+    return report_by_version(s, history)
+
+
+def report_order_trace(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every fact row's source orders, with the feeds that delivered them."""
+    return trace_orders(loaded_warehouse(spark, feed_dir).state, feed_sources.read_feeds(spark, feed_dir))
+
+
+def double_counted_orders(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Source orders that stand behind several fact rows, and the money this adds."""
+    return orders_counted_twice(report_order_trace(spark, feed_dir))
+
+
 # Other reports ---------------------------------------------------------------------
 
 

@@ -35,7 +35,7 @@ from martloom.operators.constraints import require_valid
 from martloom.operators.ids import assign_ids, max_id, shared_dir
 from martloom.plans.concurrent import run_all
 from martloom.plans.report import SCOPE_CUSTOMER, build_report, star
-from martloom.schemas import MART_COLUMNS, MART_KEY, MART_NOT_NULL, REPORT_COLUMNS
+from martloom.schemas import CUSTOMER, MART_COLUMNS, MART_KEY, MART_NOT_NULL, REPORT_COLUMNS
 from martloom.sources.tables import MartStore, WarehouseState
 
 LOAD_SUCCESS = "incremental load success"
@@ -143,6 +143,7 @@ def plan_refresh(
     category_scope: str = SCOPE_CUSTOMER,
     fee_rate: Decimal = DEFAULT_FEE_RATE,
     mart_is_empty: bool = False,
+    merged: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """(recomputed rows compared with the mart, touched customers) for a refresh from watermark.
 
@@ -150,6 +151,9 @@ def plan_refresh(
     fact row (every row was loaded after the floor), so the history is the whole fact.
     """
     touched = touched_customers(state, watermark)
+    if merged is not None:
+        gone = merged.where(F.col("entity") == CUSTOMER.entity).select(F.col("old_id").alias(CUSTOMER.id_col))
+        touched = touched.unionByName(gone).distinct()
     if mart_is_empty and watermark <= FLOOR_TS:
         history = state.f_order
     else:
@@ -165,20 +169,22 @@ def refresh_report(
     category_scope: str = SCOPE_CUSTOMER,
     fee_rate: Decimal = DEFAULT_FEE_RATE,
     record: bool = True,
+    merged: DataFrame | None = None,
 ) -> RefreshResult:
     """Refresh the mart in store from the warehouse state.
 
     Validates the recomputed rows (NOT NULL columns, unique id and (customer, month))
     before anything is written; a violation raises and leaves the mart as it was. Only
     buckets of the mart with a changed row are written, none if nothing changed.
-    With record=False the new version is written but not committed, as a refresh
+    merged is the id map of a merge of duplicate people since the last refresh: the months
+    of the customers merged away leave the mart. With record=False the new version is written but not committed, as a refresh
     stopped before its log append would leave it.
     """
     shared_dir(state.f_order.sparkSession)
     watermark = store.watermark()
     mart = store.read()
     empty = store.latest_log() is None
-    recomputed, touched = plan_refresh(state, mart, watermark, category_scope, fee_rate, empty)
+    recomputed, touched = plan_refresh(state, mart, watermark, category_scope, fee_rate, empty, merged)
     _, new_wm = run_all(
         lambda: require_valid(recomputed.where("not gone"), MART_NOT_NULL, [("id",), MART_KEY], "customer report mart"),
         lambda: next_watermark(state, watermark),

@@ -70,6 +70,18 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
     "external_customers": struct(CUSTOMER_FIELDS),
 }
 FEED_TABLES = list(FEED_SCHEMAS)
+# Tables that come beside the order feeds.
+PROFILE_CHANGES = struct(
+    [
+        ("change_id", BIGINT),
+        ("customer_name", STRING),
+        ("customer_email", STRING),
+        ("customer_address", STRING),
+        ("customer_birthday", DATE),
+        ("changed_date", DATE),
+    ]
+)
+TABLE_SCHEMAS = FEED_SCHEMAS | {"customer_profile_changes": PROFILE_CHANGES}
 
 LOAD_DTTM = ("load_dttm", TS)
 
@@ -121,6 +133,12 @@ CUSTOMER = DimensionSpec(
 # Order matters: rejects name entities in this order.
 DIMENSIONS = (CRAFTSMAN, PRODUCT, CUSTOMER)
 
+# The customer dimension with history: one row per version, valid from a date to before another.
+CUSTOMER_HISTORY = struct([("customer_version_id", BIGINT), *CUSTOMER_FIELDS, ("valid_from", DATE), ("valid_to", DATE)])
+
+# Which id each merged dimension row became.
+ID_MAP = struct([("entity", STRING), ("old_id", BIGINT), ("kept_id", BIGINT)])
+
 # The order fact: one row per (product, craftsman, customer, created date).
 FACT_KEY = ("product_id", "craftsman_id", "customer_id", "order_created_date")
 # The order id is the source's own, of the order whose state the row shows.

@@ -18,7 +18,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martloom.schemas import FEED_SCHEMAS, ORDER19_COLUMNS
+from martloom.schemas import ORDER19_COLUMNS, TABLE_SCHEMAS
 
 # Feed names in their fixed reporting order.
 FEED_NAMES = ("wide", "two_table", "three_table", "external")
@@ -35,7 +35,7 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     allowed and pruned; a missing column or another type raises SchemaMismatch, so
     nothing is ever read by guess.
     """
-    declared = FEED_SCHEMAS[table]
+    declared = TABLE_SCHEMAS[table]
     stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
     problems = []
     for field in declared.fields:

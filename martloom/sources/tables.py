@@ -17,6 +17,7 @@ Layout under a warehouse root::
     runs/<run>/fact_months   (order_month, run): which run folder holds each month of the
                              fact as of this load, so a load writes only its own months
     runs/<run>/rejects       records kept out of the warehouse, with a reason
+    expired/                 (seq), appended when a state's own files are about to go
 
 Layout under a mart root::
 
@@ -69,6 +70,9 @@ GENERATIONS = T.StructType(
 )
 
 
+EXPIRED = T.StructType([T.StructField("seq", T.LongType())])
+
+
 def _join(*parts: str) -> str:
     return "/".join([parts[0].rstrip("/")] + [p.strip("/") for p in parts[1:]])
 
@@ -98,6 +102,14 @@ def _append_row(spark: SparkSession, path: str, schema: T.StructType, row: tuple
     spark.range(1).select(*cols).coalesce(1).write.mode("append").parquet(path)
 
 
+def delete_folders(spark: SparkSession, paths: list[str]) -> None:
+    """Delete folders in any storage Spark reaches; those that don't exist are skipped."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(conf).delete(place, True)
+
+
 @dataclass
 class WarehouseState:
     """The three dimensions and the order fact, as one published state."""
@@ -141,16 +153,62 @@ class WarehouseStore:
         self.rows_per_bucket = rows_per_bucket
         self._latest: WarehouseCommit | None = None
         self._known = False
+        self._made: set[str] = set()
 
     @property
     def commits_path(self) -> str:
         return _join(self.root, "commits")
 
+    @property
+    def expired_path(self) -> str:
+        return _join(self.root, "expired")
+
     def run_path(self, run: str, table: str) -> str:
         return _join(self.root, "runs", run, table)
 
     def new_run(self) -> str:
-        return uuid.uuid4().hex
+        run = uuid.uuid4().hex
+        self._made.add(run)
+        return run
+
+    def states(self) -> list[WarehouseCommit]:
+        """The published states that have not expired, oldest first (one row each is collected)."""
+        commits = read_or_empty(self.spark, self.commits_path, WAREHOUSE_COMMITS)
+        gone = read_or_empty(self.spark, self.expired_path, EXPIRED)
+        rows = commits.join(gone, "seq", "left_anti").orderBy("seq").collect()
+        return [WarehouseCommit(r.seq, r.run, r.load_dttm) for r in rows]
+
+    def _held(self, run: str) -> set[tuple[str, str]]:
+        """(run, folder) of every bucket and month that makes up the state of run."""
+        held = {(holder, f"f_order/{FACT_PARTITION}={month}") for month, holder in self.fact_months(run).items()}
+        for table, buckets in self.dimension_buckets(run).items():
+            held |= {(holder, f"{table}/bucket={bucket}") for bucket, holder in buckets.holders.items()}
+        return held
+
+    def expire(self, keep: int) -> list[str]:
+        """Expire all but the latest keep states and delete the files that only those used.
+
+        The expiry is recorded first, so that no reader starts on a state that is about to
+        go. Buckets and months that a kept state still reads stay where they are. Only
+        runs written through this store object are deleted; the folders of older runs are
+        returned, for the storage's own clean-up. Kept states and all ids stay as they are.
+        """
+        if keep < 1:
+            raise ValueError("at least one state must be kept")
+        states = self.states()
+        old, kept = states[:-keep], states[-keep:]
+        used = set().union(*(self._held(s.run) for s in kept))
+        unused = []
+        for state in old:
+            own = {(run, folder) for run, folder in self._held(state.run) if run == state.run}
+            unused += [self.run_path(*place) for place in sorted(own - used)]
+            unused += [self.run_path(state.run, table) for table in ("staged", "rejects", "id_map", "buckets", "fact_months")]
+        for state in old:
+            _append_row(self.spark, self.expired_path, EXPIRED, (state.seq,))
+        made = {self.run_path(run, "") for run in self._made}
+        mine = [path for path in unused if path[: path.index("/", len(self.root) + len("/runs/")) + 1] in made]
+        delete_folders(self.spark, mine)
+        return sorted(set(unused) - set(mine))
 
     def latest(self) -> WarehouseCommit | None:
         """The latest commit; a store object remembers its own commits (one writer)."""
@@ -199,6 +257,17 @@ class WarehouseStore:
             lambda old: old.join(changes.select(spec.id_col), spec.id_col, "left_anti").unionByName(changes),
         )
 
+    def remove_from_dimension(self, run: str, spec: DimensionSpec, current: Buckets, gone: DataFrame) -> Buckets:
+        """Write the buckets that hold rows with the ids in gone, without these rows, and return the new map."""
+        rows = self.read_dimension(spec, current).join(gone, spec.id_col, "left_semi")
+        changed = [r[0] for r in rows.select(bucket_of(spec.key_cols, current.count)).distinct().collect()]
+        if not changed:
+            return current
+        return replace_buckets(
+            self.spark, current, changed, current.count, run, lambda holder: self.run_path(holder, spec.table), spec.schema,
+            spec.key_cols, lambda old: old.join(gone, spec.id_col, "left_anti"),
+        )
+
     def write_dimension_buckets(self, run: str, maps: dict[str, Buckets]) -> None:
         rows = [row for table, buckets in sorted(maps.items()) for row in buckets.rows(table)]
         self.spark.createDataFrame(rows, BUCKET_MAP).coalesce(1).write.mode("errorifexists").parquet(self.run_path(run, "buckets"))
@@ -289,6 +358,7 @@ class MartStore:
         self._generation: str | None = None
         self._log: list[tuple[int, dt.datetime]] | None = None
         self._current: str | None = None
+        self._made: set[str] = set()
 
     @property
     def generations_path(self) -> str:
@@ -339,6 +409,33 @@ class MartStore:
         times = [t for _, t in self._log_rows() if t is not None]
         return max(times) if times else FLOOR_TS
 
+    def states(self) -> list[tuple[int, dt.datetime, str]]:
+        """(log id, watermark, version) of every recorded refresh that has not expired, oldest first."""
+        if self.generation() is None:
+            return []
+        commits = read_or_empty(self.spark, self._gen_path("commits"), MART_COMMITS)
+        latest = commits.groupBy("log_id").agg(F.max_by("version", F.struct("committed_at", "version")).alias("version"))
+        gone = read_or_empty(self.spark, self._gen_path("expired"), EXPIRED)
+        rows = latest.join(gone, F.col("log_id") == gone.seq, "left_anti").join(self.load_log(), F.col("log_id") == F.col("id"))
+        return [(r.log_id, r.load_dttm, r.version) for r in rows.orderBy("log_id").collect()]
+
+    def expire(self, keep: int) -> list[str]:
+        """Expire the mart of all but the latest keep refreshes, as ``WarehouseStore.expire`` does; the load log stays whole."""
+        if keep < 1:
+            raise ValueError("at least one state must be kept")
+        states = self.states()
+        old, kept = states[:-keep], {version for _, _, version in states[-keep:]}
+        used = {(holder, bucket) for version in kept for bucket, holder in self.buckets(version).holders.items()}
+        unused = []
+        for version in sorted({version for _, _, version in old} - kept):
+            own = {(holder, bucket) for bucket, holder in self.buckets(version).holders.items() if holder == version}
+            unused += [(version, f"{self._mart_path(version)}/bucket={bucket}") for _, bucket in sorted(own - used)]
+            unused.append((version, self._gen_path("versions", version, "buckets")))
+        for log_id, _, _ in old:
+            _append_row(self.spark, self._gen_path("expired"), EXPIRED, (log_id,))
+        delete_folders(self.spark, [path for version, path in unused if version in self._made])
+        return [path for version, path in unused if version not in self._made]
+
     def current_version(self) -> str | None:
         """The version committed for the latest recorded refresh; None before the first."""
         latest = self.latest_log()
@@ -390,6 +487,7 @@ class MartStore:
         changed = [r.bucket for r in found]
         count = fitting(current, max((r.rows for r in found), default=0), self.rows_per_bucket)
         version = uuid.uuid4().hex
+        self._made.add(version)
         stays = rows.where("not gone").select(*MART.fieldNames())
         if count == current.count:
             stays = stays.where(places.isin(changed))

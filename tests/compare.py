@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-from martloom.schemas import FEED_TABLES
+from martloom.schemas import TABLE_SCHEMAS
 
 
 def test_data_dir() -> str:
@@ -19,7 +19,7 @@ def test_data_dir() -> str:
 
 def duckdb_connection(sf_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for table in FEED_TABLES:
+    for table in TABLE_SCHEMAS:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{sf_dir}/{table}.parquet')")
     return con
 
