@@ -23,12 +23,14 @@ from martloom.operators import sketches
 from martloom.operators.constraints import constraint_violations as check_constraints
 from martloom.operators.ids import shared_dir
 from martloom.plans import analytics, audits
+from martloom.plans.arrivals import ARRIVAL_LOGS, arrival_lags, feed_arrival_lag as lag_by_month
 from martloom.plans.history import customer_report_history as report_by_version, write_customer_history
 from martloom.plans.lineage import double_counted_orders as orders_counted_twice, report_order_trace as trace_orders
 from martloom.plans.model import backlog_forecast
 from martloom.plans.people import fact_by_person, merge_duplicate_people as merge_people
 from martloom.plans.refresh import RefreshResult, plan_refresh, refresh_report
 from martloom.plans.report import SCOPE_CUSTOMER, SCOPE_MONTH, build_report, order_detail as star_detail, report_input, star
+from martloom.plans.segments import customer_rfm_segments as score_customers
 from martloom.plans.warehouse import LoadResult, fact_with_natural_keys, key_orders, load_warehouse
 from martloom.schemas import FEED_TABLES, MART, MART_KEY, MART_NOT_NULL
 from martloom.sources import feeds as feed_sources
@@ -321,6 +323,12 @@ def craftsman_repeat_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
     return analytics.craftsman_repeat_customers(report_input(s), s.d_craftsman)
 
 
+def customer_rfm_segments(spark: SparkSession, feed_dir: str, as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Every customer's recency, frequency and spend up to a date, each scored from 1 to 5."""
+    s = loaded_warehouse(spark, feed_dir).state
+    return score_customers(report_input(s), s.d_customer, as_of)
+
+
 # Feed and warehouse audits ---------------------------------------------------------
 
 
@@ -348,6 +356,14 @@ def feed_quality_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
     return audits.feed_quality_audit(feed_sources.read_feeds(spark, feed_dir))
 
 
+def feed_arrival_lag(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per feed and creation month, how many days after their creation orders reach the warehouse."""
+    def read(table: str) -> DataFrame:
+        return feed_sources.read_feed_table(spark, feed_dir, table)
+
+    return lag_by_month({feed: arrival_lags(read(orders), read(log)) for feed, (orders, log) in ARRIVAL_LOGS.items()})
+
+
 def duplicate_person_candidates(spark: SparkSession, feed_dir: str) -> DataFrame:
     s = loaded_warehouse(spark, feed_dir).state
     return audits.duplicate_person_candidates(s.d_customer, s.d_craftsman)

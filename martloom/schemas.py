@@ -81,7 +81,14 @@ PROFILE_CHANGES = struct(
         ("changed_date", DATE),
     ]
 )
-TABLE_SCHEMAS = FEED_SCHEMAS | {"customer_profile_changes": PROFILE_CHANGES}
+ARRIVALS = struct([("order_id", BIGINT), ("arrived_at", TS)])
+TABLE_SCHEMAS = FEED_SCHEMAS | {
+    "customer_profile_changes": PROFILE_CHANGES,
+    "arrivals_wide": ARRIVALS,
+    "arrivals_two_table": ARRIVALS,
+    "arrivals_three_table": ARRIVALS,
+    "arrivals_external": ARRIVALS,
+}
 
 LOAD_DTTM = ("load_dttm", TS)
 
