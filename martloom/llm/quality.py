@@ -1,20 +1,21 @@
 """Document quality from random-indexing word vectors and a two-layer network.
 
-Every word has a sparse random index vector; a word's vector adds up the index vectors of
-the words found around it. A document is pooled twice, over all its words and over its
-distinct words, which shows repetition. A two-layer network turns the pools into the
-probability that the document is good, with a temperature set on held-out rows. Rare
-words share the vector of their shape (letter case, digits and punctuation). Words and
-their surroundings are counted in all documents, added up in each task first; the network
-is trained with numpy on a bounded sample of labelled rows. Every row's whole text is scored.
+Words are hashed to the rows of a table of fixed size. A row's vector adds up the sparse
+random index vectors of the rows found around its words, over all documents, so that the
+table never grows with the vocabulary and every word counts. A document is pooled three
+times: over all its words, over its distinct words, which shows repetition, and over the
+index vectors of its words' shapes (letter case, digits and punctuation). A two-layer
+network turns the pools into the probability that the document is good, with a
+temperature set on held-out rows. It is trained with numpy on a bounded sample of labelled
+rows. Every row's whole text is scored.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cache
 from hashlib import blake2b
 
 import numpy as np
@@ -27,14 +28,16 @@ from pyspark.sql import functions as F
 from martloom.llm.linear import fit_temperature, sigmoid
 
 SHAPES = re.compile(r"(?P<A>[A-Z]+)|(?P<a>[^\W\d_A-Z]+)|(?P<n>\d+)")
-#: Words whose place in the vector table a worker keeps.
-WORDS_KEPT = 500_000
-#: The length of word vectors, and how many of an index vector's numbers are 1 or -1 (up to 6 fit a key).
+#: Words whose rows a worker keeps at hand.
+WORDS_KEPT = 200_000
+#: Rows of the vector table.
+ROWS = 1 << 16
+#: The length of word vectors, and how many of an index vector's numbers are 1 or -1 at most.
 SIZE, NONZERO = 64, 6
 #: Vectors that are added up together.
 BUCKET = 4096
 #: Words of text whose surroundings a task adds up at once.
-WORDS_AT_ONCE = 3_000_000
+WORDS_AT_ONCE = 2_000_000
 
 
 def shape(word: str) -> str:
@@ -48,48 +51,41 @@ def word_keys(words: Iterable[str]) -> np.ndarray:
 
 
 class Places(dict):
-    """The row of a word's vector, looked up by the word or else by its shape, once for each word."""
-
-    def __init__(self, known: np.ndarray):
-        super().__init__()
-        self.known = known  # sorted keys
-
-    def rows(self, keys: np.ndarray) -> np.ndarray:
-        if not len(self.known):
-            return np.zeros(len(keys), dtype=np.int64)
-        at = np.minimum(np.searchsorted(self.known, keys), len(self.known) - 1)
-        return np.where(self.known[at] == keys, at + 1, 0)
+    """The rows of words and of their shapes, computed once for each word."""
 
     def of(self, words: list[str]) -> np.ndarray:
+        """One line for each word: its row and its shape's."""
         if len(self) > WORDS_KEPT:
             self.clear()
         if new := [w for w in set(words) if w not in self]:
-            found = self.rows(word_keys(new))
-            rare = np.flatnonzero(found == 0)
-            found[rare] = self.rows(word_keys([shape(new[i]) for i in rare]))
-            self.update(zip(new, found.tolist(), strict=True))
-        return np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
+            own, shapes = word_keys(new) % ROWS, word_keys(map(shape, new)) % ROWS
+            self.update(zip(new, (own * ROWS + shapes).tolist(), strict=True))
+        both = np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
+        return np.stack([both // ROWS, both % ROWS])
 
     def __reduce__(self):
-        return Places, (self.known,)
+        return Places, ()
 
 
 @dataclass
 class QualityModel:
-    #: Rows of vectors by word and by shape; row 0 is for all else. Only their direction counts.
-    places: Places
+    #: One vector for each row. Only their direction counts.
     vectors: np.ndarray
     layers: list[np.ndarray]
     temperature: float = 1.0
+    places: Places = field(default_factory=Places)
 
     def pooled(self, text: str) -> np.ndarray:
         words = text.split()
         if not words:
-            return np.zeros(2 * self.vectors.shape[1], dtype=np.float32)
-        seen, counts = np.unique(self.places.of(words), return_counts=True)
-        own = self.vectors[seen].astype(np.float32)
-        own /= np.linalg.norm(own, axis=1, keepdims=True) + 1e-9
-        return np.concatenate([counts.astype(np.float32) @ own / len(words), own.mean(axis=0)])
+            return np.zeros(3 * SIZE, dtype=np.float32)
+        own, shapes = self.places.of(words)
+        seen, counts = np.unique(own, return_counts=True)
+        around = self.vectors[seen].astype(np.float32)
+        around /= np.linalg.norm(around, axis=1, keepdims=True) + 1e-9
+        kinds, times = np.unique(shapes, return_counts=True)
+        pools = [counts.astype(np.float32) @ around, len(words) * around.mean(axis=0), times.astype(np.float32) @ index_vectors(kinds)]
+        return np.concatenate(pools) / len(words)
 
     def logits(self, pools: np.ndarray) -> np.ndarray:
         first, first_bias, second, second_bias = self.layers
@@ -99,44 +95,24 @@ class QualityModel:
         return sigmoid(self.logits(np.stack([self.pooled(t) for t in texts])) * self.temperature)
 
 
-def index_vectors(keys: np.ndarray) -> np.ndarray:
-    """The sparse random vector of each key, drawn from the key's own bits."""
-    found, rows = np.zeros((len(keys), SIZE), dtype=np.int8), np.arange(len(keys))
-    for i in range(NONZERO):
-        bits = keys >> (10 * i)
-        found[rows, (bits & 511) % SIZE] = np.where(bits & 512, 1, -1)
-    return found
-
-
-def common_words(docs: DataFrame, text_col: str, least: int) -> np.ndarray:
-    """The sorted keys of all words and shapes in at least so many documents."""
+def index_vectors(rows: np.ndarray) -> np.ndarray:
+    """The sparse random vector of each row, always the same."""
+    return _index_table()[rows]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, shapes = Counter(), {}
 
-        def counted() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(word_keys(found)), pa.array(found.values(), pa.int64())], ["key", "n"])
-
-        for batch in batches:
-            for text in batch.column(0):
-                words = set((text.as_py() or "").split())
-                shapes.update((w, shape(w)) for w in words.difference(shapes))
-                found.update(words)
-                found.update({shapes[w] for w in words})
-                if len(shapes) > WORDS_KEPT:
-                    yield counted()
-                    found, shapes = Counter(), {}
-        if found:
-            yield counted()
-
-    counts = docs.select(text_col).mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-    return np.sort(counts.where(F.col("n") >= least).select("key").toArrow().column("key").to_numpy())
+@cache
+def _index_table() -> np.ndarray:
+    draw = np.random.default_rng(11)
+    found = np.zeros((ROWS, SIZE), dtype=np.int8)
+    for _ in range(NONZERO):
+        found[np.arange(ROWS), draw.integers(SIZE, size=ROWS)] = draw.choice([-1, 1], size=ROWS)
+    return found
 
 
-def surroundings(at: np.ndarray, keys: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+def surroundings(at: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The rows found in at, and for each the sum of the index vectors beside it; -1 parts texts."""
     rows, local = np.unique(at, return_inverse=True)
-    index = index_vectors(keys[rows])
+    index = index_vectors(rows)
     index[rows < 0] = 0
     total = np.zeros((len(rows), SIZE), dtype=np.int32)
     order = np.argsort(local, kind="stable")
@@ -152,16 +128,14 @@ def surroundings(at: np.ndarray, keys: np.ndarray, window: int) -> tuple[np.ndar
     return rows[rows >= 0], total[rows >= 0]
 
 
-def word_vectors(docs: DataFrame, text_col: str = "text", least: int = 10, window: int = 2) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and vectors of all words and shapes in at least so many documents; vectors begin with that of all else."""
-    known = common_words(docs, text_col, least)
-    keys = np.concatenate([np.zeros(1, dtype=np.int64), known])
+def word_vectors(docs: DataFrame, text_col: str = "text", window: int = 2) -> np.ndarray:
+    """The vector of every row, from all of docs; a row without words keeps its index vector."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, apart = Places(keys[1:]), np.full(window, -1)
+        places, apart = Places(), np.full(window, -1)
 
         def added(parts: list[np.ndarray]) -> pa.RecordBatch:
-            rows, total = surroundings(np.concatenate([apart, *parts]), keys, window)
+            rows, total = surroundings(np.concatenate([apart, *parts]), window)
             cuts = np.flatnonzero(np.diff(rows // BUCKET)) + 1
             pieces = list(zip(np.split(rows, cuts), np.split(total, cuts), strict=True))
             columns = [
@@ -175,7 +149,7 @@ def word_vectors(docs: DataFrame, text_col: str = "text", least: int = 10, windo
         for batch in batches:
             for text in batch.column(0):
                 if words := (text.as_py() or "").split():
-                    parts += [places.of(words), apart]
+                    parts += [places.of(words)[0], apart]
                     size += len(words)
                 if size >= WORDS_AT_ONCE:
                     yield added(parts)
@@ -185,8 +159,7 @@ def word_vectors(docs: DataFrame, text_col: str = "text", least: int = 10, windo
 
     def join(parts: pa.Table) -> pa.Table:
         bucket = parts.column("bucket")[0].as_py()
-        own = keys[bucket * BUCKET : (bucket + 1) * BUCKET]
-        total = index_vectors(own).astype(np.int64)
+        total = index_vectors(np.arange(bucket * BUCKET, (bucket + 1) * BUCKET)).astype(np.int64)
         for rows, sums in zip(parts.column("rows"), parts.column("sums"), strict=True):
             at = np.frombuffer(rows.as_py(), dtype="<i4") - bucket * BUCKET
             total[at] += np.frombuffer(zstandard.decompress(sums.as_py()), dtype="<i4").reshape(-1, SIZE)
@@ -195,16 +168,16 @@ def word_vectors(docs: DataFrame, text_col: str = "text", least: int = 10, windo
 
     sums = docs.select(text_col).mapInArrow(add_up, "bucket int, rows binary, sums binary")
     found = sums.groupBy("bucket").applyInArrow(join, "bucket int, vectors binary").toArrow()
-    vectors = index_vectors(keys)
+    vectors = index_vectors(np.arange(ROWS))
     for bucket, data in zip(found.column("bucket").to_pylist(), found.column("vectors"), strict=True):
         vectors[bucket * BUCKET : (bucket + 1) * BUCKET] = np.frombuffer(data.as_py(), dtype=np.int8).reshape(-1, SIZE)
-    return known, vectors
+    return vectors
 
 
-def train(texts: list[str], labels: np.ndarray, known: np.ndarray, vectors: np.ndarray, hidden: int = 32, steps: int = 400, seed: int = 7) -> QualityModel:
-    """Train the network on the texts, given keys and vectors of words; a fifth of the texts only sets the temperature."""
+def train(texts: list[str], labels: np.ndarray, vectors: np.ndarray, hidden: int = 32, steps: int = 400, seed: int = 7) -> QualityModel:
+    """Train the network on the texts, given the vectors of words; a fifth of the texts only sets the temperature."""
     rng = np.random.default_rng(seed)
-    model = QualityModel(Places(known), vectors, layers=[])
+    model = QualityModel(vectors, layers=[])
     pools, wanted = np.stack([model.pooled(t) for t in texts]).astype(np.float64), np.asarray(labels, dtype=np.float64)
     mean, spread = pools.mean(axis=0), pools.std(axis=0) + 1e-3
     held = np.arange(len(texts)) % 5 == 4
@@ -230,6 +203,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
     """Word vectors from all of docs; the network learns from at most sample_rows labelled ones, chosen by a hash of their id.
 
     Labels that are NULL or have no document teach nothing; a NULL text counts as empty.
+    When nothing is labelled, every text scores 0.5.
     """
     labelled = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(id_col, F.col(label_col).cast("int").alias("_label"))
     chosen = labelled.orderBy(F.xxhash64(id_col), id_col).limit(sample_rows)
@@ -237,8 +211,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
     found = docs.select(id_col, F.coalesce(text_col, F.lit("")).alias("_text")).join(F.broadcast(chosen), id_col)
     rows = sorted(found.collect(), key=lambda r: (str(r[0])[::-1], r._text))
     if not rows:
-        raise ValueError("there are no labelled texts to learn from")
-    return train([r._text for r in rows], np.array([r._label for r in rows]), *word_vectors(docs, text_col))
+        return QualityModel(index_vectors(np.arange(ROWS)), [np.zeros(n) for n in ((3 * SIZE, 1), 1, (1, 1), 1)])
+    return train([r._text for r in rows], np.array([r._label for r in rows]), word_vectors(docs, text_col))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", score_name: str = "score") -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from martloom.llm.language_id import identify_language, train_language_model
-from martloom.llm.quality import index_vectors, score_quality, train_quality_model, word_keys
+from martloom.llm.quality import index_vectors, score_quality, train_quality_model
 
 ALPHABETS = {"en": "the of and ing er th wh", "de": "der ung sch ein ich keit ß", "fr": "le eau que ment é oi", "es": "el ción que ado ll ñ", "xx": "zz qk xj vv kq"}
 
@@ -47,16 +47,16 @@ def test_word_vectors_come_from_all_documents(spark):
     rows = [(i, "some plain words" if i < 20 else "left zebra right") for i in range(60)]
     docs = spark.createDataFrame([*rows, (900, None)], "doc_id long, text string").repartition(3)
     model = train_quality_model(docs, spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, quality int"))
-    left, zebra, right = word_keys(["left", "zebra", "right"])
-    assert {left, zebra, right} <= set(model.places.known.tolist())
-    wanted = index_vectors(np.array([left, zebra, right])).astype(int) * np.array([[40], [1], [40]])
-    got = model.vectors[model.places.of(["zebra"])[0]].astype(int)
+    places = model.places.of(["left", "zebra", "right"])[0]
+    wanted = index_vectors(places).astype(int) * np.array([[40], [1], [40]])
+    got = model.vectors[places[1]].astype(int)
     assert np.abs(got - wanted.sum(axis=0) * 127 / np.abs(wanted.sum(axis=0)).max()).max() <= 0.5
 
 
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, quality int")
+    some = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    assert [r.score for r in score_quality(some, train_quality_model(some, empty)).collect()] == [0.5, 0.5]
+    assert score_quality(empty, train_quality_model(empty, empty)).collect() == []
     with pytest.raises(ValueError):
         train_language_model(empty)
-    with pytest.raises(ValueError):
-        train_quality_model(empty, empty)
