@@ -51,8 +51,13 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """docs with a key that orders rows by id and still tells rows without an id, or with a repeated one, apart."""
-    return docs.withColumn("_row", F.monotonically_increasing_id()).withColumn("_key", F.struct("doc_id", "_row"))
+    """docs with a key that orders rows by id and still tells rows without an id, or with a repeated one, apart.
+
+    Row numbers depend on how files are split, so they are saved: whatever finds the rows
+    to drop and whatever drops them must see the same numbers.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    return rows.withColumn("_key", F.struct("doc_id", "_row"))
 
 
 def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
