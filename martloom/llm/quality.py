@@ -51,20 +51,26 @@ def word_keys(words: Iterable[str]) -> np.ndarray:
 
 
 class Places(dict):
-    """The rows of words and of their shapes, computed once for each word."""
+    """The rows of words and, where they are wanted, of their shapes, computed once for each word."""
+
+    def __init__(self, shapes: bool = True):
+        super().__init__()
+        self.shapes = shapes
 
     def of(self, words: list[str]) -> np.ndarray:
         """One line for each word: its row and its shape's."""
         if len(self) > WORDS_KEPT:
             self.clear()
         if new := [w for w in set(words) if w not in self]:
-            own, shapes = word_keys(new) % ROWS, word_keys(map(shape, new)) % ROWS
-            self.update(zip(new, (own * ROWS + shapes).tolist(), strict=True))
+            both = word_keys(new) % ROWS * ROWS
+            if self.shapes:
+                both += word_keys(map(shape, new)) % ROWS
+            self.update(zip(new, both.tolist(), strict=True))
         both = np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
         return np.stack([both // ROWS, both % ROWS])
 
     def __reduce__(self):
-        return Places, ()
+        return Places, (self.shapes,)
 
 
 @dataclass
@@ -132,7 +138,7 @@ def word_vectors(docs: DataFrame, text_col: str = "text", window: int = 2) -> np
     """The vector of every row, from all of docs; a row without words keeps its index vector."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, apart = Places(), np.full(window, -1)
+        places, apart = Places(shapes=False), np.full(window, -1)
 
         def added(parts: list[np.ndarray]) -> pa.RecordBatch:
             rows, total = surroundings(np.concatenate([apart, *parts]), window)
