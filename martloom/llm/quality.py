@@ -13,10 +13,9 @@ rows. Every row's whole text is scored.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cache
-from hashlib import blake2b
+from functools import cache, cached_property
 
 import numpy as np
 import pandas as pd
@@ -24,6 +23,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
 from martloom.llm.linear import fit_temperature, sigmoid
 
@@ -42,12 +42,14 @@ WORDS_AT_ONCE = 2_000_000
 
 def shape(word: str) -> str:
     """word with runs of capitals, other letters and digits as one character each, at most 12 characters."""
+    if word.isalpha() and word.islower():
+        return "\0a"
     return "\0" + SHAPES.sub(lambda m: m.lastgroup, word)[:12]
 
 
-def word_keys(words: Iterable[str]) -> np.ndarray:
-    """A 64-bit key for each word, the same in every process."""
-    return np.frombuffer(b"".join([blake2b(w.encode("utf-8", "surrogatepass"), digest_size=8).digest() for w in words]), dtype="<i8")
+def word_rows(words: list[str]) -> np.ndarray:
+    """The row that each word hashes to, the same in every process."""
+    return np.fromiter(map(xxh32_intdigest, words), dtype=np.int64, count=len(words)) % ROWS
 
 
 class Places(dict):
@@ -62,9 +64,9 @@ class Places(dict):
         if len(self) > WORDS_KEPT:
             self.clear()
         if new := [w for w in set(words) if w not in self]:
-            both = word_keys(new) % ROWS * ROWS
+            both = word_rows(new) * ROWS
             if self.shapes:
-                both += word_keys(map(shape, new)) % ROWS
+                both += word_rows([shape(w) for w in new])
             self.update(zip(new, both.tolist(), strict=True))
         both = np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
         return np.stack([both // ROWS, both % ROWS])
@@ -81,16 +83,24 @@ class QualityModel:
     temperature: float = 1.0
     places: Places = field(default_factory=Places)
 
+    @cached_property
+    def units(self) -> np.ndarray:
+        """The vectors at length 1."""
+        found = self.vectors.astype(np.float32)
+        return found / (np.linalg.norm(found, axis=1, keepdims=True) + 1e-9)
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in self.__dict__.items() if name != "units"}
+
     def pooled(self, text: str) -> np.ndarray:
         words = text.split()
         if not words:
             return np.zeros(3 * SIZE, dtype=np.float32)
         own, shapes = self.places.of(words)
         seen, counts = np.unique(own, return_counts=True)
-        around = self.vectors[seen].astype(np.float32)
-        around /= np.linalg.norm(around, axis=1, keepdims=True) + 1e-9
+        around = self.units[seen]
         kinds, times = np.unique(shapes, return_counts=True)
-        pools = [counts.astype(np.float32) @ around, len(words) * around.mean(axis=0), times.astype(np.float32) @ index_vectors(kinds)]
+        pools = [counts.astype(np.float32) @ around, len(words) * around.mean(axis=0), times.astype(np.float32) @ index_vectors(kinds).astype(np.float32)]
         return np.concatenate(pools) / len(words)
 
     def logits(self, pools: np.ndarray) -> np.ndarray:
