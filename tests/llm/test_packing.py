@@ -19,6 +19,14 @@ def test_ids_word_by_word_are_those_of_the_whole_text():
     assert ["".join(spaced_words(t)) for t in texts] == texts
 
 
+def test_ids_around_added_tokens_and_marks():
+    """Texts put together at random from what tokenizers treat in a special way."""
+    pick, vocabulary = random.Random(7), open(FILE, encoding="utf-8").read()
+    parts = ["<|endoftext|>", "<|endof", "text|>", "\n", " ", "\t", "\xa0", "a", "Ab", "é", "²", "_", "'s", "'", ".", ",&", "12", "e\u0301", "字", "\x1f"]
+    texts = ["a\n\n<|endoftext|>"] + ["".join(pick.choices(parts, k=pick.randrange(12))) for _ in range(20_000)]
+    assert text_encoder(vocabulary).encode(texts) == encoded(load_tokenizer(vocabulary), texts)
+
+
 def test_every_piece_has_its_place(spark):
     pick = random.Random(4)
     texts = {i: " ".join(f"word{pick.randrange(50)}" for _ in range(pick.randrange(200))) for i in range(300)}
