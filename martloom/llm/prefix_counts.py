@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import models
 
-from martloom.llm.token_ids import load_tokenizer, words
+from martloom.llm.token_ids import added_tokens, cut_at, load_tokenizer, words
 
 #: Words between white space, and pieces of them, whose steps a Python worker keeps; it starts afresh beyond them.
 WORDS_KEPT = 400_000
@@ -46,7 +46,7 @@ class PrefixCounter:
         if model["type"] != "BPE":
             raise ValueError("prefix counts need a BPE model")
         self.tokenizer = load_tokenizer(tokenizer_json)
-        self.specials = [x["content"] for x in spec["added_tokens"]]
+        self.added = added_tokens(tokenizer_json)
         self.ending = model["end_of_word_suffix"] or ""
         vocabulary, merges = model["vocab"], [tuple(x.split(" ") if isinstance(x, str) else x) for x in model["merges"]]
         self.inner = models.BPE(vocabulary, merges)
@@ -75,15 +75,25 @@ class PrefixCounter:
         return [b"\0".join(map(known, parts)) for parts in split]
 
     def _learn(self, new: set[str]) -> None:
-        plain = []
+        plain, cut = set(), {}
         for word in new:
-            if any(special in word for special in self.specials):
-                self.words[word] = self._encoded_prefixes(word)
+            parts = cut_at(self.added, word)
+            if len(parts) > 1:
+                cut[word] = parts
+                plain.update(parts[::2], map(_begun, parts[::2], parts[1::2]))
             else:
-                plain.append(word)
-        plain.sort()  # neighbours share their beginnings
-        for i in range(0, len(plain), 500):
-            self._learn_plain(plain[i : i + 500])
+                plain.add(word)
+        self.words[""] = b""
+        listed = sorted(word for word in plain if word not in self.words)  # neighbours share their beginnings
+        for i in range(0, len(listed), 500):
+            self._learn_plain(listed[i : i + 500])
+        for word, parts in cut.items():
+            self.words[word] = b"".join(map(self._with_token, parts[::2], parts[1::2])) + self.words[parts[-1]]
+
+    def _with_token(self, text: str, token: str) -> bytes:
+        """The steps of text and an added token after it, which is ordinary text up to its last character."""
+        begun = self.words[_begun(text, token)]
+        return begun + bytes([(_total(self.words[text]) + 1 - _total(begun)) & 255])
 
     def _learn_plain(self, new: list[str]) -> None:
         """Split many words at once; white space between them keeps them apart."""
@@ -159,6 +169,14 @@ class PrefixCounter:
         return fits
 
 
+def _begun(text: str, token: str) -> str:
+    return text + token[:-1]
+
+
+def _total(steps: bytes) -> int:
+    return int(np.frombuffer(steps, dtype=np.int8).sum(dtype=np.int64))
+
+
 def _differences(counts: list[int]) -> bytes:
     return bytes([(b - a) & 255 for a, b in pairwise(counts)])
 
@@ -182,7 +200,7 @@ def prefix_token_counts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc
         for batch in batches:
             for part in (batch.slice(i, 400) for i in range(0, batch.num_rows, 400)):
                 steps = counter.steps([text or "" for text in part.column(2).to_pylist()])
-                totals = [int(np.frombuffer(x, dtype=np.int8).sum(dtype=np.int64)) for x in steps]
+                totals = [_total(x) for x in steps]
                 columns = [part.column(0), part.column(1), pa.array(totals, pa.int64()), pa.array(steps, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, [id_col, "n_bytes", "n_tokens", "steps"])
 

@@ -11,7 +11,7 @@ from martloom.llm.token_ids import load_tokenizer
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 TEXTS = [
     None, "", " \n", "They're HERE, aren't they?!", "internationalisation 12345 naïve café Œuvre", "x'd' 're !!<|endoftext|>'s a",
-    "tabs\tand\x0bbreaks\u2003wide", "a\x1cb", "日本語テキスト 👍🏽 e\u0301", "z" * 300, "the " * 400,
+    "it<|startoftext|><|endoftext|>.<|endoftext|>", "<|endoftext|>", "tabs\tand\x0bbreaks\u2003wide", "a\x1cb", "日本語テキスト 👍🏽 e\u0301", "z" * 300, "the " * 400,
 ]
 
 
@@ -27,6 +27,14 @@ def test_every_prefix(spark):
         assert (got[i].n_tokens, got[i].n_bytes) == (count(text or ""), len((text or "").encode()))
 
 
+def test_long_text_without_white_space(spark):
+    """Its cost grows with its length, although it holds an added token."""
+    text = "abc,de" * 50_000 + "<|endoftext|>" + "x1" * 50_000
+    tokenizer = load_tokenizer(open(FILE, encoding="utf-8").read())
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert prefix_token_counts(docs, FILE).first().n_tokens == len(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
 def test_budget_questions(spark):
     docs = spark.createDataFrame([(1, "one two three four"), (2, None)], "doc_id long, text string")
     counts = prefix_token_counts(docs, FILE)
