@@ -113,7 +113,8 @@ def train(profiles: np.ndarray, labels: list[str]) -> LanguageModel:
 def train_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", per_language: int = 600) -> LanguageModel:
     """Train on at most per_language rows of each language, chosen by a hash of their id.
 
-    Rows without a language or a letter teach nothing. Only hashed profiles reach the driver.
+    Rows without a language or a letter teach nothing; from nothing else comes a model that
+    knows no language. Only hashed profiles reach the driver.
     """
     order = F.xxhash64(id_col)
     ranked = labelled.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull()).select(
@@ -132,7 +133,8 @@ def train_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col:
     sample = labelled.join(F.broadcast(chosen), id_col, "left_semi").where(F.col(lang_col).isNotNull())
     rows = sample.select(text_col, F.col(lang_col).cast("string")).mapInArrow(run, "lang string, profile binary").collect()
     if not rows:
-        raise ValueError("there are no labelled texts to learn from")
+        nothing = np.zeros((COLUMNS + 1, 0))
+        return LanguageModel([], np.zeros(0, dtype=int), nothing, 1.0, [], nothing, 1.0)
     rows.sort(key=lambda r: (crc32(r.profile), r.lang))
     return train(np.stack([np.frombuffer(r.profile, dtype=np.float32) for r in rows]), [r.lang for r in rows])
 
@@ -140,8 +142,9 @@ def train_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col:
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_name: str = "lang_pred", score_name: str = "score") -> DataFrame:
     """docs with the predicted language of each row's whole text and its probability.
 
-    The language is "und", with score 0, for a text that is NULL or has no letter. Columns
-    of docs named like the two new ones are replaced.
+    The language is "und", with score 0, for a text that is NULL or has no letter, and NULL
+    with score 0 for any other text if the model knows no language. Columns of docs named
+    like the two new ones are replaced.
     """
     kept = [c for c in docs.columns if c not in (lang_name, score_name)]
 
@@ -151,8 +154,10 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
             language, score = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
             for start in range(0, len(texts), 500):
                 found = [(i, p) for i, text in enumerate(texts[start : start + 500], start) if text and (p := profile(text)) is not None]
-                if found:
-                    at = [i for i, _ in found]
+                at = [i for i, _ in found]
+                if found and not model.languages:
+                    language[at] = None
+                elif found:
                     chances = model.probabilities(np.stack([p for _, p in found]))
                     language[at] = np.array(model.languages, dtype=object)[chances.argmax(axis=1)]
                     score[at] = chances.max(axis=1)

@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pytest
 
 from martloom.llm.language_id import identify_language, train_language_model
 from martloom.llm.quality import index_vectors, score_quality, train_quality_model
@@ -58,5 +57,6 @@ def test_nothing_to_learn_from(spark):
     some = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert [r.score for r in score_quality(some, train_quality_model(some, empty)).collect()] == [0.5, 0.5]
     assert score_quality(empty, train_quality_model(empty, empty)).collect() == []
-    with pytest.raises(ValueError):
-        train_language_model(empty)
+    found = identify_language(some.union(spark.createDataFrame([(3, "12")], "doc_id long, text string")), train_language_model(empty))
+    assert [tuple(r)[2:] for r in found.orderBy("doc_id").collect()] == [(None, 0.0), ("und", 0.0), ("und", 0.0)]
+    assert identify_language(empty, train_language_model(empty)).collect() == []
