@@ -21,9 +21,9 @@ from martloom.llm.tables import read_table, saved
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in one of the learned languages; NULL texts and texts without a letter go."""
+    """Documents in a language; NULL texts and texts without a letter go, also if no language could be learned."""
     found = identify_language(docs, train_language_model(docs), lang_name="_lang", score_name="_chance")
-    return found.where(F.col("_lang") != UNKNOWN).select(*docs.columns)
+    return found.where(~F.col("_lang").eqNullSafe(UNKNOWN)).select(*docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
