@@ -24,6 +24,7 @@ from martloom.operators.constraints import constraint_violations as check_constr
 from martloom.operators.ids import shared_dir
 from martloom.plans import analytics, audits
 from martloom.plans.arrivals import ARRIVAL_LOGS, arrival_lags, feed_arrival_lag as lag_by_month
+from martloom.plans.erasure import customer_totals, erase_inactive_customers
 from martloom.plans.history import customer_report_history as report_by_version, write_customer_history
 from martloom.plans.lineage import double_counted_orders as orders_counted_twice, report_order_trace as trace_orders
 from martloom.plans.model import backlog_forecast
@@ -183,6 +184,13 @@ def merge_duplicate_people(spark: SparkSession, feed_dir: str) -> DataFrame:
     return fact_by_person(merge_people(store, load.commit.load_dttm + dt.timedelta(seconds=1)).state)
 
 
+def inactive_customer_erasure(spark: SparkSession, feed_dir: str, since: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """Every customer after those without an order since a date were erased from warehouse and mart."""
+    run = run_monthly_report(spark, feed_dir, scratch_root(spark, "erasure"))
+    erased = erase_inactive_customers(run.warehouse, run.mart_store, since, run.load.commit.load_dttm + dt.timedelta(seconds=1))
+    return customer_totals(erased.state)
+
+
 def product_price_versions(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Products sold under several prices (held as separate products)."""
     s = loaded_warehouse(spark, feed_dir).state

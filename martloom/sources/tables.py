@@ -198,10 +198,9 @@ class WarehouseStore:
         states = self.states()
         old, kept = states[:-keep], states[-keep:]
         used = set().union(*(self._held(s.run) for s in kept))
-        unused = []
+        # an old state may be the last to read folders of states that expired before it
+        unused = [self.run_path(*place) for place in sorted(set().union(*(self._held(s.run) for s in old)) - used)]
         for state in old:
-            own = {(run, folder) for run, folder in self._held(state.run) if run == state.run}
-            unused += [self.run_path(*place) for place in sorted(own - used)]
             unused += [self.run_path(state.run, table) for table in ("staged", "rejects", "id_map", "buckets", "fact_months")]
         for state in old:
             _append_row(self.spark, self.expired_path, EXPIRED, (state.seq,))
@@ -257,6 +256,20 @@ class WarehouseStore:
             lambda old: old.join(changes.select(spec.id_col), spec.id_col, "left_anti").unionByName(changes),
         )
 
+    def replace_in_dimension(self, run: str, spec: DimensionSpec, current: Buckets, rows: DataFrame) -> Buckets:
+        """Put rows in the place of those with the same ids, whose keys may be others, and return the new map.
+
+        Only the buckets that lose or gain a row are written.
+        """
+        ids = rows.select(spec.id_col)
+        bucket = bucket_of(spec.key_cols, current.count).alias("bucket")
+        places = self.read_dimension(spec, current).join(ids, spec.id_col, "left_semi").select(bucket).union(rows.select(bucket))
+        return replace_buckets(
+            self.spark, current, [r.bucket for r in places.distinct().collect()], current.count, run,
+            lambda holder: self.run_path(holder, spec.table), spec.schema, spec.key_cols,
+            lambda old: old.join(ids, spec.id_col, "left_anti").unionByName(rows),
+        )
+
     def remove_from_dimension(self, run: str, spec: DimensionSpec, current: Buckets, gone: DataFrame) -> Buckets:
         """Write the buckets that hold rows with the ids in gone, without these rows, and return the new map."""
         rows = self.read_dimension(spec, current).join(gone, spec.id_col, "left_semi")
@@ -426,11 +439,10 @@ class MartStore:
         states = self.states()
         old, kept = states[:-keep], {version for _, _, version in states[-keep:]}
         used = {(holder, bucket) for version in kept for bucket, holder in self.buckets(version).holders.items()}
-        unused = []
-        for version in sorted({version for _, _, version in old} - kept):
-            own = {(holder, bucket) for bucket, holder in self.buckets(version).holders.items() if holder == version}
-            unused += [(version, f"{self._mart_path(version)}/bucket={bucket}") for _, bucket in sorted(own - used)]
-            unused.append((version, self._gen_path("versions", version, "buckets")))
+        gone = sorted({version for _, _, version in old} - kept)
+        held = {(holder, bucket) for version in gone for bucket, holder in self.buckets(version).holders.items()}
+        unused = [(holder, f"{self._mart_path(holder)}/bucket={bucket}") for holder, bucket in sorted(held - used)]
+        unused += [(version, self._gen_path("versions", version, "buckets")) for version in gone]
         for log_id, _, _ in old:
             _append_row(self.spark, self._gen_path("expired"), EXPIRED, (log_id,))
         delete_folders(self.spark, [path for version, path in unused if version in self._made])

@@ -3,8 +3,10 @@
 import datetime as dt
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
+from martloom.plans.erasure import erase_inactive_customers
 from martloom.plans.people import merge_duplicate_people
 from martloom.plans.refresh import refresh_report
 from martloom.plans.report import build_report
@@ -100,6 +102,43 @@ def test_expiry_deletes_only_what_no_kept_state_reads(spark, stores, scratch):
         wh.expire(0)
 
 
+def test_expiry_deletes_what_earlier_expiries_had_to_keep(spark, stores, scratch):
+    """The second state still reads buckets of the first, which expired before it."""
+    wh, _ = stores
+    rows = many_customers(30)
+    load_warehouse(wh, feeds_from(spark, rows), L1)
+    rows[7]["customer_address"] = "moved"
+    load_warehouse(wh, feeds_from(spark, rows), L2, touch="changed")
+    wh.expire(1)
+    load = load_warehouse(wh, feeds_from(spark, rows), L3)  # writes every bucket and month anew
+    wh.expire(1)
+    assert {path.split("/")[2] for path in folders(scratch)} == {load.run}
+
+
+def test_erased_customers_leave_no_copy(spark, stores, scratch):
+    """C2 ordered last in January; every file of both stores is searched for what is known of them."""
+    wh, mart = stores
+    rows = many_customers(20) + [*BATCH1, wide_row(9, "C2", "K1", "P1", D(2024, 1, 9), None, "created", order_created_date=None)]
+    refresh_report(load_warehouse(wh, feeds_from(spark, many_customers(20)), L1).state, mart)
+    before = refresh_report(load_warehouse(wh, feeds_from(spark, rows), L2).state, mart).mart
+    months = lambda df: spark_rows(df.groupBy("report_period").agg({"count_order": "sum", "customer_paid_money": "sum"}))
+    totals, ids = months(before), spark_rows(before.select("id", "customer_id", "report_period", "count_order"))
+    people = {r.customer_email: r for r in wh.read().d_customer.collect()}
+    result = erase_inactive_customers(wh, mart, D(2024, 2, 1), L3)
+    after = {r.customer_id: r for r in result.state.d_customer.collect()}
+    assert len(after) == len(people) == 22 and after[people["c1@buyers.example"].customer_id] == people["c1@buyers.example"]
+    gone = after[people["c2@buyers.example"].customer_id]
+    assert (gone.customer_name, gone.customer_address, gone.customer_birthday) == ("erased", "erased", D(1900, 1, 1))
+    assert months(result.mart) == totals and spark_rows(result.mart.select("id", "customer_id", "report_period", "count_order")) == ids
+    assert same_rows(result.mart.drop("id"), build_report(result.state)) and result.leftover == []
+    held = [os.path.join(at, name) for at, _, names in os.walk(scratch) for name in names if name.endswith(".parquet")]
+    texts = [str(pq.read_table(path, partitioning=None).to_pylist()) for path in held]
+    assert any("c1@buyers" in t for t in texts) and not any("c2@buyers" in t or "C2 addr" in t or "n3@buyers" in t for t in texts)
+    files = folders(scratch)
+    again = erase_inactive_customers(wh, mart, D(2024, 2, 1), dt.datetime(2024, 4, 1))
+    assert folders(scratch) == files and same_rows(again.mart, result.mart) and wh.latest().load_dttm == L3
+
+
 def test_expiry_leaves_runs_of_other_processes_to_the_storage(spark, stores, scratch):
     wh, _ = stores
     for load_ts in (L1, L2):
