@@ -25,6 +25,7 @@ from martloom.operators.ids import shared_dir
 from martloom.plans import analytics, audits
 from martloom.plans.arrivals import ARRIVAL_LOGS, arrival_lags, feed_arrival_lag as lag_by_month
 from martloom.plans.erasure import customer_totals, erase_inactive_customers
+from martloom.plans.forecast import category_revenue_forecast as forecast_revenue
 from martloom.plans.history import customer_report_history as report_by_version, write_customer_history
 from martloom.plans.lineage import double_counted_orders as orders_counted_twice, report_order_trace as trace_orders
 from martloom.plans.model import backlog_forecast
@@ -416,7 +417,7 @@ def streaming_monthly_status_counts(spark: SparkSession, feed_dir: str) -> DataF
     )
 
 
-# Sketches, identity and the completion model ---------------------------------------
+# Sketches, identity, the completion model and the forecast --------------------------
 
 
 def approx_monthly_median_days(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -441,6 +442,11 @@ def customer_identity_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:
     return audits.customer_identity_clusters(feed_sources.read_feeds(spark, feed_dir))
 
 
-def completion_time_model(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Open orders with their predicted days to completion, from a model of completed ones."""
-    return backlog_forecast(star_rows(spark, feed_dir))
+def completion_time_model(spark: SparkSession, feed_dir: str, as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Orders still open on a date, with their chance of completion and its expected date."""
+    return backlog_forecast(star_rows(spark, feed_dir), as_of)
+
+
+def category_revenue_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each category's revenue and platform fee for the three months after the latest order."""
+    return forecast_revenue(report_input(loaded_warehouse(spark, feed_dir).state))
