@@ -4,9 +4,10 @@ A text is read paragraph by paragraph, up to a line without letters or digits, s
 wrapped notices and comment signs don't matter. Wherever word pairs of a template gather,
 a sparse logistic regression over word n-grams gives that stretch the probability of every
 licence family and of being no notice at all. Every family that is likelier than no notice
-and that its template confirms is reported, at each place. The model is trained on the
-notices below, cut and embedded in made-up surroundings, against lines of a bounded sample
-of documents.
+and that its template confirms is reported, at each place. Where only a licence's name
+stands, such as a title or "MIT licensed", a second classifier of the words around it tells
+whether the name states a licence or is merely talked about. Both are trained on the wordings
+below, embedded in made-up surroundings, against lines of a bounded sample of documents.
 """
 
 from __future__ import annotations
@@ -31,19 +32,32 @@ NAMES = {
     "AGPL-3.0": ["the GNU Affero General Public License, version 3", "the GNU Affero General Public License", "the AGPLv3"],
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
     "BSD": ["the BSD License", "a BSD-style license", "the 3-Clause BSD License", "the BSD 2-Clause License"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0", "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
-    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "BSL-1.0": ["the Boost Software License", "the Boost Software License, Version 1.0"],
     "CC0-1.0": ["CC0 1.0"],
+    "EPL-1.0": ["the Eclipse Public License, Version 1.0", "the Eclipse Public License v1.0"],
+    "EPL-2.0": ["the Eclipse Public License, Version 2.0", "the Eclipse Public License v2.0"],
     "GPL": ["the GNU General Public License", "the GPL"],
-    "GPL-2.0": ["the GNU General Public License, version 2", "the GPLv2"],
-    "GPL-3.0": ["the GNU General Public License, version 3", "the GPLv3"],
+    "GPL-2.0": ["the GNU General Public License, version 2", "the GPLv2", "the GPL v2"],
+    "GPL-3.0": ["the GNU General Public License, version 3", "the GPLv3", "the GPL v3"],
+    "ISC": ["the ISC License"],
     "LGPL": ["the LGPL", "the GNU Lesser General Public License", "the GNU Lesser General Public License, version 2.1", "the GNU Lesser General Public License, version 3"],
     "MIT": ["the MIT License"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
+    "Unlicense": ["the Unlicense"],
+    "Zlib": ["the zlib License"],
+}
+CC_KINDS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+CC_VERSIONS = {"3.0": "Unported", "4.0": "International"}
+NAMES |= {
+    f"CC-{kind}-{version}": [f"CC {kind} {version}", f"a Creative Commons {words} {version} {reach} License"]
+    for kind, words in CC_KINDS.items() for version, reach in CC_VERSIONS.items()
 }
 #: Short identifiers, where they are not the family's own name.
 IDS = {"BSD": ["BSD-3-Clause", "BSD-2-Clause", "BSD"], "GPL": ["GPL"], "LGPL": ["LGPL-2.1", "LGPL-3.0", "LGPL"]}
@@ -56,6 +70,21 @@ GNU_ONLY = [
     "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version {} as published by the Free Software Foundation.",
     "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; version {} of the License.",
 ]
+#: Paragraphs that are a licence's title. {} is its name.
+TITLES = ["{}", "The {}", "The {} (MIT)", "{} Copyright (c) 2020"]
+#: Where the name of a licence states the licence of a work.
+STATING = [
+    "License {}", "{} licensed", "licensed under {}", "licensed under the {}", "released under the {}", "released under {}", "available under the {}",
+    "under the terms of the {}", "distributed under the {}", "published under {}", "provided under the {}", "this project is {}", "the code is {}",
+    "covered by the {}", "subject to the {}", "{} see the LICENSE file", "{} applies to this work", "the license is {}", "uses the {} license",
+]
+#: Where it is only talked about.
+MENTIONING = [
+    "the history of the {}", "compared the {} with", "compared {} and", "what the {} allows", "a talk about the {}", "questions about the {}", "unlike the {}",
+    "projects that use the {} are", "whether the {} is", "the {} was written by", "how the {} differs from", "chose the {} over", "an article on the {}",
+    "the text of the {} is long", "incompatible with the {}", "compatible with the {}", "read the {} and", "the {} is a popular license", "the {} requires", "the {} does not",
+    "see the {} for more details", "you should have received a copy of the {} along with this program", "or the {}", "and the {}", "like the {}", "such as the {}", "the {}", "a {}",
+]
 CC_TEXT = "You accept and agree to be bound by the terms and conditions of this Creative Commons {} 4.0 International Public License."
 #: The standard file headers, and the titles or grants of the licence texts.
 TEXTS = {
@@ -69,20 +98,21 @@ TEXTS = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
     ],
-    "CC-BY-4.0": [CC_TEXT.format("Attribution")],
-    "CC-BY-NC-4.0": [CC_TEXT.format("Attribution-NonCommercial")],
-    "CC-BY-NC-ND-4.0": [CC_TEXT.format("Attribution-NonCommercial-NoDerivatives")],
-    "CC-BY-NC-SA-4.0": [CC_TEXT.format("Attribution-NonCommercial-ShareAlike")],
-    "CC-BY-ND-4.0": [CC_TEXT.format("Attribution-NoDerivatives")],
-    "CC-BY-SA-4.0": [CC_TEXT.format("Attribution-ShareAlike")],
+    "BSL-1.0": ["Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license."],
     "CC0-1.0": [
         "To the extent possible under law, the author has waived all copyright and related rights.",
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
         "The person who associated a work with this deed has dedicated the work to the public domain.",
     ],
+    "EPL-1.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0."],
+    "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0."],
     "GPL": ["This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation."],
     "GPL-2.0": [GNU_HEADER.format("program", "General Public License", "2"), *(t.format("2") for t in GNU_ONLY), "GNU General Public License Version 2, June 1991"],
     "GPL-3.0": [GNU_HEADER.format("program", "General Public License", "3"), *(t.format("3") for t in GNU_ONLY), "GNU General Public License Version 3, 29 June 2007"],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted.",
+    ],
     "LGPL": [
         "This library is licensed under the GNU Lesser General Public License.",
         *(
@@ -99,8 +129,11 @@ TEXTS = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0.",
         "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "Zlib": ["This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software."],
     "proprietary": ["All rights reserved."],
 }
+TEXTS |= {f"CC-{kind}-4.0": [CC_TEXT.format(words)] for kind, words in CC_KINDS.items()}
 #: Wordings of licence notices by family.
 TEMPLATES = {
     f: [frame.format(name) for name in NAMES.get(f, []) for frame in FRAMES] + TEXTS.get(f, [])
@@ -115,6 +148,8 @@ FURTHER = {
 #: Words that may stand between a notice and the further licence, such as a web address.
 MOST_BEFORE_FURTHER = 12
 UNKNOWN = "unknown"
+#: Words on each side of a licence's name that tell whether it states a licence.
+AROUND = 3
 WORD = re.compile(r"[A-Za-z0-9]+")
 #: Lines without a letter or digit between two paragraphs.
 BREAK = re.compile(r"\n[\W_]*\n")
@@ -125,7 +160,7 @@ MOST_BETWEEN = 2
 #: What a licence's name has more than that of its relatives; a template without the word doesn't confirm a text with it.
 RELATIVES = {"affero", "lesser", "nc", "nd", "sa", "noncommercial", "noderivatives", "sharealike"}
 #: Words that must not be missing from a text, like numbers.
-TELLING = RELATIVES | {"agplv3", "apache", "bsd", "cc", "cc0", "gnu", "gpl", "gplv2", "gplv3", "lgpl", "mit", "mozilla", "mpl"}
+TELLING = RELATIVES | {"agplv3", "apache", "boost", "bsd", "cc", "cc0", "eclipse", "gnu", "gpl", "gplv2", "gplv3", "isc", "lgpl", "mit", "mozilla", "mpl", "unlicense", "v1", "v2", "v3", "zlib"}
 
 
 def split_words(text: str) -> list[str]:
@@ -137,6 +172,25 @@ def grams(words: list[str]) -> set[str]:
     return {" ".join(words[i : i + n]) for n in (2, 3) for i in range(len(words) - n + 1)}
 
 
+def short_names() -> dict[tuple[str, str], list[tuple[list[str], str]]]:
+    """(words, family) of every licence's names, longest first, by their first two words."""
+    found = defaultdict(list)
+    for family, names in NAMES.items():
+        ids = IDS.get(family, [family])
+        alone = [text for i in ids if len(split_words(i)) == 1 for text in (f"{i} licensed", f"License: {i}")]
+        for name in [*(re.sub("^(the|an?) ", "", n) for n in names), *ids, *alone]:
+            words = split_words(name)
+            if len(words) > 1 and (words, family) not in found[words[0], words[1]]:
+                found[words[0], words[1]].append((words, family))
+    return {pair: sorted(named, key=lambda x: (-len(x[0]), x)) for pair, named in found.items() if named}
+
+
+def surroundings(words: list[str], first: int, last: int) -> list[str]:
+    """The words around a name, which {} stands for, with marks where the paragraph begins and ends."""
+    marked = ["^", *words[:first], "{}", *words[last + 1 :], "$"]
+    return marked[max(0, first + 1 - AROUND) : first + 2 + AROUND]
+
+
 class Template:
     def __init__(self, family: str, text: str, further: bool = False):
         self.family, self.words, self.further = family, split_words(text), further
@@ -191,12 +245,24 @@ class Template:
 
 
 @dataclass
-class LicenceModel:
-    families: list[str]
+class NgramClassifier:
+    """A logistic regression over the word pairs and triples in columns, with calibrated probabilities."""
+
     columns: dict[str, int]
     weights: np.ndarray
     temperature: float
 
+    def chances(self, words: list[str]) -> np.ndarray:
+        known = [self.columns[g] for g in grams(words) if g in self.columns]
+        return softmax((self.weights[known].sum(axis=0) + self.weights[-1])[None, :] * self.temperature)[0]
+
+
+@dataclass
+class LicenceModel:
+    families: list[str]
+    family: NgramClassifier
+    statement: NgramClassifier
+
     @cached_property
     def templates(self) -> list[Template]:
         return [Template(f, t, table is FURTHER) for table in (TEMPLATES, FURTHER) for f, all_ in table.items() for t in all_]
@@ -210,9 +276,19 @@ class LicenceModel:
                 found[pair].append((k, j))
         return dict(found)
 
-    def chances(self, words: list[str]) -> np.ndarray:
-        known = [self.columns[g] for g in grams(words) if g in self.columns]
-        return softmax((self.weights[known].sum(axis=0) + self.weights[-1])[None, :] * self.temperature)[0]
+    @cached_property
+    def names(self) -> dict[tuple[str, str], list[tuple[list[str], str]]]:
+        return short_names()
+
+    def named(self, words: list[str]) -> Iterator[tuple[float, str, list[int]]]:
+        """(probability, family, places) of every licence name that states a licence."""
+        for i, pair in enumerate(zip(words, words[1:], strict=False)):
+            for name, family in self.names.get(pair, ()):
+                if words[i : i + len(name)] == name:
+                    chance = float(self.statement.chances(surroundings(words, i, i + len(name) - 1))[1])
+                    if chance > 0.5:
+                        yield chance, family, list(range(i, i + len(name)))
+                    break
 
     def notices(self, words: list[str]) -> list[tuple[int, int, str, float, float]]:
         """(first word, last word, family, probability, similarity) of every notice in a paragraph."""
@@ -226,10 +302,11 @@ class LicenceModel:
             template = self.templates[k]
             if len(pairs) >= template.least_pairs:
                 for alike, at in template.places(words, pairs):
-                    chances = self.chances(words[at[0] : at[-1] + 1])
+                    chances = self.family.chances(words[at[0] : at[-1] + 1])
                     chance = chances[self.families.index(template.family)]
                     if chance > chances[self.families.index(UNKNOWN)]:
                         found.append((len(at) - (len(template.words) - len(at)) / 2, alike, float(chance), template.family, at, template.further))
+        found += [(len(at), 1.0, chance, family, at, False) for chance, family, at in self.named(words)]
         taken, kept = defaultdict(set), []
         for _, alike, chance, family, at, further in sorted(found, key=lambda x: (-x[0], -x[1], -x[2], *x[3:])):
             # a shorter wording of the same notice, or of a relative, names the licence by the same words
@@ -248,10 +325,10 @@ class LicenceModel:
 
     def find(self, text: str) -> Iterator[tuple[int, int, str, float, float, str]]:
         """(line, start, family, probability, similarity, notice) of every notice in text."""
-        start, line, counted = 0, 0, 0
+        start, line, counted, telling = 0, 0, 0, self.pairs.keys() | self.names.keys()
         for end, after in [*(m.span() for m in BREAK.finditer(text)), (len(text), len(text))]:
             words = split_words(text[start:end])
-            if not self.pairs.keys().isdisjoint(zip(words, words[1:], strict=False)) and (notices := self.notices(words)):
+            if not telling.isdisjoint(zip(words, words[1:], strict=False)) and (notices := self.notices(words)):
                 spans = [m.span() for m in WORD.finditer(text, start, end)]
                 for first, last, family, chance, alike in notices:
                     begin, stop = spans[first][0], spans[last][1]
@@ -262,41 +339,64 @@ class LicenceModel:
             start = after
 
 
-def train(others: list[str], copies: int = 40, seed: int = 11) -> LicenceModel:
-    """Train on variations of the templates against other paragraphs; a fifth sets the temperature."""
+def fit(rows: list[tuple[list[str], int]], known: set[str], classes: int) -> NgramClassifier:
+    """Learn the class of each row's words from the n-grams in known; a fifth of the rows sets the temperature."""
+    columns = {g: i for i, g in enumerate(sorted(known))}
+    x = np.zeros((len(rows), len(columns)), dtype=np.float32)
+    for i, (words, _) in enumerate(rows):
+        x[i, [columns[g] for g in grams(words) if g in columns]] = 1
+    y, held = np.array([kind for _, kind in rows]), np.arange(len(rows)) % 5 == 4
+    weights = fit_softmax(x[~held], y[~held], classes)
+    return NgramClassifier(columns, weights, fit_temperature(with_bias(x[held]) @ weights, y[held]))
+
+
+def train(others: list[str], copies: int = 20, seed: int = 11) -> LicenceModel:
+    """Train on variations of the wordings above against other paragraphs."""
     pick, families = random.Random(seed), [*sorted(TEMPLATES), UNKNOWN]
-    notices = [(split_words(t), families.index(f)) for table in (TEMPLATES, FURTHER) for f, all_ in table.items() for t in all_]
-    columns = {g: i for i, g in enumerate(sorted(set().union(*(grams(words) for words, _ in notices))))}
     plain = [split_words(p)[:60] for p in others] or [["plain", "text"]]
-    rows = []
-    for words, family in notices:
-        for _ in range(copies):
-            around = pick.choice(plain)
-            cut = pick.randrange(len(around) + 1)
-            rows.append((around[:cut][-8:] + words + around[cut:][:8], family))
+
+    def embedded(words: list[str], most: int) -> tuple[list[str], int]:
+        around = pick.choice(plain)
+        cut = pick.randrange(len(around) + 1)
+        before = around[:cut][-most:]
+        return before + words + around[cut:][:most], len(before)
+
+    notices = [(split_words(t), families.index(f)) for table in (TEMPLATES, FURTHER) for f, all_ in table.items() for t in all_]
+    rows = [(embedded(words, 8)[0], family) for words, family in notices for _ in range(copies)]
     rows += [(words, families.index(UNKNOWN)) for words in plain]
     pick.shuffle(rows)
-    x = np.zeros((len(rows), len(columns)), dtype=np.float32)
-    for i, (words, _) in enumerate(rows):
-        x[i, [columns[g] for g in grams(words) if g in columns]] = 1
-    y, held = np.array([family for _, family in rows]), np.arange(len(rows)) % 5 == 4
-    weights = fit_softmax(x[~held], y[~held], len(families))
-    return LicenceModel(families, columns, weights, fit_temperature(with_bias(x[held]) @ weights, y[held]))
+
+    uses, known = [], set()
+    for kind, frames in ((1, TITLES), (1, STATING), (0, MENTIONING)):
+        for frame in frames:
+            words = [w.lower() for w in re.findall(r"{}|\w+", frame)]
+            at = words.index("{}")
+            known |= grams(surroundings(words, at, at))
+            for _ in range(copies):
+                text, first = (words, 0) if frames is TITLES else embedded(words, AROUND)
+                uses.append((surroundings(text, first + at, first + at), kind))
+    for _ in range(len(uses)):  # a name amid any other words states nothing
+        text, first = embedded(["{}"], AROUND)
+        if len(text) > 1:
+            uses.append((surroundings(text, first, first), 0))
+    pick.shuffle(uses)
+    return LicenceModel(families, fit(rows, set().union(*(grams(words) for words, _ in notices)), len(families)), fit(uses, known, 2))
 
 
-def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_rows: int = 500) -> DataFrame:
+def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_rows: int = 500, sample_lines: int = 20) -> DataFrame:
     """One row for each licence notice in the whole text of every row of docs.
 
     Columns: id_col, paragraph and start (where it begins, from 0, in lines and characters),
     family, probability, similarity, notice (its text). NULL and empty texts have none;
-    repeated rows report theirs each. At most sample_rows documents, chosen by a hash of their id,
-    teach what other paragraphs look like; lines that name a licence are left out of them.
+    repeated rows report theirs each. The first sample_lines lines of at most sample_rows documents,
+    chosen by a hash of their id, teach what other paragraphs look like, by up to 60 words each; lines
+    that name a licence are left out of them. The scan itself reads every text to its end.
     """
     # About twice the rows wanted have a hash this low; without the bound every task would send its own lowest ones.
     highest = min(2**63 - 1, -(2**63) + 2**64 * 2 * sample_rows // max(1, docs.count()))
     low = docs.where(F.col(text_col).isNotNull() & (F.xxhash64(id_col) <= highest)).select(id_col, text_col)
     sample = low.orderBy(F.xxhash64(id_col), id_col).limit(sample_rows)
-    lines = [line for row in sample.collect() for line in row[1].split("\n")[:20] if not re.search("licen[sc]|rights|permi", line.lower())]
+    lines = [line for row in sample.collect() for line in row[1].split("\n")[:sample_lines] if not re.search("licen[sc]|rights|permi", line.lower())]
     model = train(lines[: 4 * sample_rows])
     kind = docs.schema[id_col].dataType.simpleString()
     types = [pa.int32(), pa.int64(), pa.string(), pa.float64(), pa.float64(), pa.string()]

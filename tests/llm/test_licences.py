@@ -66,5 +66,35 @@ def test_several_notices_in_a_line(spark):
     assert all(list(texts)[r.doc_id][r.start :].startswith(r.notice) for r in rows)
 
 
+#: Short wordings that state a licence, and sentences that only talk about one.
+SHORT = {
+    "MIT License": ["MIT"],
+    "MIT License\n\nCopyright (c) 2020 the authors": ["MIT"],
+    "This crate is Apache-2.0 licensed.": ["Apache-2.0"],
+    "MIT licensed": ["MIT"],
+    "The MIT License (MIT)": ["MIT"],
+    "# License\n\nThis project is licensed under GPL v3.": ["GPL-3.0"],
+    "License: GPL v3": ["GPL-3.0"],
+    "Photos are available under CC BY-SA 3.0": ["CC-BY-SA-3.0"],
+    "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that": ["ISC"],
+    "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+    "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+    "are made available under the terms of the Eclipse Public License v2.0": ["EPL-2.0"],
+    "This software is provided 'as-is', without any express or implied\nwarranty. In no event will the authors be held liable for any damages\narising from the use of this software.": ["Zlib"],
+    "We compared the MIT License with older ones.": [],
+    "She gave a talk about the Apache License and its history.": [],
+    "You should have received a copy of the GNU General Public License along with this program.": [],
+    "Nobody at the table had heard of the Eclipse Public License, Version 2.0 before that evening.": [],
+}
+
+
+def test_short_wordings_and_mere_mentions(spark):
+    texts = [*SHORT, *(f"{PROSE} {i}" for i in range(40))]
+    rows = find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(r.doc_id < len(SHORT) for r in rows)
+    got = {text: [r.family for r in sorted(rows, key=lambda r: r.start) if r.doc_id == i] for i, text in enumerate(SHORT)}
+    assert got == SHORT
+
+
 def test_empty_table(spark):
     assert find_licences(spark.createDataFrame([], "doc_id long, text string")).collect() == []
