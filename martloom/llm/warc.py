@@ -42,25 +42,26 @@ def write_archives(records: DataFrame, folder: str, id_col: str, uri_col: str, p
 
     Of rows with equal payloads of at least least_revisit bytes, the one with the smallest
     id is the response and the others revisit it. A NULL payload is empty; text is written
-    in UTF-8. A NULL address is replaced by the record's own name; a NULL id is the name's
+    in UTF-8. Repeated rows are written once each; those with the smallest id are all
+    responses. A NULL address is replaced by the record's own name; a NULL id is the name's
     empty part. Only listed archives count: those of failed tasks are not listed.
     """
     rows = records.select(
         F.col(id_col).cast("string").alias("id"), F.col(id_col).alias("order"), F.col(uri_col).cast("string").alias("uri"),
         F.coalesce(F.col(payload_col).cast("binary"), F.lit(b"")).alias("payload"),
-    ).withColumns({"size": F.octet_length("payload"), "same": F.sha2("payload", 256)})
+    ).withColumns({"size": F.octet_length("payload"), "same": F.sha2("payload", 256), "digest": F.unhex(F.sha1("payload"))})
     repeated = (
         rows.where(F.col("size") >= least_revisit).groupBy("same")
         .agg(F.min("order").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     )
     known = rows.join(repeated, "same", "left")
     revisit = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("order")) & (F.col("size") >= least_revisit)
-    starts = F.sequence(F.lit(0), F.floor(F.greatest(F.col("size") - 1, F.lit(0)) / chunk_bytes).cast("int"))
-    chunks = known.select(
-        "id", "uri", "size", F.unhex(F.sha1("payload")).alias("digest"), F.when(revisit, F.col("first").cast("string")).alias("refers_to"),
-        F.posexplode(F.when(revisit, F.array(F.lit(b""))).otherwise(
-            F.transform(starts, lambda i: F.substring(F.col("payload"), i * chunk_bytes + 1, F.lit(chunk_bytes)))
-        )).alias("chunk", "data"),
+    final = F.when(revisit, F.lit(0)).otherwise(F.floor(F.greatest(F.col("size") - 1, F.lit(0)) / chunk_bytes).cast("int"))
+    # Only chunk numbers are multiplied out; each chunk is then cut from the one payload, so its chunks never exist together.
+    numbered = known.withColumn("refers_to", F.when(revisit, F.col("first").cast("string"))).withColumn("chunk", F.explode(F.sequence(F.lit(0), final)))
+    data = F.substring(F.col("payload"), F.col("chunk") * chunk_bytes + 1, F.lit(chunk_bytes))
+    chunks = numbered.select(
+        "id", "uri", "size", "digest", "refers_to", "chunk", F.when(F.col("refers_to").isNull(), data).otherwise(F.lit(b"")).alias("data")
     )
     moment = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 

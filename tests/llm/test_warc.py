@@ -34,3 +34,9 @@ def test_small_payloads_are_not_revisited_and_empty_table(spark, scratch):
     rows = read_archives(write_archives(pages, f"{scratch}/w", "page_id", "url", "html", least_revisit=100)).where("last").collect()
     assert {r.record_id: r.record_type for r in rows if r.record_type == "revisit"} == {"urn:record:7": "revisit"}
     assert read_archives(write_archives(pages.limit(0), f"{scratch}/e", "page_id", "url", "html")).collect() == []
+
+
+def test_repeated_rows_are_written_once_each(spark, scratch):
+    pages = spark.createDataFrame([PAGES[0], PAGES[0], PAGES[1]], "page_id long, url string, html string")
+    rows = read_archives(write_archives(pages, f"{scratch}/r", "page_id", "url", "html")).where("last").collect()
+    assert sorted((r.record_id, r.record_type) for r in rows) == [("urn:record:1", "response")] * 2 + [("urn:record:2", "revisit")]
