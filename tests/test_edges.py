@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from martloom.operators.constraints import ConstraintViolation
 from martloom.operators.upsert import TOUCH_CHANGED
+from martloom.plans import warehouse
 from martloom.plans.refresh import refresh_report, touched_customers
 from martloom.plans.report import build_report
 from martloom.plans.warehouse import load_warehouse
@@ -263,3 +264,25 @@ def test_a_load_writes_only_the_months_of_its_batch(spark, scratch):
     months = sorted(r.order_month for r in store.read().f_order.select("order_month").distinct().collect())
     assert months == ["2024-01", "2024-02", "2024-03"]
     assert store.read().f_order.count() == 3
+
+
+def test_repeated_records_are_rejected_and_looked_up_once(spark, scratch):
+    lost = wide_row(1, "C1", "K1", "P1", D(2024, 1, 5), None, "created")
+    nameless = wide_row(3, "C2", "K1", "P1", D(2024, 1, 6), None, "created", customer_email=None)
+    kept = wide_row(2, "C1", "K1", "P1", D(2024, 1, 5), D(2024, 1, 9), "done")
+    _, (first,) = load(spark, scratch, [lost, lost, kept, kept, nameless, nameless])
+    assert sorted((r.order_id, r.reject_reason) for r in first.rejects.collect()) == [(1, "fact key conflict"), (3, "customer")]
+    assert sorted(r.order_status for r in first.keyed.collect()) == ["created", "done"]
+
+
+def test_keys_with_equal_hashes_keep_their_own_orders(spark, scratch, monkeypatch):
+    rows = [
+        wide_row(1, "C1", "K1", "P1", D(2024, 1, 5), None, "created"),
+        wide_row(2, "C2", "K2", "P2", D(2024, 1, 5), None, "delivery"),
+    ]
+    monkeypatch.setattr(warehouse, "key_hash", lambda spec: F.lit(7).cast("bigint"))
+    _, (first,) = load(spark, scratch, rows)
+    orders = warehouse.fact_with_natural_keys(first.state).collect()
+    expected = [("C1", "K1", "P1", "created"), ("C2", "K2", "P2", "delivery")]
+    assert sorted((r.customer_name, r.craftsman_name, r.product_name, r.order_status) for r in orders) == expected
+    assert sorted((r.customer_name, r.craftsman_name, r.product_name, r.order_status) for r in first.keyed.collect()) == expected

@@ -7,6 +7,7 @@ import pytest
 from martloom.plans import analytics, jobs
 from martloom.plans.refresh import touched_customers
 from martloom.plans.report import build_report, report_input
+from martloom.plans.warehouse import fact_rows
 
 
 def plan_text(df, capsys, mode="formatted") -> str:
@@ -57,3 +58,11 @@ def test_raw_orders_are_never_joined_on_the_customer(loaded, capsys):
             if "Join" in line and "[customer_id#" in line:
                 below = [x for x in lines[at + 1 :] if len(x) - len(x.lstrip(" :+-")) > len(line) - len(line.lstrip(" :+-"))]
                 assert any("HashAggregate" in x or "ObjectHashAggregate" in x or "SortAggregate" in x for x in below), line
+
+
+def test_fact_rows_shuffle_no_natural_keys(loaded, capsys):
+    """Names, e-mails and descriptions are most of a record; a load must not shuffle them for every order."""
+    s = loaded.state
+    plan = plan_text(fact_rows(loaded.staged, s.d_craftsman, s.d_product, s.d_customer), capsys, "simple")
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "order_created_date" in line]
+    assert shuffles and not any("product_description" in line or "customer_email" in line for line in shuffles)
