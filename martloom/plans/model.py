@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from martloom.functions import OPEN_STATUSES
 from martloom.functions.columns import STATUS_DONE
+from martloom.operators.ids import shared_dir
 
 #: Pseudo-count pulling a craftsman with few orders towards the overall mean.
 SMOOTHING = 20.0
@@ -43,6 +44,10 @@ def settled_rows(star_rows: DataFrame, as_of: dt.date, settled_days: int = SETTL
     )
 
 
+#: The columns of settled orders that the models and their features are made from.
+LEARNED_FROM = ("craftsman_id", "product_type", "product_price", "order_created_date", "done", "days")
+
+
 def open_rows(star_rows: DataFrame) -> DataFrame:
     return star_rows.where(F.col("order_status").isin(list(OPEN_STATUSES)))
 
@@ -94,9 +99,11 @@ def train_completion_model(star_rows: DataFrame, as_of: dt.date, settled_days: i
     """Learn from the orders settled on as_of; None if none of them was completed.
 
     The models are fitted on the later half of these orders, with the craftsmen's records
-    from the earlier half, so that no order's own outcome is among its features.
+    from the earlier half, so that no order's own outcome is among its features. Fitting
+    reads its rows many times, so the columns it needs are joined once and written.
     """
-    settled = settled_rows(star_rows, as_of, settled_days)
+    shared_dir(star_rows.sparkSession)
+    settled = settled_rows(star_rows, as_of, settled_days).select(*LEARNED_FROM).checkpoint(eager=True)
     days, share, middle = settled.agg(
         F.avg("days"), F.avg("done"), F.expr("date_from_unix_date(percentile_approx(unix_date(order_created_date), 0.5))")
     ).first()
@@ -106,6 +113,7 @@ def train_completion_model(star_rows: DataFrame, as_of: dt.date, settled_days: i
     later = with_features(settled.where(F.col("order_created_date") >= F.lit(middle)), earlier, days, share)
     if later.where(F.col("days").isNotNull()).isEmpty():
         later = with_features(settled, earlier, days, share)
+    later = later.checkpoint(eager=True)
     encoder = Pipeline(
         stages=[
             StringIndexer(inputCols=["product_type_key", "created_month"], outputCols=["type_idx", "month_idx"], handleInvalid="keep"),
