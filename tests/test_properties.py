@@ -1,5 +1,6 @@
 """Property tests of the core column functions and operators against brute force in Python."""
 
+import datetime as dt
 import decimal
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
@@ -11,7 +12,7 @@ from pyspark.sql import types as T
 from martloom.functions import fee, half_up_mean
 from martloom.operators.ids import assign_ids
 from martloom.operators.metrics import favourite
-from martloom.operators.upsert import winners
+from martloom.operators.upsert import upsert, upsert_records, winners
 
 # Text without lone surrogates, which cannot be stored as UTF-8.
 TEXT = st.characters(blacklist_categories=("Cs",))
@@ -89,3 +90,17 @@ def test_ids_are_ranks_whatever_the_partitioning(spark, keys, partitions, start)
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     ranked = sorted(keys, key=lambda s: s.encode())
     assert got == {k: start + i + 1 for i, k in enumerate(ranked)}
+
+
+def test_upsert_of_repeated_keys_equals_upsert_of_their_winners(spark):
+    schema = "k int, month int, day date, status string"
+    day = dt.date(2024, 5, 1)
+    stored = [(1, 1, day, "done"), (2, 0, None, "created"), (3, 1, None, None)]
+    records = [(1, 1, day, "done"), (2, 0, day, None), (2, 0, None, "sent"), (4, 0, None, None), (4, 0, None, "a"), (5, 1, None, None), (None, 1, day, "x")]
+    target = spark.createDataFrame([(*row, dt.datetime(2024, 1, 1)) for row in stored], schema + ", load_dttm timestamp_ntz")
+    source, now = spark.createDataFrame(records, schema), dt.datetime(2025, 1, 1)
+    for touch in ("always", "changed"):
+        for merge in ("replace", "greatest"):
+            wanted = upsert(target, winners(source, ["k"], ["day", "status"]), ["k"], ["day", "status"], now, touch, merge)
+            found = upsert_records(target, source, ["k"], ["day", "status"], now, ["month"], touch, merge)
+            assert Counter(found.drop("month").collect()) == Counter(wanted.collect())
