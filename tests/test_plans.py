@@ -7,7 +7,8 @@ import pytest
 from martloom.plans import analytics, jobs
 from martloom.plans.refresh import touched_customers
 from martloom.plans.report import build_report, report_input
-from martloom.plans.warehouse import fact_rows
+from martloom.plans.warehouse import fact_records, fact_rows, upsert_fact_months
+from martloom.sources.feeds import conform_three_table, read_feeds
 
 
 def plan_text(df, capsys, mode="formatted") -> str:
@@ -66,3 +67,26 @@ def test_fact_rows_shuffle_no_natural_keys(loaded, capsys):
     plan = plan_text(fact_rows(loaded.staged, s.d_craftsman, s.d_product, s.d_customer), capsys, "simple")
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "order_created_date" in line]
     assert shuffles and not any("product_description" in line or "customer_email" in line for line in shuffles)
+
+
+@pytest.fixture
+def no_small_joins(spark):
+    """Joins shuffle both sides unless told otherwise, as on tables too large for anything else."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_fact_upsert_shuffles_each_record_once(loaded, no_small_joins, capsys):
+    s = loaded.state
+    records = fact_records(loaded.staged, s.d_craftsman, s.d_product, s.d_customer)
+    months = upsert_fact_months(s.f_order, records, dt.datetime(2100, 1, 1), {"2024-05": 1})
+    # one for the upsert, and one that keeps equal staged records once
+    assert plan_text(months, capsys, "simple").count("Exchange hashpartitioning(") == 2
+
+
+def test_orders_with_descriptions_move_once_to_their_people(spark, data_dir, no_small_joins, capsys):
+    feeds = read_feeds(spark, f"{data_dir}/sf0.001")
+    plan = plan_text(conform_three_table(feeds.orders, feeds.craftsmans, feeds.customers), capsys, "simple")
+    assert plan.count("Exchange hashpartitioning(") == 2 and "hashpartitioning(craftsman_id" not in plan
