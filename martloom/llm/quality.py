@@ -148,7 +148,7 @@ def word_vectors(docs: DataFrame, text_col: str = "text", window: int = 2) -> np
     """The vector of every row, from all of docs; a row without words keeps its index vector."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, apart = Places(shapes=False), np.full(window, -1)
+        places, apart = Places(shapes=False), np.full(window, -1, dtype=np.int32)
 
         def added(parts: list[np.ndarray]) -> pa.RecordBatch:
             rows, total = surroundings(np.concatenate([apart, *parts]), window)
@@ -165,7 +165,7 @@ def word_vectors(docs: DataFrame, text_col: str = "text", window: int = 2) -> np
         for batch in batches:
             for text in batch.column(0):
                 if words := (text.as_py() or "").split():
-                    parts += [places.of(words)[0], apart]
+                    parts += [places.of(words)[0].astype(np.int32), apart]
                     size += len(words)
                 if size >= WORDS_AT_ONCE:
                     yield added(parts)

@@ -71,7 +71,7 @@ class TextEncoder:
     "word." cost one encoding. Added tokens must not take white space around them along.
     """
 
-    def __init__(self, tokenizer_json: str, words_kept: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, words_kept: int = 250_000):
         self.tokenizer, self.words_kept = load_tokenizer(tokenizer_json), words_kept
         self.added = {token: np.uint32(id_).tobytes() for token, id_ in added_tokens(tokenizer_json).items()}
         self.known = dict(self.added)

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 
 from martloom.llm.packing import best_fit, cost, evolve, pack_documents
-from martloom.llm.token_ids import encoded, load_tokenizer, spaced_words, text_encoder
+from martloom.llm.token_ids import TextEncoder, encoded, load_tokenizer, spaced_words, text_encoder
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -27,6 +27,14 @@ def test_ids_around_added_tokens_and_marks():
     assert text_encoder(vocabulary).encode(texts) == encoded(load_tokenizer(vocabulary), texts)
 
 
+def test_encoder_forgets_words_before_they_fill_the_memory():
+    """An encoder lives as long as its worker, beside whatever the worker does next."""
+    encoder = TextEncoder(open(FILE, encoding="utf-8").read())
+    for start in range(0, 600_000, 100_000):
+        encoder.encode([" ".join(f"w{i}" for i in range(start, start + 100_000))])
+    assert len(encoder.known) < 400_000
+
+
 def test_every_piece_has_its_place(spark):
     pick = random.Random(4)
     texts = {i: " ".join(f"word{pick.randrange(50)}" for _ in range(pick.randrange(200))) for i in range(300)}
