@@ -5,9 +5,10 @@ import datetime as dt
 import pytest
 
 from martloom.plans import analytics, jobs
-from martloom.plans.refresh import touched_customers
-from martloom.plans.report import build_report, report_input
-from martloom.plans.warehouse import fact_records, fact_rows, upsert_fact_months
+from martloom.plans.refresh import matched_months, touched_customers
+from martloom.plans.report import build_report, order_detail, report_input
+from martloom.plans.warehouse import fact_records, fact_rows, fact_with_natural_keys, upsert_fact_months
+from martloom.schemas import MART
 from martloom.sources.feeds import conform_three_table, read_feeds
 
 
@@ -90,3 +91,28 @@ def test_orders_with_descriptions_move_once_to_their_people(spark, data_dir, no_
     feeds = read_feeds(spark, f"{data_dir}/sf0.001")
     plan = plan_text(conform_three_table(feeds.orders, feeds.craftsmans, feeds.customers), capsys, "simple")
     assert plan.count("Exchange hashpartitioning(") == 2 and "hashpartitioning(craftsman_id" not in plan
+
+
+def test_refreshed_months_stay_with_their_customer(spark, loaded, no_small_joins, capsys):
+    """Mart rows hold names and addresses; comparing them must not shuffle them by customer and month."""
+    report, customers = build_report(loaded.state), loaded.state.d_customer.select("customer_id")
+    mart = spark.createDataFrame([], MART)
+    by_month = [
+        sum("hashpartitioning(customer_id" in line and "report_period" in line for line in plan_text(df, capsys, "simple").splitlines())
+        for df in (matched_months(mart, report, customers), report)
+    ]
+    assert by_month[0] == by_month[1]
+
+
+@pytest.mark.parametrize("rows_of", [fact_with_natural_keys, order_detail])
+def test_descriptions_are_looked_up_in_the_last_shuffle(loaded, no_small_joins, capsys, rows_of):
+    lines = plan_text(rows_of(loaded.state), capsys, "simple").splitlines()
+    joins = [line for line in lines if "Join" in line]
+    assert ["craftsman_id#" in joins[0], "product_id#" in joins[1], "customer_id#" in joins[2]] == [True] * 3
+    assert "BroadcastHashJoin" in joins[0] and len(joins) == 3
+
+
+def test_keyed_records_are_told_apart_without_their_texts(loaded, no_small_joins, capsys):
+    plan = plan_text(loaded.keyed, capsys, "simple")
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert shuffles and not any("craftsman_address" in line or "customer_address" in line for line in shuffles)
