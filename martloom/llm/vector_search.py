@@ -36,7 +36,12 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 def nearest(queries: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
     """For every query, the places of the k rows with the largest inner product, in blocks of queries."""
-    found = [np.argpartition(-(queries[i : i + 1000] @ rows.T), k - 1, axis=1)[:, :k] for i in range(0, len(queries), 1000)]
+    found = []
+    for i in range(0, len(queries), 1000):
+        far = queries[i : i + 1000] @ rows.T
+        np.negative(far, out=far)
+        # a copy, since a slice would keep the block's places of all rows in memory
+        found.append(np.argpartition(far, k - 1, axis=1)[:, :k].copy())
     return np.concatenate(found)
 
 
