@@ -275,6 +275,19 @@ def test_repeated_records_are_rejected_and_looked_up_once(spark, scratch):
     assert sorted(r.order_status for r in first.keyed.collect()) == ["created", "done"]
 
 
+def test_rejected_records_that_differ_in_their_texts_all_stay(spark, scratch, monkeypatch):
+    order = ("C1", "K1", "P1", D(2024, 1, 5), None, "created")
+    lost = [
+        wide_row(1, *order, craftsman_address="same", customer_address=None),
+        wide_row(1, *order, craftsman_address=None, customer_address="same"),
+    ]
+    kept = [wide_row(n, "C1", "K1", "P1", D(2024, 1, 5), D(2024, 1, 9), "done") for n in (2, 3)]
+    monkeypatch.setattr(warehouse, "MOST_BROADCAST_KEYS", 0)
+    _, (first,) = load(spark, scratch, [*lost, *lost, *kept])
+    found = sorted((r.order_id, str(r.craftsman_address), str(r.customer_address)) for r in first.rejects.collect())
+    assert found == [(1, "None", "same"), (1, "same", "None"), (2, "K1 addr", "C1 addr")]
+
+
 def test_keys_with_equal_hashes_keep_their_own_orders(spark, scratch, monkeypatch):
     rows = [
         wide_row(1, "C1", "K1", "P1", D(2024, 1, 5), None, "created"),

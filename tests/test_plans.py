@@ -7,7 +7,7 @@ import pytest
 from martloom.plans import analytics, jobs
 from martloom.plans.refresh import matched_months, touched_customers
 from martloom.plans.report import build_report, order_detail, report_input
-from martloom.plans.warehouse import fact_records, fact_rows, fact_with_natural_keys, upsert_fact_months
+from martloom.plans.warehouse import fact_conflict_rejects, fact_records, fact_rows, fact_with_natural_keys, upsert_fact_months
 from martloom.schemas import MART
 from martloom.sources.feeds import conform_three_table, read_feeds
 
@@ -116,3 +116,9 @@ def test_keyed_records_are_told_apart_without_their_texts(loaded, no_small_joins
     plan = plan_text(loaded.keyed, capsys, "simple")
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
     assert shuffles and not any("craftsman_address" in line or "customer_address" in line for line in shuffles)
+
+
+def test_records_that_lost_a_conflict_are_found_without_moving_their_texts(loaded, no_small_joins, capsys):
+    """When most orders come again under new order ids, nearly every record of a batch is rejected."""
+    plan = plan_text(fact_conflict_rejects(loaded.records), capsys, "simple")
+    assert "customer_address" in plan and "Exchange hashpartitioning(" not in plan
