@@ -20,7 +20,9 @@ def test_data_dir() -> str:
 def duckdb_connection(sf_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for table in TABLE_SCHEMAS:
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{sf_dir}/{table}.parquet')")
+        path = f"{sf_dir}/{table}.parquet"
+        files = f"{path}/*.parquet" if os.path.isdir(path) else path
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
     return con
 
 
